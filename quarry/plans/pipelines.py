@@ -28,7 +28,7 @@ def cleaned_topics(topics: DataFrame) -> DataFrame:
     return topics.select("qid", clean_query("query").alias("query"))
 
 
-def _finish(index: Index, run: DataFrame, topics: DataFrame, n_topics: int, k: int,
+def attach_query_and_text(index: Index, run: DataFrame, topics: DataFrame, n_topics: int, k: int,
             limits: Limits) -> DataFrame:
     """Add the cleaned query and the stored text to a (qid, docno, score, rank) run."""
     q = maybe_broadcast(cleaned_topics(topics), n_topics, limits)
@@ -46,7 +46,7 @@ def search_bm25(index: Index, topics: DataFrame, k: int = 1000, params: Bm25Para
                 limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """BM25 top ``k`` per topic with the cleaned query and the stored passage text."""
     n_topics = bounded_count(topics, limits)
-    return _finish(index, bm25_run(index, topics, k, params, limits), topics, n_topics, k, limits)
+    return attach_query_and_text(index, bm25_run(index, topics, k, params, limits), topics, n_topics, k, limits)
 
 
 def expanded_terms(index: Index, topics: DataFrame, first_pass: DataFrame | None = None,
@@ -79,7 +79,7 @@ def search_bm25_rm3(index: Index, topics: DataFrame, k: int = 1000, rm3: Rm3Para
     """BM25, RM3 expansion from the top passages, BM25 again; top ``k`` with text."""
     n_topics = bounded_count(topics, limits)
     run = bm25_rm3_run(index, topics, k, rm3, params, first_pass, limits)
-    return _finish(index, run, topics, n_topics, k, limits)
+    return attach_query_and_text(index, run, topics, n_topics, k, limits)
 
 
 def rerank_run(index: Index, run: DataFrame, topics: DataFrame, scorer,

@@ -1,0 +1,17 @@
+"""DuckDB SQL that states what some queries return, used to check them.
+
+Each ``<name>.sql`` file sits beside the code it checks.  The SQL reads the
+input tables as views named ``passages``, ``topics``, ``qrels``,
+``run_entries``, ``run_systems``, ``pinned_topics`` and ``search_requests``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_ROOT = Path(__file__).parent
+
+
+def all_sql() -> dict[str, str]:
+    """{query name: SQL} for every ``.sql`` file in the package."""
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_ROOT.rglob("*.sql"))}

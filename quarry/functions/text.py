@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quarry.config import Analyzer
+from quarry.functions import sql_fragments as sq
 
 # Any run of characters that is not a Unicode letter, Unicode digit or '_'.
 NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
@@ -60,3 +61,7 @@ def kept_tokens(text, analyzer: Analyzer) -> Column:
     if not stop:
         return toks
     return F.filter(toks, lambda x: ~x.isin(stop))
+
+
+# Reference SQL (DuckDB): every topic with its cleaned text.
+CLEAN_QUERY_SQL = f"SELECT qid, {sq.clean('query')} AS query FROM topics"

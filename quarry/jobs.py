@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.config import Analyzer, EvalParams, RerankParams, Rm3Params
+from quarry.functions import sql_fragments as sq
 from quarry.functions import text as text_fn
 from quarry.operators import analysis, diagnostics, evaluation, expansion, retrieval, runs, significance, topics as topic_ops
 from quarry.operators.index import Index, build_or_load
@@ -240,16 +241,25 @@ def search_bm25_rm3_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_free_text(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
     """BM25 over the whole corpus for one raw string.
 
-    Without ``text`` it searches for the opening words of the passage with
-    the smallest docno ("more like this one").
+    Without ``text`` it searches with the whole text of the passage that has
+    the smallest docno ("more like this passage").
     """
     idx = corpus_index(spark, data_dir)
     if text is None:
         row = tables.corpus_scan(load(spark, data_dir, "passages").where(F.col("text").isNotNull()), 1).first()
-        text = " ".join((row["text"] if row else "").split()[:8])
+        text = row["text"] if row else ""
     return pipelines.search_free_text(idx, spark, text)
 
 
+SEARCH_FREE_TEXT_SQL = f"""
+WITH {sq.INDEX_CTES},
+chosen AS (SELECT 'free_text' AS qid, text AS query FROM passages WHERE text IS NOT NULL ORDER BY docno LIMIT 1),
+{sq.query_term_ctes('chosen')}, {sq.bm25_ctes('ranked', 'qw', 1000)},
+docs_text AS (SELECT docno, substring(any_value(text), 1, 2048) AS text FROM passages GROUP BY docno)
+SELECT q.query, r.docno, r.score, r.rank, d.text
+FROM ranked r JOIN qclean q USING (qid) LEFT JOIN docs_text d USING (docno)"""
+
+
 # ------------------------------------------------------------------ submitted runs
 
 def normalize_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,6 +472,24 @@ def pinned_topic_results(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("relevant_at_10").cast("long").alias("relevant_at_10"), "text"))
 
 
+PINNED_TOPIC_RESULTS_SQL = f"""
+WITH {sq.INDEX_CTES}, {sq.query_term_ctes()}, {sq.bm25_ctes('ranked', 'qw', 10)}, {sq.QRELS_CTE},
+pins AS (
+  SELECT qid, min(position) AS pin_position FROM pinned_topics
+  WHERE qid IN (SELECT qid FROM topics) GROUP BY qid),
+docs_text AS (SELECT docno, substring(any_value(text), 1, 2048) AS text FROM passages GROUP BY docno),
+shown AS (
+  SELECT p.pin_position, r.qid, CAST(r.rank + 1 AS INTEGER) AS position, r.docno, r.score,
+         coalesce(q.label >= 1, false) AS relevant, d.text
+  FROM ranked r JOIN pins p USING (qid) LEFT JOIN qr q USING (qid, docno) LEFT JOIN docs_text d USING (docno)),
+per_topic AS (
+  SELECT qid, coalesce(1.0 / min(CASE WHEN relevant THEN position END), 0.0) AS rr_at_10,
+         count(*) FILTER (WHERE relevant) AS relevant_at_10
+  FROM shown GROUP BY qid)
+SELECT pin_position, qid, position, docno, score, relevant, rr_at_10, relevant_at_10, text
+FROM shown JOIN per_topic USING (qid)"""
+
+
 # ------------------------------------------------------------------ experiments on the corpus
 
 def _sampled(spark, data_dir, n=1000, seed=42):

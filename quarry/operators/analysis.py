@@ -5,14 +5,16 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.config import DEFAULT_LIMITS, Analyzer, Limits
 from quarry.functions.joins import bounded_count, maybe_broadcast
+from quarry.functions import sql_fragments as sq
 from quarry.functions.porter import porter_stem
 from quarry.functions.text import clean_query, kept_tokens
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def porter_stem_batch(terms: pd.Series) -> pd.Series:
     """Arrow-batched Porter stemming of a column of distinct terms."""
     return terms.map(porter_stem)
@@ -106,3 +108,18 @@ def stem_vocabulary(passages: DataFrame, analyzer: Analyzer = Analyzer()) -> Dat
     smap = terms.select("term", porter_stem_batch("term").alias("stem"))
     merged = smap.groupBy("stem").agg(F.count(F.lit(1)).alias("n_terms_merged"))
     return smap.join(merged, "stem").select("term", "stem", "n_terms_merged")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# (docno, position, term) of every kept token, position 0-based among kept tokens.
+ANALYZE_TEXT_SQL = f"""
+WITH docs AS (SELECT docno, any_value(text) AS text FROM passages GROUP BY docno),
+toks AS (SELECT docno, {sq.kept_tokens('text')} AS t FROM docs)
+SELECT docno, CAST(i AS INTEGER) AS position, t[i + 1] AS term
+FROM (SELECT docno, t, unnest(range(len(t))) AS i FROM toks)"""
+
+# (qid, term, qtf, w) of every topic.
+QUERY_TERMS_SQL = f"""
+WITH {sq.query_term_ctes()}
+SELECT qid, term, qtf, w FROM qw"""

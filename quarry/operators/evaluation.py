@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, EvalParams, Limits
+from quarry.functions import sql_fragments as sq
 from quarry.functions.joins import bounded_count, maybe_broadcast
 
 MEASURES = ("rr_at_10", "ndcg_at_10", "recall_at_100")
@@ -151,3 +152,42 @@ def unjudged_at_k(run: DataFrame, qrels: DataFrame, judged: DataFrame, systems:
     n_unj = F.coalesce("n_unjudged", F.lit(0)).cast("long")
     return out.select("system", n_rows.alias("n_rows"), n_unj.alias("n_unjudged"),
                       F.when(n_rows > 0, n_unj / n_rows).cast("double").alias("share"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Every registered system against every judged topic, with all measures.
+_EVAL_CTES = f"""{sq.RUN_CTES}, {sq.QRELS_CTE},
+grid AS (
+  SELECT s.system, j.qid
+  FROM run_systems s CROSS JOIN (SELECT DISTINCT qid FROM topics WHERE qid IN (SELECT qid FROM qr)) j),
+{sq.measure_ctes()}"""
+
+RR_AT_K_SQL = f"WITH {_EVAL_CTES}\nSELECT system, qid, rr_at_10 AS value FROM wide"
+NDCG_AT_K_SQL = f"WITH {_EVAL_CTES}\nSELECT system, qid, ndcg_at_10 AS value FROM wide"
+RECALL_AT_K_SQL = f"WITH {_EVAL_CTES}\nSELECT system, qid, recall_at_100 AS value FROM wide"
+RELEVANT_AT_K_SQL = f"WITH {_EVAL_CTES}\nSELECT system, qid, relevant_at_10 AS value FROM wide"
+
+PER_QUERY_EVALUATION_SQL = f"""WITH {_EVAL_CTES}
+SELECT system, qid, n_relevant, n_ranked, rr_at_10, ndcg_at_10, recall_at_100, relevant_at_10,
+       first_relevant_rank
+FROM wide"""
+
+# Mean of each measure per registered system over the judged topics.
+EXPERIMENT_SQL = f"""WITH {_EVAL_CTES}
+SELECT s.system, s.position, count(w.qid) AS n_topics, avg(w.rr_at_10) AS rr_at_10,
+       avg(w.ndcg_at_10) AS ndcg_at_10, avg(w.recall_at_100) AS recall_at_100
+FROM run_systems s LEFT JOIN wide w USING (system)
+GROUP BY s.system, s.position"""
+
+# Share of unjudged passages in the top 10 of judged topics, per system.
+UNJUDGED_AT_K_SQL = f"""
+WITH {sq.RUN_CTES}, {sq.QRELS_CTE},
+top AS (
+  SELECT r.system, r.docno, q.qid IS NULL AS unjudged
+  FROM runs r LEFT JOIN qr q USING (qid, docno)
+  WHERE r.rank < 10 AND r.qid IN (SELECT qid FROM qr)),
+agg AS (
+  SELECT s.system, count(t.docno) AS n_rows, count(*) FILTER (WHERE t.unjudged) AS n_unjudged
+  FROM run_systems s LEFT JOIN top t USING (system) GROUP BY s.system)
+SELECT system, n_rows, n_unjudged, CASE WHEN n_rows > 0 THEN n_unjudged / n_rows END AS share FROM agg"""

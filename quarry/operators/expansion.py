@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Limits, Rm3Params
+from quarry.functions import sql_fragments as sq
 from quarry.functions.joins import maybe_broadcast
 from quarry.operators.index import Index
 
@@ -76,3 +77,19 @@ def weights_to_terms(expanded: DataFrame, keys: tuple[str, ...] = ("qid",)) -> D
     """(keys..., term, w) with w = weight / the query's largest weight, ready for ``bm25_score``."""
     by_q = Window.partitionBy(*keys)
     return expanded.select(*keys, "term", (F.col("weight") / F.max("weight").over(by_q)).alias("w"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RM3_CTES = f"""{sq.INDEX_CTES}, {sq.query_term_ctes()}, {sq.bm25_ctes('first_pass', 'qw', 10)},
+{sq.rm3_ctes('first_pass')}"""
+
+# (qid, term, weight) of the 10 best relevance-model terms of every topic.
+RM3_FEEDBACK_TERMS_SQL = f"WITH {_RM3_CTES}\nSELECT qid, term, weight FROM fbterms"
+
+# (qid, term, weight) of every topic's expanded query.
+RM3_EXPAND_QUERY_SQL = f"WITH {_RM3_CTES}\nSELECT qid, term, weight FROM expanded"
+
+# Second-pass BM25 top 1000 with the expanded, weighted terms.
+BM25_WEIGHTED_SQL = f"""WITH {_RM3_CTES}, {sq.bm25_ctes('second_pass', 'wt2', 1000)}
+SELECT qid, docno, score, rank FROM second_pass"""

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Analyzer, Limits
+from quarry.functions import sql_fragments as sq
 from quarry.functions.joins import bounded_count, maybe_broadcast
 from quarry.functions.text import kept_tokens
 from quarry.operators.analysis import stem_map, unique_passages
@@ -215,3 +216,21 @@ def build_or_load(spark: SparkSession, passages: DataFrame, index_root: str,
     build_dir = f"{index_root.rstrip('/')}/build-{_digest(settings)}-{uuid.uuid4().hex[:12]}"
     write_index(spark, passages, build_dir, analyzer, text_max_len, source, limits)
     return read_index(spark, build_dir, analyzer), False
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# (term, docno, tf, dl) of every term occurring in a passage.
+INDEX_POSTINGS_SQL = f"WITH {sq.INDEX_CTES}\nSELECT term, docno, tf, dl FROM postings"
+
+# (term, df, cf) of every corpus term.
+INDEX_LEXICON_SQL = f"WITH {sq.INDEX_CTES}\nSELECT term, df, cf FROM lexicon"
+
+# (docno, dl) of every passage, 0 when nothing is kept.
+INDEX_DOC_STATS_SQL = f"WITH {sq.INDEX_CTES}\nSELECT docno, dl FROM doc_stats"
+
+# The one statistics row of the index.
+COLLECTION_STATS_SQL = f"WITH {sq.INDEX_CTES}\nSELECT n_docs, n_tokens, n_terms, n_postings, avg_dl FROM stats"
+
+# (docno, text cut to 2048 code points) of every passage.
+INDEX_DOCSTORE_SQL = "SELECT docno, substring(any_value(text), 1, 2048) AS text FROM passages GROUP BY docno"

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Limits, RerankParams
+from quarry.functions import sql_fragments as sq
 from quarry.functions.joins import bounded_count, maybe_broadcast
 from quarry.functions.text import UNICODE_TOKEN
 
@@ -206,3 +207,14 @@ def rerank(run: DataFrame, topics: DataFrame, scorer, params: RerankParams = Rer
     return (scored.withColumn("score", score.cast("double"))
             .withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
             .select("qid", "query", "docno", "score", "rank", "text"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# The first 100 rows of the baseline's ranking with the cleaned query and stored text.
+RERANK_CANDIDATES_SQL = f"""
+WITH {sq.RUN_CTES},
+docs AS (SELECT docno, any_value(text) AS text FROM passages GROUP BY docno)
+SELECT r.qid, {sq.clean('t.query')} AS query, r.docno, substring(d.text, 1, 2048) AS text, r.rank AS prev_rank
+FROM runs r JOIN topics t USING (qid) LEFT JOIN docs d USING (docno)
+WHERE r.system = 'bm25_base' AND r.rank < 100"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Bm25Params, Limits
+from quarry.functions import sql_fragments as sq
 from quarry.functions.joins import bounded_count, maybe_broadcast
 from quarry.operators.index import Index
 
@@ -92,3 +93,11 @@ def attach_text(run: DataFrame, docstore: DataFrame, row_bound: int | None = Non
     else:
         texts = docstore
     return run.join(texts.select("docno", "text"), "docno", "left")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# (qid, docno, score) of every topic and passage sharing a term, uncut.
+BM25_SCORE_SQL = f"""
+WITH {sq.INDEX_CTES}, {sq.query_term_ctes()}, {sq.bm25_ctes('bm25', 'qw', None)}
+SELECT qid, docno, score FROM bm25_all"""

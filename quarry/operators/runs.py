@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Limits
+from quarry.functions import sql_fragments as sq
 from quarry.functions.joins import bounded_count, maybe_broadcast
 
 RUN_KEY = ["system", "qid"]
@@ -75,3 +76,26 @@ def topk_per_query(run: DataFrame, k: int = 1000, keys: tuple[str, ...] = ("syst
 def cut(run: DataFrame, k: int) -> DataFrame:
     """Rows with rank < k (ranks are 0-based)."""
     return run.where(F.col("rank") < k)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Validated, de-duplicated and renumbered rankings.
+NORMALIZE_RUN_SQL = f"WITH {sq.RUN_CTES}\nSELECT system, qid, docno, score, rank FROM runs"
+
+# Best 1000 of every ranking by score desc (nulls last), docno asc.
+TOPK_PER_QUERY_SQL = f"""
+WITH {sq.RUN_CTES}
+SELECT * FROM (
+  SELECT system, qid, docno, score,
+         CAST(row_number() OVER (PARTITION BY system, qid ORDER BY score DESC NULLS LAST, docno) - 1 AS INTEGER)
+           AS rank
+  FROM runs)
+WHERE rank < 1000"""
+
+# Every ranking row with its stored passage text.
+ATTACH_TEXT_SQL = f"""
+WITH {sq.RUN_CTES},
+docs AS (SELECT docno, any_value(text) AS text FROM passages GROUP BY docno)
+SELECT r.system, r.qid, r.docno, r.score, r.rank, substring(d.text, 1, 2048) AS text
+FROM runs r LEFT JOIN docs d USING (docno)"""

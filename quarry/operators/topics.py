@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Limits
 from quarry.functions.joins import bounded_count, maybe_broadcast
+from quarry.functions import sql_fragments as sq
 from quarry.functions.text import clean_query
 
 
@@ -73,3 +74,25 @@ def pinned_queries(topics: DataFrame, pinned: DataFrame, n: int = 500,
     both = pinned_rows.unionByName(first_n)
     w = Window.orderBy("_grp", "_ord", "qid")
     return both.select((F.row_number().over(w) - 1).cast("int").alias("position"), "qid", "query")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# The 1000 topics with the smallest md5('42:' || qid), ties by qid, numbered from 0.
+SAMPLE_QUERIES_SQL = f"""
+SELECT qid, query, CAST(position AS INTEGER) AS position FROM (
+  SELECT qid, {sq.clean('query')} AS query,
+         row_number() OVER (ORDER BY md5('42:' || qid), qid) - 1 AS position
+  FROM topics)
+WHERE position < 1000"""
+
+# Pinned topics in pin order, then the unpinned among the 500 smallest qids.
+PINNED_QUERIES_SQL = f"""
+WITH t AS (SELECT qid, {sq.clean('query')} AS query FROM topics),
+pins AS (SELECT qid, min(position) AS pin FROM pinned_topics WHERE qid IN (SELECT qid FROM topics) GROUP BY qid),
+first_n AS (SELECT qid FROM t ORDER BY qid LIMIT 500),
+listed AS (
+  SELECT qid, 0 AS grp, pin AS ord FROM pins
+  UNION ALL SELECT qid, 1 AS grp, 0 AS ord FROM first_n WHERE qid NOT IN (SELECT qid FROM pins))
+SELECT CAST(row_number() OVER (ORDER BY grp, ord, qid) - 1 AS INTEGER) AS position, qid, query
+FROM listed JOIN t USING (qid)"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Bm25Params, Limits, RerankParams, Rm3Params
+from quarry.functions import sql_fragments as sq
 from quarry.functions.joins import bounded_count, maybe_broadcast
 from quarry.functions.text import clean_query
 from quarry.operators.analysis import query_terms
@@ -29,7 +30,7 @@ def cleaned_topics(topics: DataFrame) -> DataFrame:
 
 
 def attach_query_and_text(index: Index, run: DataFrame, topics: DataFrame, n_topics: int, k: int,
-            limits: Limits) -> DataFrame:
+                          limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Add the cleaned query and the stored text to a (qid, docno, score, rank) run."""
     q = maybe_broadcast(cleaned_topics(topics), n_topics, limits)
     with_text = attach_text(run, index.docstore, n_topics * k, limits)
@@ -119,3 +120,21 @@ def search_free_text(index: Index, spark, text: str, k: int = 1000, params: Bm25
 
 def with_system(run: DataFrame, system: str) -> DataFrame:
     return run.withColumn("system", F.lit(system))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DOCS_CTE = "docs_text AS (SELECT docno, substring(any_value(text), 1, 2048) AS text FROM passages GROUP BY docno)"
+
+# BM25 top 1000 per topic with the cleaned query and stored text.
+SEARCH_BM25_SQL = f"""
+WITH {sq.INDEX_CTES}, {sq.query_term_ctes()}, {sq.bm25_ctes('ranked', 'qw', 1000)}, {_DOCS_CTE}
+SELECT r.qid, q.query, r.docno, r.score, r.rank, d.text
+FROM ranked r JOIN qclean q USING (qid) LEFT JOIN docs_text d USING (docno)"""
+
+# BM25, RM3 from the top 10, BM25 again with the weighted terms; top 1000 with text.
+SEARCH_BM25_RM3_SQL = f"""
+WITH {sq.INDEX_CTES}, {sq.query_term_ctes()}, {sq.bm25_ctes('first_pass', 'qw', 10)},
+{sq.rm3_ctes('first_pass')}, {sq.bm25_ctes('second_pass', 'wt2', 1000)}, {_DOCS_CTE}
+SELECT r.qid, q.query, r.docno, r.score, r.rank, d.text
+FROM second_pass r JOIN qclean q USING (qid) LEFT JOIN docs_text d USING (docno)"""

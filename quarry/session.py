@@ -16,18 +16,20 @@ RECOMMENDED_CONF = {
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder jobs write to: ``spark.checkpoint.dir`` of the session.
 
     Jobs keep saved indexes, quarantine tables, stream checkpoints and other
     outputs under it, so every executor of a cluster sees the same files.
+    When the session names no checkpoint folder, the SparkContext's
+    checkpoint folder is used, and failing that a ``quarry-work`` folder in
+    the session's SQL warehouse (shared storage on a cluster), which then
+    also becomes the checkpoint folder for ``DataFrame.checkpoint``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/quarry-work"
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     return root.rstrip("/")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions import sql_fragments as sq
 from quarry.functions.text import clean_query
 
 CORPUS = T.StructType([
@@ -130,3 +131,15 @@ def topics_scan(topics: DataFrame, n: int | None = None) -> DataFrame:
 def qrels_scan(qrels: DataFrame) -> DataFrame:
     """One (qid, docno, label) per judged pair, keeping the largest label of repeated pairs."""
     return qrels.groupBy("qid", "docno").agg(F.max("label").alias("label"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# One (docno, text) per distinct docno; copies share their text.
+CORPUS_SCAN_SQL = "SELECT docno, any_value(text) AS text FROM passages GROUP BY docno"
+
+# (qid, cleaned query) per topic.
+TOPICS_SCAN_SQL = f"SELECT qid, {sq.clean('query')} AS query FROM topics"
+
+# One (qid, docno) per judged pair with its largest label.
+QRELS_SCAN_SQL = "SELECT qid, docno, max(label) AS label FROM qrels GROUP BY qid, docno"

@@ -214,7 +214,8 @@ def rm3_feedback_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rm3_expand_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """RM3-expanded term weights of every topic."""
-    return pipelines.expanded_terms(corpus_index(spark, data_dir), _topics(spark, data_dir))
+    expanded, _ = pipelines.expanded_terms(corpus_index(spark, data_dir), _topics(spark, data_dir))
+    return expanded
 
 
 def bm25_weighted(spark: SparkSession, data_dir: str) -> DataFrame:

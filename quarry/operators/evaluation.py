@@ -45,12 +45,15 @@ def registry_systems(systems: DataFrame, max_systems: int = 10_000) -> list[str]
     return [r["system"] for r in rows]
 
 
-def _labelled(run: DataFrame, qrels: DataFrame, depth: int, limits: Limits) -> DataFrame:
-    """Run rows with pos <= depth, each with its judged label (null when unjudged)."""
+def _labelled(run: DataFrame, qrels: DataFrame, limits: Limits) -> DataFrame:
+    """Run rows (system, qid, docno, pos) with their judged label (null when unjudged).
+
+    The judgments join as a broadcast lookup under the size limit, so the
+    run keeps its partitioning and is read once.
+    """
     q = qrels.select("qid", "docno", "label")
     q = maybe_broadcast(q, bounded_count(q, limits), limits)
-    return (run.where(F.col("rank") < depth)
-            .select("system", "qid", "docno", (F.col("rank") + 1).alias("pos"))
+    return (run.select("system", "qid", "docno", (F.col("rank") + 1).alias("pos"))
             .join(q, ["qid", "docno"], "left"))
 
 
@@ -72,28 +75,22 @@ def per_topic_measures(run: DataFrame, qrels: DataFrame, grid: DataFrame,
     (qid, docno, label) per pair.
     """
     ml = params.min_label
-    depth = max(params.rr_k, params.ndcg_k, params.recall_k)
-    lab = _labelled(run, qrels, depth, limits)
+    lab = _labelled(run, qrels, limits)
     rel = F.col("label") >= ml
+    pos = F.col("pos")
     gain = F.coalesce(F.greatest(F.col("label"), F.lit(0)), F.lit(0))
+    # one pass over the whole ranking: the cut-off measures and the first relevant rank at any depth
     per = lab.groupBy("system", "qid").agg(
-        F.min(F.when(rel & (F.col("pos") <= params.rr_k), F.col("pos"))).alias("_first10"),
-        F.sum(F.when(F.col("pos") <= params.ndcg_k, gain / F.log2(F.col("pos") + 1))).alias("_dcg"),
-        F.count_if(rel & (F.col("pos") <= params.recall_k)).alias("_found"),
-        F.count_if(rel & (F.col("pos") <= params.rr_k)).alias("_rel_k"),
+        F.min(F.when(rel & (pos <= params.rr_k), pos)).alias("_first10"),
+        F.sum(F.when(pos <= params.ndcg_k, gain / F.log2(pos + 1))).alias("_dcg"),
+        F.count_if(rel & (pos <= params.recall_k)).alias("_found"),
+        F.count_if(rel & (pos <= params.rr_k)).alias("_rel_k"),
+        F.min(F.when(rel, pos)).alias("_first_any"),
+        F.count(F.lit(1)).alias("n_ranked"),
     )
-    # first relevant rank looks at the whole ranking, not just the measured depth
-    q = qrels.where(F.col("label") >= ml).select("qid", "docno")
-    q = maybe_broadcast(q, bounded_count(q, limits), limits)
-    whole = run.select("system", "qid", "docno", "rank")
-    first = (whole.join(q, ["qid", "docno"], "left_semi")
-             .groupBy("system", "qid").agg((F.min("rank") + 1).alias("_first_any")))
-    n_ranked = whole.groupBy("system", "qid").agg(F.count(F.lit(1)).alias("n_ranked"))
     nrel = qrels.where(F.col("label") >= ml).groupBy("qid").agg(F.countDistinct("docno").alias("n_relevant"))
     idcg = ideal_dcg(qrels, params.ndcg_k)
     out = (grid.join(per, ["system", "qid"], "left")
-           .join(first, ["system", "qid"], "left")
-           .join(n_ranked, ["system", "qid"], "left")
            .join(nrel, "qid", "left")
            .join(idcg, "qid", "left"))
     n_relevant = F.coalesce("n_relevant", F.lit(0)).cast("long")

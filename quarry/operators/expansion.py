@@ -58,18 +58,20 @@ def rm3_expand_query(query_terms: DataFrame, feedback: DataFrame, params: Rm3Par
     """(keys..., term, weight): lambda qtf/sum(qtf) + (1 - lambda) fb(t) over both term sets.
 
     Zero weights are dropped.  A query without feedback terms keeps
-    qtf/sum(qtf), so each query's weights sum to 1.
+    qtf/sum(qtf), so each query's weights sum to 1.  Both inputs are read
+    once: they are stacked, summed per (query, term), and whether the
+    query has feedback at all is a window over the query's rows.
     """
     keys = list(keys)
     lam = params.original_weight
     by_q = Window.partitionBy(*keys)
     orig = query_terms.select(*keys, "term", (F.col("qtf") / F.sum("qtf").over(by_q)).alias("q"),
-                              F.lit(0.0).alias("f"))
-    fbk = feedback.select(*keys, "term", F.lit(0.0).alias("q"), F.col("weight").alias("f"))
-    has_fb = feedback.select(*keys).distinct().withColumn("_has_fb", F.lit(True))
-    both = orig.unionByName(fbk).groupBy(*keys, "term").agg(F.sum("q").alias("q"), F.sum("f").alias("f"))
-    both = both.join(has_fb, keys, "left")
-    weight = F.when(F.col("_has_fb"), F.lit(lam) * F.col("q") + F.lit(1.0 - lam) * F.col("f")).otherwise(F.col("q"))
+                              F.lit(0.0).alias("f"), F.lit(False).alias("fb"))
+    fbk = feedback.select(*keys, "term", F.lit(0.0).alias("q"), F.col("weight").alias("f"), F.lit(True).alias("fb"))
+    both = (orig.unionByName(fbk).groupBy(*keys, "term")
+            .agg(F.sum("q").alias("q"), F.sum("f").alias("f"), F.max("fb").alias("fb"))
+            .withColumn("has_fb", F.max("fb").over(by_q)))
+    weight = F.when(F.col("has_fb"), F.lit(lam) * F.col("q") + F.lit(1.0 - lam) * F.col("f")).otherwise(F.col("q"))
     return both.select(*keys, "term", weight.alias("weight")).where(F.col("weight") != 0)
 
 

@@ -1,8 +1,12 @@
 """The inverted index as five ordinary tables.
 
-* ``postings``  (term, docno, tf, dl): range-partitioned and sorted by term,
-  so a scan for a few query terms skips row groups by their min/max stats;
-  ``dl`` is carried along so scoring needs no document join.
+* ``postings``  (term, docno, tf, dl): document-partitioned - bucketed by
+  docno and sorted by term within each bucket.  Every (query, passage)
+  score is complete inside one bucket, so retrieval aggregates without a
+  shuffle and only each bucket's best k per query crosses the network;
+  the term order lets a scan for a few query terms skip row groups by
+  their min/max statistics.  ``dl`` is carried along so scoring needs no
+  document join.
 * ``lexicon``   (term, df, cf)
 * ``doc_stats`` (docno, dl), including passages with no kept term
 * ``docstore``  (docno, text) with text cut to ``text_max_len`` characters
@@ -18,6 +22,7 @@ with new tables, and nothing is deleted.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -36,6 +41,11 @@ from quarry.session import list_dirs, path_exists
 
 TABLES = ("postings", "lexicon", "doc_stats", "docstore", "stats")
 TEXT_MAX_LEN = 2048
+# Version of the on-disk layout; part of the settings, so older layouts are rebuilt.
+LAYOUT = "postings-bucketed-by-docno-v1"
+# Passages per postings bucket (about 10-20 M postings), and the most buckets an index gets.
+PASSAGES_PER_BUCKET = 200_000
+MAX_BUCKETS = 100_000
 
 
 @dataclass
@@ -127,33 +137,65 @@ def index_in_memory(passages: DataFrame, analyzer: Analyzer = Analyzer(),
 
 
 def index_settings(analyzer: Analyzer, text_max_len: int, source: str = "") -> dict:
-    return {"analyzer": analyzer.settings(), "text_max_len": text_max_len, "source": source}
+    return {"analyzer": analyzer.settings(), "text_max_len": text_max_len, "source": source, "layout": LAYOUT}
 
 
 def _settings_json(settings: dict) -> str:
     return json.dumps(settings, sort_keys=True)
 
 
+def bucket_count(spark: SparkSession, passages: DataFrame, passages_per_bucket: int = PASSAGES_PER_BUCKET,
+                 max_buckets: int = MAX_BUCKETS) -> int:
+    """Postings buckets for a corpus: one per ``passages_per_bucket`` passages, at least one per core.
+
+    The passage count of a Parquet corpus comes from file footers, so this
+    does not read the text.
+    """
+    n = passages.count()
+    wanted = -(-n // passages_per_bucket)
+    return int(max(1, min(max_buckets, max(wanted, spark.sparkContext.defaultParallelism))))
+
+
+def postings_table(spark: SparkSession, build_dir: str, n_buckets: int) -> str:
+    """Register the bucketed postings of ``build_dir`` in the session catalog; returns the table name.
+
+    The bucketing spec tells the planner that postings are already
+    hash-partitioned by docno, which is what lets scoring skip the shuffle.
+    """
+    name = postings_table_name(build_dir)
+    location = f"{build_dir}/postings".replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} (term STRING, docno STRING, tf INT, dl INT) USING parquet "
+        f"CLUSTERED BY (docno) SORTED BY (term, docno) INTO {n_buckets} BUCKETS LOCATION '{location}'")
+    return name
+
+
 def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyzer: Analyzer,
                 text_max_len: int = TEXT_MAX_LEN, source: str = "",
-                limits: Limits = DEFAULT_LIMITS) -> str:
+                limits: Limits = DEFAULT_LIMITS, n_buckets: int | None = None) -> str:
     """Build all five tables into the new folder ``build_dir``; ``stats`` is written last.
 
-    Unique passages with their tokens are persisted for the duration of the
-    build, so the corpus is read, de-duplicated and tokenized once for all
-    tables.  The persisted blocks are recomputed from lineage if an
-    executor is lost.
+    Passages are hash-partitioned by docno once, into as many partitions as
+    postings buckets; de-duplication, tokenizing, term counting and the
+    bucketed postings write all reuse that partitioning, so the corpus text
+    crosses the network once and every write task produces one bucket.
+    The analyzed passages are persisted for the duration of the build
+    (recomputed from lineage if an executor is lost).
     """
     if path_exists(spark, build_dir):
         raise FileExistsError(f"{build_dir} already exists; an index build needs a new folder")
-    analyzed = analyzed_passages(passages, analyzer).persist(StorageLevel.MEMORY_AND_DISK)
+    n_buckets = n_buckets or bucket_count(spark, passages)
+    docs = passages.select("docno", "text").repartition(n_buckets, "docno").dropDuplicates(["docno"])
+    analyzed = docs.select("docno", "text", kept_tokens("text", analyzer).alias("tokens")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         (docstore_from(analyzed.select("docno", "text"), text_max_len)
          .sortWithinPartitions("docno").write.parquet(f"{build_dir}/docstore"))
         doc_stats_from(analyzed).write.parquet(f"{build_dir}/doc_stats")
         (postings_from(analyzed, analyzer, limits)
-         .repartitionByRange("term").sortWithinPartitions("term", "docno")
-         .write.parquet(f"{build_dir}/postings"))
+         .write.format("parquet").bucketBy(n_buckets, "docno").sortBy("term", "docno")
+         .option("path", f"{build_dir}/postings")
+         .saveAsTable(postings_table_name(build_dir)))
     finally:
         analyzed.unpersist()
     postings = spark.read.parquet(f"{build_dir}/postings")
@@ -163,14 +205,21 @@ def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyz
     settings = index_settings(analyzer, text_max_len, source)
     (stats.withColumn("settings", F.lit(_settings_json(settings)))
      .withColumn("built_at", F.lit(time.time()))
+     .withColumn("postings_buckets", F.lit(n_buckets))
      .coalesce(1).write.parquet(f"{build_dir}/stats"))
     return build_dir
 
 
+def postings_table_name(build_dir: str) -> str:
+    return f"quarry_postings_{hashlib.sha256(build_dir.encode('utf-8')).hexdigest()[:16]}"
+
+
 def read_index(spark: SparkSession, build_dir: str, analyzer: Analyzer) -> Index:
-    t = {name: spark.read.parquet(f"{build_dir}/{name}") for name in TABLES}
+    t = {name: spark.read.parquet(f"{build_dir}/{name}") for name in TABLES if name != "postings"}
+    n_buckets = int(t["stats"].select("postings_buckets").first()[0])
+    postings = spark.table(postings_table(spark, build_dir, n_buckets))
     stats = t["stats"].select("n_docs", "n_tokens", "n_terms", "n_postings", "avg_dl")
-    return Index(t["postings"], t["lexicon"], t["doc_stats"], t["docstore"], stats, analyzer, build_dir)
+    return Index(postings, t["lexicon"], t["doc_stats"], t["docstore"], stats, analyzer, build_dir)
 
 
 def is_complete(spark: SparkSession, build_dir: str, settings: dict) -> bool:
@@ -196,7 +245,6 @@ def find_complete(spark: SparkSession, index_root: str, settings: dict) -> str |
 
 
 def _digest(settings: dict) -> str:
-    import hashlib
     return hashlib.sha256(_settings_json(settings).encode("utf-8")).hexdigest()[:16]
 
 

@@ -35,17 +35,22 @@ def _weighted_terms(index: Index, terms: DataFrame, keys: list[str]) -> DataFram
 
 
 def bm25_score(index: Index, terms: DataFrame, params: Bm25Params = Bm25Params(),
-               keys: tuple[str, ...] = ("qid",), limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+               keys: tuple[str, ...] = ("qid",), limits: Limits = DEFAULT_LIMITS,
+               terms_bound: int | None = None) -> DataFrame:
     """(keys..., docno, score) for every passage sharing a term with the query; no cut.
 
     ``terms`` holds (keys..., term, w) with ``w`` the query-term weight
     already divided by the query's largest.  Scores are rounded to
     ``params.score_decimals``.  Negative idf (df > N/2) is kept.
+
+    ``terms_bound`` is an upper bound on the rows of ``terms``; when absent
+    the rows are counted (up to the broadcast limit).  Under the limit the
+    query side is broadcast into the postings scan.
     """
     keys = list(keys)
     _, avg_dl = index.scalars()
-    qt = _weighted_terms(index, terms, keys)
-    qt = maybe_broadcast(qt, bounded_count(qt, limits), limits)
+    bound = terms_bound if terms_bound is not None else bounded_count(terms, limits)
+    qt = maybe_broadcast(_weighted_terms(index, terms, keys), bound, limits)
     k1, b, k3 = params.k1, params.b, params.k3
     tf = F.col("tf").cast("double")
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("dl") / F.lit(avg_dl)) if avg_dl > 0 else F.lit(k1 * (1.0 - b))
@@ -71,22 +76,32 @@ def topk(scored: DataFrame, k: int, keys: tuple[str, ...] = ("qid",), score_col:
 
 
 def retrieve(index: Index, terms: DataFrame, k: int = 1000, params: Bm25Params = Bm25Params(),
-             keys: tuple[str, ...] = ("qid",), limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+             keys: tuple[str, ...] = ("qid",), limits: Limits = DEFAULT_LIMITS,
+             terms_bound: int | None = None) -> DataFrame:
     """(keys..., docno, score, rank): BM25 top ``k`` per query."""
-    return topk(bm25_score(index, terms, params, keys, limits), k, keys)
+    return topk(bm25_score(index, terms, params, keys, limits, terms_bound), k, keys)
 
 
 def attach_text(run: DataFrame, docstore: DataFrame, row_bound: int | None = None,
-                limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+                limits: Limits = DEFAULT_LIMITS, from_index: bool = False) -> DataFrame:
     """Add the stored (cut) passage text to every run row; unknown docnos get null.
 
-    When ``row_bound`` (an upper bound on run rows, e.g. topics x depth) is
-    under the broadcast limit, the run's docnos are broadcast into a
-    semi-join over the docstore scan, so the docstore is filtered where it
-    lies instead of being shuffled; the small matching slice then joins
-    the run.  Otherwise both sides are shuffle-joined.
+    ``row_bound`` is an upper bound on the run's rows (e.g. topics x depth).
+
+    * ``from_index``: the run was retrieved from the index that owns
+      ``docstore``, so every docno has a stored text.  Under the bound the
+      run is broadcast and the docstore is streamed past it in an inner
+      join: the run is computed once and the docstore is never shuffled.
+    * Otherwise, under the bound, the run's distinct docnos are broadcast
+      into a semi-join that filters the docstore where it lies; the small
+      matching slice then joins the run (which is read twice, so pass a
+      stored run rather than an expensive plan).
+    * Above the bound both sides are shuffle-joined on docno.
     """
-    if row_bound is not None and row_bound <= limits.broadcast_rows:
+    small = row_bound is not None and row_bound <= limits.broadcast_rows
+    if small and from_index:
+        return docstore.select("docno", "text").join(F.broadcast(run), "docno")
+    if small:
         wanted = F.broadcast(run.select("docno").distinct())
         texts = docstore.join(wanted, "docno", "left_semi")
         texts = maybe_broadcast(texts, row_bound, limits)

@@ -33,7 +33,7 @@ def attach_query_and_text(index: Index, run: DataFrame, topics: DataFrame, n_top
                           limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Add the cleaned query and the stored text to a (qid, docno, score, rank) run."""
     q = maybe_broadcast(cleaned_topics(topics), n_topics, limits)
-    with_text = attach_text(run, index.docstore, n_topics * k, limits)
+    with_text = attach_text(run, index.docstore, n_topics * k, limits, from_index=True)
     return with_text.join(q, "qid").select(*RUN_COLUMNS)
 
 
@@ -52,26 +52,29 @@ def search_bm25(index: Index, topics: DataFrame, k: int = 1000, params: Bm25Para
 
 def expanded_terms(index: Index, topics: DataFrame, first_pass: DataFrame | None = None,
                    rm3: Rm3Params = Rm3Params(), params: Bm25Params = Bm25Params(),
-                   limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """(qid, term, weight): RM3-expanded queries.
+                   limits: Limits = DEFAULT_LIMITS) -> tuple[DataFrame, int]:
+    """(RM3-expanded (qid, term, weight), an upper bound on its rows).
 
     ``first_pass`` may be an existing BM25 run; only its top ``fb_docs`` per
-    topic are read, so a shallow first pass is enough.
+    topic are read, so a shallow first pass is enough.  The bound is the
+    number of query terms plus ``fb_terms`` per topic, so sizing the second
+    pass never executes the first one.
     """
     n_topics = bounded_count(topics, limits)
     qt = query_terms(topics, index.analyzer)
+    n_terms = bounded_count(qt, limits)
     if first_pass is None:
-        first_pass = retrieve(index, qt, rm3.fb_docs, params, limits=limits)
+        first_pass = retrieve(index, qt, rm3.fb_docs, params, limits=limits, terms_bound=n_terms)
     fb = rm3_feedback_terms(index, first_pass, rm3, n_queries=n_topics, limits=limits)
-    return rm3_expand_query(qt, fb, rm3)
+    return rm3_expand_query(qt, fb, rm3), n_terms + rm3.fb_terms * n_topics
 
 
 def bm25_rm3_run(index: Index, topics: DataFrame, k: int = 1000, rm3: Rm3Params = Rm3Params(),
                  params: Bm25Params = Bm25Params(), first_pass: DataFrame | None = None,
                  limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """(qid, docno, score, rank): BM25 with the expanded, weighted terms over the whole index."""
-    expanded = expanded_terms(index, topics, first_pass, rm3, params, limits)
-    return retrieve(index, weights_to_terms(expanded), k, params, limits=limits)
+    expanded, bound = expanded_terms(index, topics, first_pass, rm3, params, limits)
+    return retrieve(index, weights_to_terms(expanded), k, params, limits=limits, terms_bound=bound)
 
 
 def search_bm25_rm3(index: Index, topics: DataFrame, k: int = 1000, rm3: Rm3Params = Rm3Params(),
@@ -89,7 +92,7 @@ def rerank_run(index: Index, run: DataFrame, topics: DataFrame, scorer,
     n_topics = bounded_count(topics, limits)
     base = run.select("qid", "docno", "score", "rank")
     return rerank(base, cleaned_topics(topics), scorer, params, index.docstore,
-                  n_topics * params.top_k, limits).select(*RUN_COLUMNS)
+                  n_topics * params.top_k, limits, from_index=True).select(*RUN_COLUMNS)
 
 
 def search_bm25_rerank(index: Index, topics: DataFrame, scorer, k: int = 1000,

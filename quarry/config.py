@@ -102,6 +102,9 @@ class Limits:
     """
 
     broadcast_rows: int = 2_000_000
+    # Largest set of feedback passages whose ids are listed in a filter on the
+    # docno-bucketed postings, so that only their buckets are read.
+    prune_docs: int = 100_000
 
 
 DEFAULT_LIMITS = Limits()

@@ -16,6 +16,7 @@ from quarry.config import DEFAULT_LIMITS, Limits, Rm3Params
 from quarry.functions import sql_fragments as sq
 from quarry.functions.joins import maybe_broadcast
 from quarry.operators.index import Index
+from quarry.session import materialize
 
 
 def rm3_feedback_terms(index: Index, first_pass: DataFrame, params: Rm3Params = Rm3Params(),
@@ -28,6 +29,14 @@ def rm3_feedback_terms(index: Index, first_pass: DataFrame, params: Rm3Params =
     rm(t) = sum_d P(d) tf/dl over terms with min_df <= df <= max_df_ratio N;
     terms are kept by round(rm, rm_decimals) desc, term asc, and rescaled
     to sum to 1.
+
+    When the feedback passages are few - at most ``limits.prune_docs`` and
+    at most half the docno buckets of a saved index, as for interactive
+    searches or modest batches over a large corpus - the feedback table is
+    stored once and its passage ids filter the postings, so only the
+    buckets holding them are read; the lexicon is then scanned against the
+    broadcast set of candidate terms rather than shuffled.  Otherwise every
+    bucket would be touched anyway and the postings are scanned in full.
     """
     keys = list(keys)
     n_docs, _ = index.scalars()
@@ -38,14 +47,24 @@ def rm3_feedback_terms(index: Index, first_pass: DataFrame, params: Rm3Params =
           .withColumn("p", F.col("_e") / F.sum("_e").over(by_q))
           .select(*keys, "docno", "p"))
     bound = (n_queries if n_queries is not None else limits.broadcast_rows + 1) * params.fb_docs
-    fb = maybe_broadcast(fb, bound, limits)
+    postings = index.postings.select("term", "docno", "tf", "dl")
     eligible = index.lexicon.where(
         (F.col("df") >= params.min_df) & (F.col("df") <= F.lit(params.max_df_ratio * n_docs))
     ).select("term")
-    rows = index.postings.select("term", "docno", "tf", "dl").join(fb, "docno")
+    prune = index.buckets is not None and bound <= min(limits.prune_docs, index.buckets // 2)
+    if prune:
+        fb = materialize(fb)
+        docnos = [r["docno"] for r in fb.select("docno").distinct().collect()]
+        postings = postings.where(F.col("docno").isin(docnos))
+    fb = maybe_broadcast(fb, bound, limits)
+    rows = postings.join(fb, "docno")
     rm = (rows.where(F.col("dl") > 0)
           .groupBy(*keys, "term")
           .agg(F.sum(F.col("p") * F.col("tf") / F.col("dl")).alias("rm")))
+    if prune:
+        # the candidate terms come from the few passages read above
+        candidates = F.broadcast(rm.select("term").distinct())
+        eligible = F.broadcast(eligible.join(candidates, "term", "left_semi"))
     rm = rm.join(eligible, "term")
     order = Window.partitionBy(*keys).orderBy(F.round("rm", params.rm_decimals).desc(), F.col("term").asc())
     kept = (rm.withColumn("_rn", F.row_number().over(order))

@@ -50,7 +50,11 @@ MAX_BUCKETS = 100_000
 
 @dataclass
 class Index:
-    """The five index tables plus the analyzer that produced them."""
+    """The five index tables plus the analyzer that produced them.
+
+    ``buckets`` is the number of docno buckets of a saved index's postings
+    (None for an index computed on the fly).
+    """
 
     postings: DataFrame
     lexicon: DataFrame
@@ -60,6 +64,7 @@ class Index:
     analyzer: Analyzer
     path: str | None = None
     _scalars: tuple | None = None
+    buckets: int | None = None
 
     def scalars(self) -> tuple[int, float]:
         """(N, avg_dl) from the one-row stats table, read once."""
@@ -219,7 +224,8 @@ def read_index(spark: SparkSession, build_dir: str, analyzer: Analyzer) -> Index
     n_buckets = int(t["stats"].select("postings_buckets").first()[0])
     postings = spark.table(postings_table(spark, build_dir, n_buckets))
     stats = t["stats"].select("n_docs", "n_tokens", "n_terms", "n_postings", "avg_dl")
-    return Index(postings, t["lexicon"], t["doc_stats"], t["docstore"], stats, analyzer, build_dir)
+    return Index(postings, t["lexicon"], t["doc_stats"], t["docstore"], stats, analyzer, build_dir,
+                 buckets=n_buckets)
 
 
 def is_complete(spark: SparkSession, build_dir: str, settings: dict) -> bool:

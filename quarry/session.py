@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins from
 # runtime sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -33,6 +33,19 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    For small intermediate results that are read more than once (or that
+    feed a driver-side decision): they are computed once, and the stored
+    copy survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """(FileSystem, Path) for ``path`` through Hadoop, so local, HDFS and object stores all work."""
     jvm = spark.sparkContext._jvm

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from quarry import jobs
 from quarry.plans import pipelines
 from quarry.sources.tables import load
@@ -31,3 +33,29 @@ def test_every_window_is_partitioned(spark, tiny_dir):
                 assert "windowspecdefinition(" in line
                 spec = line.split("windowspecdefinition(", 1)[1]
                 assert not spec.startswith(" ") and not spec.startswith("ORDER") and "specifiedwindowframe" in spec
+
+
+def test_feedback_reads_only_buckets_of_feedback_passages(spark, tiny_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quarry.config import Rm3Params
+    from quarry.operators.analysis import query_terms
+    from quarry.operators.expansion import rm3_feedback_terms
+    from quarry.operators.index import build_or_load
+    from quarry.operators.retrieval import retrieve
+
+    passages = load(spark, tiny_dir, "passages")
+    idx, _ = build_or_load(spark, passages, str(tmp_path / "index"))
+    one = load(spark, tiny_dir, "topics").orderBy("qid").limit(1)
+    rm3 = Rm3Params(fb_docs=2)
+    assert idx.buckets >= 4
+    qt = query_terms(one)
+    fb = rm3_feedback_terms(idx, retrieve(idx, qt, rm3.fb_docs), rm3, n_queries=1)
+    plan = spark._jvm.PythonSQLUtils.explainString(fb._jdf.queryExecution(), "simple")
+    selected = [ln.split("SelectedBucketsCount: ")[1].split(" ")[0] for ln in plan.splitlines()
+                if "SelectedBucketsCount" in ln and "docno" in ln.split("DataFilters")[1][:200]]
+    assert selected and int(selected[0]) <= 2
+    # the same terms as without pruning
+    full = rm3_feedback_terms(idx, retrieve(idx, qt, rm3.fb_docs), rm3, n_queries=10 ** 9)
+    assert sorted(fb.collect()) == sorted(full.collect())
+    assert fb.agg(F.sum("weight")).first()[0] == pytest.approx(1.0)

@@ -46,6 +46,8 @@ LAYOUT = "postings-bucketed-by-docno-v1"
 # Passages per postings bucket (about 10-20 M postings), and the most buckets an index gets.
 PASSAGES_PER_BUCKET = 200_000
 MAX_BUCKETS = 100_000
+# Row groups of the term-sorted postings stay small, so a term filter skips most of a bucket.
+POSTINGS_ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
 @dataclass
@@ -199,6 +201,7 @@ def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyz
         doc_stats_from(analyzed).write.parquet(f"{build_dir}/doc_stats")
         (postings_from(analyzed, analyzer, limits)
          .write.format("parquet").bucketBy(n_buckets, "docno").sortBy("term", "docno")
+         .option("parquet.block.size", POSTINGS_ROW_GROUP_BYTES)
          .option("path", f"{build_dir}/postings")
          .saveAsTable(postings_table_name(build_dir)))
     finally:

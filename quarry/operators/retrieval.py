@@ -24,6 +24,7 @@ from quarry.config import DEFAULT_LIMITS, Bm25Params, Limits
 from quarry.functions import sql_fragments as sq
 from quarry.functions.joins import bounded_count, maybe_broadcast
 from quarry.operators.index import Index
+from quarry.session import materialize
 
 
 def _weighted_terms(index: Index, terms: DataFrame, keys: list[str]) -> DataFrame:
@@ -45,11 +46,20 @@ def bm25_score(index: Index, terms: DataFrame, params: Bm25Params = Bm25Params()
 
     ``terms_bound`` is an upper bound on the rows of ``terms``; when absent
     the rows are counted (up to the broadcast limit).  Under the limit the
-    query side is broadcast into the postings scan.
+    query side is broadcast into the postings scan.  With at most
+    ``limits.prune_terms`` query-term rows the terms are also listed in the
+    scan's filter, which Parquet applies to the term-sorted row groups and
+    pages of every bucket.
     """
     keys = list(keys)
     _, avg_dl = index.scalars()
     bound = terms_bound if terms_bound is not None else bounded_count(terms, limits)
+    postings = index.postings.select("term", "docno", "tf", "dl")
+    if bound <= limits.prune_terms:
+        # few query terms: store them once and list them in the scan filter
+        terms = materialize(terms)
+        wanted = sorted({r["term"] for r in terms.select("term").collect()})
+        postings = postings.where(F.col("term").isin(wanted))
     qt = maybe_broadcast(_weighted_terms(index, terms, keys), bound, limits)
     k1, b, k3 = params.k1, params.b, params.k3
     tf = F.col("tf").cast("double")
@@ -57,7 +67,7 @@ def bm25_score(index: Index, terms: DataFrame, params: Bm25Params = Bm25Params()
     doc_part = F.lit(k1 + 1.0) * tf / (tf + norm)
     query_part = F.lit(k3 + 1.0) * F.col("w") / (F.lit(k3) + F.col("w"))
     contrib = F.col("idf") * doc_part * query_part
-    joined = index.postings.select("term", "docno", "tf", "dl").join(qt, "term")
+    joined = postings.join(qt, "term")
     return (joined.groupBy(*keys, "docno")
             .agg(F.round(F.sum(contrib), params.score_decimals).alias("score")))
 

@@ -59,3 +59,13 @@ def test_feedback_reads_only_buckets_of_feedback_passages(spark, tiny_dir, tmp_p
     full = rm3_feedback_terms(idx, retrieve(idx, qt, rm3.fb_docs), rm3, n_queries=10 ** 9)
     assert sorted(fb.collect()) == sorted(full.collect())
     assert fb.agg(F.sum("weight")).first()[0] == pytest.approx(1.0)
+
+
+def test_free_text_search_lists_its_terms_in_the_postings_scan(spark, tiny_dir):
+    from quarry.plans.pipelines import search_free_text
+
+    idx = jobs.corpus_index(spark, tiny_dir)
+    run = search_free_text(idx, spark, "What causes Solar wind?")
+    formatted = spark._jvm.PythonSQLUtils.explainString(run._jdf.queryExecution(), "formatted")
+    scans = [ln for ln in formatted.splitlines() if ln.startswith("PushedFilters") and "term" in ln]
+    assert any("In(term, [causes,solar,wind])" in ln for ln in scans), scans

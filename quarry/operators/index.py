@@ -182,17 +182,20 @@ def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyz
                 limits: Limits = DEFAULT_LIMITS, n_buckets: int | None = None) -> str:
     """Build all five tables into the new folder ``build_dir``; ``stats`` is written last.
 
-    Passages are hash-partitioned by docno once, into as many partitions as
-    postings buckets; de-duplication, tokenizing, term counting and the
-    bucketed postings write all reuse that partitioning, so the corpus text
-    crosses the network once and every write task produces one bucket.
+    Passages are de-duplicated (copies collapse map-side) and then
+    hash-partitioned by docno into as many partitions as postings buckets;
+    tokenizing, term counting and the bucketed postings write all reuse
+    that partitioning, so every write task produces exactly one bucket.
     The analyzed passages are persisted for the duration of the build
     (recomputed from lineage if an executor is lost).
     """
     if path_exists(spark, build_dir):
         raise FileExistsError(f"{build_dir} already exists; an index build needs a new folder")
     n_buckets = n_buckets or bucket_count(spark, passages)
-    docs = passages.select("docno", "text").repartition(n_buckets, "docno").dropDuplicates(["docno"])
+    # Copies collapse map-side before the first shuffle, so a passage repeated
+    # in a third of all rows still sends one row per task; the unique
+    # passages are then spread over the buckets.
+    docs = passages.select("docno", "text").dropDuplicates(["docno"]).repartition(n_buckets, "docno")
     analyzed = docs.select("docno", "text", kept_tokens("text", analyzer).alias("tokens")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:

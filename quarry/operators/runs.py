@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.config import DEFAULT_LIMITS, Limits
 from quarry.functions import sql_fragments as sq
 from quarry.functions.joins import bounded_count, maybe_broadcast
+from quarry.functions.ordering import HOT_GROUP_ROWS, number_within_groups
 
 RUN_KEY = ["system", "qid"]
 
@@ -35,7 +36,7 @@ def validate_run(entries: DataFrame, systems: DataFrame, topics: DataFrame,
 
 
 def normalize_run(entries: DataFrame, systems: DataFrame, topics: DataFrame,
-                  limits: Limits = DEFAULT_LIMITS) -> tuple[DataFrame, DataFrame]:
+                  limits: Limits = DEFAULT_LIMITS, hot_rows: int = HOT_GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
     """(clean rankings, rejected rows).
 
     Clean rankings hold one row per (system, qid, docno): the one with the
@@ -43,8 +44,10 @@ def normalize_run(entries: DataFrame, systems: DataFrame, topics: DataFrame,
     renumbered 0.. per (system, qid) by submitted rank, score desc nulls
     last, docno; 1-based submissions become 0-based and gaps or repeats close.
 
-    Rows are hash-partitioned once on (system, qid): the per-docno
-    reduction and the renumbering window both reuse that partitioning.
+    Ordinary rankings are hash-partitioned once on (system, qid), and the
+    per-docno reduction and the renumbering window both reuse that
+    partitioning.  A ranking with more than ``hot_rows`` rows is reduced and
+    renumbered without gathering it in one task (see ``number_within_groups``).
     """
     accepted, rejected = validate_run(entries, systems, topics, limits)
     pick = F.min(F.struct(
@@ -52,15 +55,15 @@ def normalize_run(entries: DataFrame, systems: DataFrame, topics: DataFrame,
         F.col("score").isNull().alias("null_score"),
         (-F.col("score")).alias("neg_score"),
     ))
-    one = (accepted.repartition(*RUN_KEY)
-           .groupBy("system", "qid", "docno").agg(pick.alias("_k"))
-           .select("system", "qid", "docno", F.col("_k.r").alias("sub_rank"),
-                   (-F.col("_k.neg_score")).alias("score")))
-    w = Window.partitionBy(*RUN_KEY).orderBy(F.col("sub_rank").asc(), F.col("score").desc_nulls_last(),
-                                             F.col("docno").asc())
-    clean = one.select("system", "qid", "docno", "score",
-                       (F.row_number().over(w) - 1).cast("int").alias("rank"))
-    return clean, rejected
+
+    def one_per_docno(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("system", "qid", "docno").agg(pick.alias("_k"))
+                .select("system", "qid", "docno", F.col("_k.r").alias("sub_rank"),
+                        (-F.col("_k.neg_score")).alias("score")))
+
+    order = [F.col("sub_rank").asc(), F.col("score").desc_nulls_last(), F.col("docno").asc()]
+    clean = number_within_groups(accepted, RUN_KEY, order, "rank", one_per_docno, hot_rows, limits)
+    return clean.select("system", "qid", "docno", "score", "rank"), rejected
 
 
 def topk_per_query(run: DataFrame, k: int = 1000, keys: tuple[str, ...] = ("system", "qid")) -> DataFrame:

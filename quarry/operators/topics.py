@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Limits
 from quarry.functions.joins import bounded_count, maybe_broadcast
+from quarry.functions.ordering import with_global_position
 from quarry.functions import sql_fragments as sq
 from quarry.functions.text import clean_query
 
@@ -34,27 +35,6 @@ def sample_queries(topics: DataFrame, n: int | None = 1000, seed: int = 42) -> D
     return with_global_position(keyed, ["_h", "qid"]).select("qid", "query", "position")
 
 
-def with_global_position(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
-    """Add a 0-based ``name`` in the global order of ``order`` without moving all rows to one task.
-
-    The frame is range-partitioned and sorted; per-partition counts (one
-    small number per partition) give each partition's offset.
-    """
-    spark = df.sparkSession
-    srt = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    pid = srt.withColumn("_pid", F.spark_partition_id())
-    counts = pid.groupBy("_pid").count().collect()
-    offsets, acc = {}, 0
-    for r in sorted(counts, key=lambda r: r["_pid"]):
-        offsets[r["_pid"]] = acc
-        acc += r["count"]
-    off = spark.createDataFrame(list(offsets.items()) or [(0, 0)], "_pid int, _off long")
-    w = Window.partitionBy("_pid").orderBy(*order)
-    return (pid.join(F.broadcast(off), "_pid")
-            .withColumn(name, (F.col("_off") + F.row_number().over(w) - 1).cast("int"))
-            .drop("_pid", "_off"))
-
-
 def pinned_queries(topics: DataFrame, pinned: DataFrame, n: int = 500,
                    limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """(position, qid, query): pinned topics in pin order, then unpinned ones among the n smallest qids.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins from
@@ -43,7 +44,13 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
-    return df.checkpoint(eager=True)
+    # Cached first, so the checkpoint files are written from the cache
+    # instead of computing the input a second time.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def hadoop_fs(spark: SparkSession, path: str):

@@ -438,7 +438,8 @@ def rank_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per judged topic, first relevant rank before and after re-ranking; saved as CSV, best first."""
     out = output_dir(spark, "rank_analysis")
     res = _materialize(_rank_analysis(spark, data_dir), f"{out}/analysis")
-    csv_io.write_csv(res.orderBy(F.col("improvement").desc(), F.col("qid")), f"{out}/analysis_csv", single_file=True)
+    # a sorted write: part files follow the order, so no single task writes the whole report
+    csv_io.write_csv(res.orderBy(F.col("improvement").desc(), F.col("qid")), f"{out}/analysis_csv")
     return res
 
 

@@ -1,20 +1,10 @@
-"""Session helpers: the shared work folder and recommended settings."""
+"""Session helpers: the shared work folder, stored intermediates and Hadoop file access."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the jobs are written for.  Adaptive execution re-plans joins from
-# runtime sizes, coalesces small shuffle partitions and splits skewed ones.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write to: ``spark.checkpoint.dir`` of the session.

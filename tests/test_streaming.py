@@ -49,3 +49,21 @@ def test_judged_measures_are_bounded(spark, tiny_dir):
     df = jobs.judged_request_measures(spark, tiny_dir)
     assert df.count() > 0
     assert df.where((F.col("rr_at_10") < 0) | (F.col("rr_at_10") > 1) | (F.col("relevant_at_10") > 10)).count() == 0
+
+
+def test_compare_all_matches_each_method_asked_alone(spark, tiny_dir):
+    idx = jobs.corpus_index(spark, tiny_dir)
+    topics = load(spark, tiny_dir, "topics")
+    resolved = req.resolve_requests(req.drop_retries(load(spark, tiny_dir, "search_requests")), topics)
+    scorer = jobs.scorer_for(spark)
+    compared = req.compare_all(idx, resolved, scorer)
+    asked = resolved.where("method = 'compare_all'")
+    for method in req.PARENTS:
+        alone = req.answer_requests(idx, asked.withColumn("method", F.lit(method)), (method,), scorer)
+        got = compared.where(F.col("method") == method).select("request_id", "rank", "docno", "score")
+        assert got.count() > 0
+        assert got.exceptAll(alone).count() == 0 and alone.exceptAll(got).count() == 0
+    inconsistent = compared.where(
+        "(movement = 'up' AND NOT rank < parent_rank) OR (movement = 'down' AND NOT rank > parent_rank)"
+        " OR (movement = 'new' AND parent_rank IS NOT NULL) OR (method = 'bm25' AND movement IS NOT NULL)")
+    assert inconsistent.count() == 0

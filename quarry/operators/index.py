@@ -46,6 +46,8 @@ LAYOUT = "postings-bucketed-by-docno-v1"
 # Passages per postings bucket (about 10-20 M postings), and the most buckets an index gets.
 PASSAGES_PER_BUCKET = 200_000
 MAX_BUCKETS = 100_000
+# A docno with more copies than this is de-duplicated before the passages are bucketed.
+HOT_COPIES = 10_000
 # Row groups of the term-sorted postings stay small, so a term filter skips most of a bucket.
 POSTINGS_ROW_GROUP_BYTES = 32 * 1024 * 1024
 
@@ -163,6 +165,12 @@ def bucket_count(spark: SparkSession, passages: DataFrame, passages_per_bucket:
     return int(max(1, min(max_buckets, max(wanted, spark.sparkContext.defaultParallelism))))
 
 
+def most_copies(passages: DataFrame) -> int:
+    """The largest number of rows sharing one docno; reads only the docno column."""
+    row = passages.groupBy("docno").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()
+    return int(row["m"] or 0)
+
+
 def postings_table(spark: SparkSession, build_dir: str, n_buckets: int) -> str:
     """Register the bucketed postings of ``build_dir`` in the session catalog; returns the table name.
 
@@ -182,20 +190,26 @@ def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyz
                 limits: Limits = DEFAULT_LIMITS, n_buckets: int | None = None) -> str:
     """Build all five tables into the new folder ``build_dir``; ``stats`` is written last.
 
-    Passages are de-duplicated (copies collapse map-side) and then
-    hash-partitioned by docno into as many partitions as postings buckets;
-    tokenizing, term counting and the bucketed postings write all reuse
-    that partitioning, so every write task produces exactly one bucket.
+    Passages are hash-partitioned by docno into as many partitions as
+    postings buckets and de-duplicated in the same shuffle; tokenizing, term
+    counting and the bucketed postings write all reuse that partitioning,
+    so every write task produces exactly one bucket.  When one docno has
+    very many copies they are first collapsed map-side, so no task receives
+    them all.
     The analyzed passages are persisted for the duration of the build
     (recomputed from lineage if an executor is lost).
     """
     if path_exists(spark, build_dir):
         raise FileExistsError(f"{build_dir} already exists; an index build needs a new folder")
     n_buckets = n_buckets or bucket_count(spark, passages)
-    # Copies collapse map-side before the first shuffle, so a passage repeated
-    # in a third of all rows still sends one row per task; the unique
-    # passages are then spread over the buckets.
-    docs = passages.select("docno", "text").dropDuplicates(["docno"]).repartition(n_buckets, "docno")
+    docs = passages.select("docno", "text")
+    if most_copies(passages) <= HOT_COPIES:
+        # one shuffle of the text: bucketing and de-duplication share it
+        docs = docs.repartition(n_buckets, "docno").dropDuplicates(["docno"])
+    else:
+        # a passage with very many copies: they collapse map-side first, so no
+        # task receives them all, and the unique passages are then bucketed
+        docs = docs.dropDuplicates(["docno"]).repartition(n_buckets, "docno")
     analyzed = docs.select("docno", "text", kept_tokens("text", analyzer).alias("tokens")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:

@@ -168,3 +168,18 @@ def test_index_is_reused_and_partial_index_rebuilt(spark, tmp_path):
     assert not reused4 and idx4.path.removeprefix("file:") not in (idx1.path, idx3.path.removeprefix("file:"))
     assert set(TABLES) == {"postings", "lexicon", "doc_stats", "docstore", "stats"}
     assert math.isclose(idx4.stats.first()["avg_dl"], 2.0)
+
+
+def test_index_is_the_same_when_copies_are_collapsed_first(spark, tmp_path, monkeypatch):
+    from quarry.operators import index as index_mod
+
+    # made-up passages with many copies of one of them
+    rows = [("hot", "solar wind solar")] * 40 + [("a", "wind power"), ("b", None), ("c", "The")]
+    passages = spark.createDataFrame(rows, "docno string, text string")
+    usual, _ = build_or_load(spark, passages, str(tmp_path / "usual"))
+    monkeypatch.setattr(index_mod, "HOT_COPIES", 1)
+    collapsed, _ = build_or_load(spark, passages, str(tmp_path / "collapsed"))
+    for name in ("postings", "lexicon", "doc_stats", "docstore", "stats"):
+        a, b = getattr(usual, name), getattr(collapsed, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    assert usual.stats.first()["n_docs"] == 4

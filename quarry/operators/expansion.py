@@ -14,32 +14,25 @@ from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Limits, Rm3Params
 from quarry.functions import sql_fragments as sq
-from quarry.functions.joins import maybe_broadcast
+from quarry.functions.joins import bounded_count, maybe_broadcast
 from quarry.operators.index import Index
 from quarry.session import materialize
 
 
-def rm3_feedback_terms(index: Index, first_pass: DataFrame, params: Rm3Params = Rm3Params(),
-                       keys: tuple[str, ...] = ("qid",), n_queries: int | None = None,
-                       limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """(keys..., term, weight): the best ``fb_terms`` relevance-model terms per query.
-
-    ``first_pass`` is a ranked run (keys..., docno, score, rank).  Passages
-    with rank < fb_docs get P(d) = softmax of their scores; the model is
-    rm(t) = sum_d P(d) tf/dl over terms with min_df <= df <= max_df_ratio N;
-    terms are kept by round(rm, rm_decimals) desc, term asc, and rescaled
-    to sum to 1.
+def relevance_model(index: Index, first_pass: DataFrame, params: Rm3Params = Rm3Params(),
+                    keys: tuple[str, ...] = ("qid",), n_queries: int | None = None,
+                    limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """(keys..., term, rm): rm(t) = sum_d P(d) tf/dl over each query's feedback passages.
 
-    When the feedback passages are few - at most ``limits.prune_docs`` and
-    at most half the docno buckets of a saved index, as for interactive
+    Passages with rank < fb_docs get P(d) = softmax of their scores.  When
+    the feedback passages are few - at most ``limits.prune_docs`` and at
+    most half the docno buckets of a saved index, as for interactive
     searches or modest batches over a large corpus - the feedback table is
     stored once and its passage ids filter the postings, so only the
-    buckets holding them are read; the lexicon is then scanned against the
-    broadcast set of candidate terms rather than shuffled.  Otherwise every
-    bucket would be touched anyway and the postings are scanned in full.
+    buckets holding them are read.  Otherwise every bucket would be touched
+    anyway and the postings are scanned in full.
     """
     keys = list(keys)
-    n_docs, _ = index.scalars()
     by_q = Window.partitionBy(*keys)
     fb = (first_pass.where(F.col("rank") < params.fb_docs)
           .select(*keys, "docno", "score")
@@ -48,28 +41,42 @@ def rm3_feedback_terms(index: Index, first_pass: DataFrame, params: Rm3Params =
           .select(*keys, "docno", "p"))
     bound = (n_queries if n_queries is not None else limits.broadcast_rows + 1) * params.fb_docs
     postings = index.postings.select("term", "docno", "tf", "dl")
-    eligible = index.lexicon.where(
-        (F.col("df") >= params.min_df) & (F.col("df") <= F.lit(params.max_df_ratio * n_docs))
-    ).select("term")
-    prune = index.buckets is not None and bound <= min(limits.prune_docs, index.buckets // 2)
-    if prune:
+    if index.buckets is not None and bound <= min(limits.prune_docs, index.buckets // 2):
         fb = materialize(fb)
         docnos = [r["docno"] for r in fb.select("docno").distinct().collect()]
         postings = postings.where(F.col("docno").isin(docnos))
     fb = maybe_broadcast(fb, bound, limits)
-    rows = postings.join(fb, "docno")
-    rm = (rows.where(F.col("dl") > 0)
-          .groupBy(*keys, "term")
-          .agg(F.sum(F.col("p") * F.col("tf") / F.col("dl")).alias("rm")))
-    if prune:
-        # the candidate terms come from the few passages read above
-        candidates = F.broadcast(rm.select("term").distinct())
-        eligible = F.broadcast(eligible.join(candidates, "term", "left_semi"))
+    return (postings.join(fb, "docno").where(F.col("dl") > 0)
+            .groupBy(*keys, "term")
+            .agg(F.sum(F.col("p") * F.col("tf") / F.col("dl")).alias("rm")))
+
+
+def rm3_feedback_terms(index: Index, first_pass: DataFrame, params: Rm3Params = Rm3Params(),
+                       keys: tuple[str, ...] = ("qid",), n_queries: int | None = None,
+                       limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """(keys..., term, weight): the best ``fb_terms`` relevance-model terms per query.
+
+    ``first_pass`` is a ranked run (keys..., docno, score, rank); the model
+    is ``relevance_model`` over terms with min_df <= df <= max_df_ratio N;
+    terms are kept by round(rm, rm_decimals) desc, term asc, and rescaled
+    to sum to 1.  The model is small (feedback passages x their terms), so
+    it is stored once and its distinct terms filter the lexicon scan: the
+    lexicon is never shuffled.
+    """
+    keys = list(keys)
+    n_docs, _ = index.scalars()
+    rm = materialize(relevance_model(index, first_pass, params, tuple(keys), n_queries, limits))
+    eligible = index.lexicon.where(
+        (F.col("df") >= params.min_df) & (F.col("df") <= F.lit(params.max_df_ratio * n_docs))
+    ).select("term")
+    candidates = rm.select("term").distinct()
+    if bounded_count(candidates, limits) <= limits.broadcast_rows:
+        eligible = F.broadcast(eligible.join(F.broadcast(candidates), "term", "left_semi"))
     rm = rm.join(eligible, "term")
     order = Window.partitionBy(*keys).orderBy(F.round("rm", params.rm_decimals).desc(), F.col("term").asc())
     kept = (rm.withColumn("_rn", F.row_number().over(order))
             .where(F.col("_rn") <= params.fb_terms).drop("_rn"))
-    return kept.select(*keys, "term", (F.col("rm") / F.sum("rm").over(by_q)).alias("weight"))
+    return kept.select(*keys, "term", (F.col("rm") / F.sum("rm").over(Window.partitionBy(*keys))).alias("weight"))
 
 
 def rm3_expand_query(query_terms: DataFrame, feedback: DataFrame, params: Rm3Params = Rm3Params(),

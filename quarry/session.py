@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,22 +26,16 @@ def work_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+    """Write ``df`` as a Parquet table in the shared work folder and continue from the stored copy.
 
     For small intermediate results that are read more than once (or that
-    feed a driver-side decision): they are computed once, and the stored
-    copy survives the loss of the executors that computed it.
+    feed a driver-side decision): they are computed once, in one job, and
+    the stored copy survives the loss of the executors that computed it.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
-    # Cached first, so the checkpoint files are written from the cache
-    # instead of computing the input a second time.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    path = f"{work_root(spark)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def hadoop_fs(spark: SparkSession, path: str):

@@ -40,7 +40,7 @@ def test_feedback_reads_only_buckets_of_feedback_passages(spark, tiny_dir, tmp_p
 
     from quarry.config import Rm3Params
     from quarry.operators.analysis import query_terms
-    from quarry.operators.expansion import rm3_feedback_terms
+    from quarry.operators.expansion import relevance_model, rm3_feedback_terms
     from quarry.operators.index import build_or_load
     from quarry.operators.retrieval import retrieve
 
@@ -50,11 +50,12 @@ def test_feedback_reads_only_buckets_of_feedback_passages(spark, tiny_dir, tmp_p
     rm3 = Rm3Params(fb_docs=2)
     assert idx.buckets >= 4
     qt = query_terms(one)
-    fb = rm3_feedback_terms(idx, retrieve(idx, qt, rm3.fb_docs), rm3, n_queries=1)
-    plan = spark._jvm.PythonSQLUtils.explainString(fb._jdf.queryExecution(), "simple")
+    model = relevance_model(idx, retrieve(idx, qt, rm3.fb_docs), rm3, n_queries=1)
+    plan = spark._jvm.PythonSQLUtils.explainString(model._jdf.queryExecution(), "simple")
     selected = [ln.split("SelectedBucketsCount: ")[1].split(" ")[0] for ln in plan.splitlines()
                 if "SelectedBucketsCount" in ln and "docno" in ln.split("DataFilters")[1][:200]]
     assert selected and int(selected[0]) <= 2
+    fb = rm3_feedback_terms(idx, retrieve(idx, qt, rm3.fb_docs), rm3, n_queries=1)
     # the same terms as without pruning
     full = rm3_feedback_terms(idx, retrieve(idx, qt, rm3.fb_docs), rm3, n_queries=10 ** 9)
     assert sorted(fb.collect()) == sorted(full.collect())

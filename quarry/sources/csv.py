@@ -38,9 +38,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` with ``schema``."""
-    r = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST")
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Read a CSV folder written by ``write_csv`` (or any RFC 4180 file with a header) with ``schema``."""
+    r = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").option("sep", sep)
     for k, v in _COMMON.items():
         r = r.option(k, v)
     # The parser hands back its null marker for an unquoted empty field and

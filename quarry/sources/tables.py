@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import sql_fragments as sq
+from quarry.sources import csv as csv_io
 from quarry.functions.text import clean_query
 
 CORPUS = T.StructType([
@@ -85,10 +86,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt in ("csv", "tsv"):
-        df = (spark.read.option("header", True).option("multiLine", True)
-              .option("escape", '"').option("sep", "\t" if fmt == "tsv" else ",")
-              .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
-              .csv(path))
+        as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+        df = csv_io.read_csv(spark, path, as_text, "\t" if fmt == "tsv" else ",")
     elif fmt == "json":
         df = spark.read.schema(schema).json(path)
     else:

@@ -183,3 +183,29 @@ def test_index_is_the_same_when_copies_are_collapsed_first(spark, tmp_path, monk
         a, b = getattr(usual, name), getattr(collapsed, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     assert usual.stats.first()["n_docs"] == 4
+
+
+@pytest.mark.parametrize("fmt", ["csv", "tsv", "json"])
+def test_tables_read_the_same_from_text_formats(spark, tmp_path, fmt):
+    from quarry.sources.tables import TOPICS, read_table
+
+    # made-up topics with an id that has leading zeros and text with a delimiter and a quote
+    rows = [("007", 'what is "solar", really?'), ("10", "wind\tpower"), ("2", "")]
+    df = spark.createDataFrame(rows, TOPICS)
+    path = str(tmp_path / fmt)
+    if fmt == "json":
+        df.write.json(path)
+    else:
+        (df.write.option("header", True).option("escape", '"').option("emptyValue", '""')
+         .option("sep", "\t" if fmt == "tsv" else ",").csv(path))
+    back = read_table(spark, path, TOPICS, fmt)
+    assert back.schema == TOPICS
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_run_topics_takes_the_best_ranked_rows_query(spark):
+    from quarry.operators.diagnostics import run_topics
+
+    run = spark.createDataFrame([("q1", "solar", 0), ("q1", "other", 3), ("q2", "wind", 1)],
+                                "qid string, query string, rank int")
+    assert sorted(map(tuple, run_topics(run).collect())) == [("q1", "solar"), ("q2", "wind")]

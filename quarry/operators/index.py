@@ -9,7 +9,9 @@
   document join.
 * ``lexicon``   (term, df, cf)
 * ``doc_stats`` (docno, dl), including passages with no kept term
-* ``docstore``  (docno, text) with text cut to ``text_max_len`` characters
+* ``docstore``  (docno, text) with text cut to ``text_max_len`` characters,
+  bucketed by docno like the postings, so a handful of docnos reads only
+  their buckets
 * ``stats``     one row: n_docs, n_tokens, n_terms, n_postings, avg_dl, plus
   the analysis settings the index was built with.
 
@@ -42,7 +44,7 @@ from quarry.session import list_dirs, path_exists
 TABLES = ("postings", "lexicon", "doc_stats", "docstore", "stats")
 TEXT_MAX_LEN = 2048
 # Version of the on-disk layout; part of the settings, so older layouts are rebuilt.
-LAYOUT = "postings-bucketed-by-docno-v1"
+LAYOUT = "postings-and-docstore-bucketed-by-docno-v2"
 # Passages per postings bucket (about 10-20 M postings), and the most buckets an index gets.
 PASSAGES_PER_BUCKET = 200_000
 MAX_BUCKETS = 100_000
@@ -171,20 +173,26 @@ def most_copies(passages: DataFrame) -> int:
     return int(row["m"] or 0)
 
 
-def postings_table(spark: SparkSession, build_dir: str, n_buckets: int) -> str:
-    """Register the bucketed postings of ``build_dir`` in the session catalog; returns the table name.
+def _register(spark: SparkSession, build_dir: str, table: str, columns: str, sort: str, n_buckets: int) -> str:
+    """Register a docno-bucketed table of ``build_dir`` in the session catalog; returns its name.
 
-    The bucketing spec tells the planner that postings are already
-    hash-partitioned by docno, which is what lets scoring skip the shuffle.
+    The bucketing spec tells the planner how the files are partitioned, which
+    lets scoring skip its shuffle and lets docno filters read only the
+    matching buckets.  The catalog holds only metadata; the files stay in
+    the index folder.
     """
-    name = postings_table_name(build_dir)
-    location = f"{build_dir}/postings".replace("'", "\\'")
+    name = bucketed_table_name(build_dir, table)
+    location = f"{build_dir}/{table}".replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (term STRING, docno STRING, tf INT, dl INT) USING parquet "
-        f"CLUSTERED BY (docno) SORTED BY (term, docno) INTO {n_buckets} BUCKETS LOCATION '{location}'")
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"CLUSTERED BY (docno) SORTED BY ({sort}) INTO {n_buckets} BUCKETS LOCATION '{location}'")
     return name
 
 
+def bucketed_table_name(build_dir: str, table: str) -> str:
+    return f"quarry_{table}_{hashlib.sha256(build_dir.encode('utf-8')).hexdigest()[:16]}"
+
+
 def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyzer: Analyzer,
                 text_max_len: int = TEXT_MAX_LEN, source: str = "",
                 limits: Limits = DEFAULT_LIMITS, n_buckets: int | None = None) -> str:
@@ -214,13 +222,15 @@ def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyz
         StorageLevel.MEMORY_AND_DISK)
     try:
         (docstore_from(analyzed.select("docno", "text"), text_max_len)
-         .sortWithinPartitions("docno").write.parquet(f"{build_dir}/docstore"))
+         .write.format("parquet").bucketBy(n_buckets, "docno").sortBy("docno")
+         .option("path", f"{build_dir}/docstore")
+         .saveAsTable(bucketed_table_name(build_dir, "docstore")))
         doc_stats_from(analyzed).write.parquet(f"{build_dir}/doc_stats")
         (postings_from(analyzed, analyzer, limits)
          .write.format("parquet").bucketBy(n_buckets, "docno").sortBy("term", "docno")
          .option("parquet.block.size", POSTINGS_ROW_GROUP_BYTES)
          .option("path", f"{build_dir}/postings")
-         .saveAsTable(postings_table_name(build_dir)))
+         .saveAsTable(bucketed_table_name(build_dir, "postings")))
     finally:
         analyzed.unpersist()
     postings = spark.read.parquet(f"{build_dir}/postings")
@@ -235,17 +245,14 @@ def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyz
     return build_dir
 
 
-def postings_table_name(build_dir: str) -> str:
-    return f"quarry_postings_{hashlib.sha256(build_dir.encode('utf-8')).hexdigest()[:16]}"
-
-
 def read_index(spark: SparkSession, build_dir: str, analyzer: Analyzer) -> Index:
-    t = {name: spark.read.parquet(f"{build_dir}/{name}") for name in TABLES if name != "postings"}
+    t = {name: spark.read.parquet(f"{build_dir}/{name}") for name in ("lexicon", "doc_stats", "stats")}
     n_buckets = int(t["stats"].select("postings_buckets").first()[0])
-    postings = spark.table(postings_table(spark, build_dir, n_buckets))
+    postings = spark.table(_register(spark, build_dir, "postings", "term STRING, docno STRING, tf INT, dl INT",
+                                     "term, docno", n_buckets))
+    docstore = spark.table(_register(spark, build_dir, "docstore", "docno STRING, text STRING", "docno", n_buckets))
     stats = t["stats"].select("n_docs", "n_tokens", "n_terms", "n_postings", "avg_dl")
-    return Index(postings, t["lexicon"], t["doc_stats"], t["docstore"], stats, analyzer, build_dir,
-                 buckets=n_buckets)
+    return Index(postings, t["lexicon"], t["doc_stats"], docstore, stats, analyzer, build_dir, buckets=n_buckets)
 
 
 def is_complete(spark: SparkSession, build_dir: str, settings: dict) -> bool:

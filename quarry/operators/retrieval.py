@@ -102,6 +102,8 @@ def attach_text(run: DataFrame, docstore: DataFrame, row_bound: int | None = Non
       ``docstore``, so every docno has a stored text.  Under the bound the
       run is broadcast and the docstore is streamed past it in an inner
       join: the run is computed once and the docstore is never shuffled.
+      With at most ``limits.prune_docs`` rows the run's docnos also filter
+      the docstore scan, which then reads only their buckets.
     * Otherwise, under the bound, the run's distinct docnos are broadcast
       into a semi-join that filters the docstore where it lies; the small
       matching slice then joins the run (which is read twice, so pass a
@@ -110,7 +112,15 @@ def attach_text(run: DataFrame, docstore: DataFrame, row_bound: int | None = Non
     """
     small = row_bound is not None and row_bound <= limits.broadcast_rows
     if small and from_index:
-        return docstore.select("docno", "text").join(F.broadcast(run), "docno")
+        texts = docstore.select("docno", "text")
+        if row_bound <= limits.prune_docs:
+            # few rows: store the run once and list its docnos in the docstore scan, so a
+            # docno-bucketed docstore reads only their buckets (grouping by the bucket
+            # column, which needs no shuffle there, keeps the scan bucketed and pruned)
+            run = materialize(run)
+            texts = (texts.where(F.col("docno").isin(sorted({r["docno"] for r in run.select("docno").collect()})))
+                     .dropDuplicates(["docno"]))
+        return texts.join(F.broadcast(run), "docno")
     if small:
         wanted = F.broadcast(run.select("docno").distinct())
         texts = docstore.join(wanted, "docno", "left_semi")

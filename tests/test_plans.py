@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry import jobs
 from quarry.plans import pipelines
@@ -15,7 +16,7 @@ def _plan(df) -> str:
 
 def test_bm25_plan(spark, tiny_dir):
     idx = jobs.corpus_index(spark, tiny_dir)
-    run = pipelines.search_bm25(idx, load(spark, tiny_dir, "topics"))
+    run = pipelines.bm25_run(idx, load(spark, tiny_dir, "topics"))
     plan = _plan(run)
     assert "WindowGroupLimit" in plan, "top-k must trim each partition before the shuffle on qid"
     assert "BroadcastHashJoin" in plan, "query terms are broadcast into the postings scan"
@@ -63,10 +64,24 @@ def test_feedback_reads_only_buckets_of_feedback_passages(spark, tiny_dir, tmp_p
 
 
 def test_free_text_search_lists_its_terms_in_the_postings_scan(spark, tiny_dir):
-    from quarry.plans.pipelines import search_free_text
-
     idx = jobs.corpus_index(spark, tiny_dir)
-    run = search_free_text(idx, spark, "What causes Solar wind?")
+    one = spark.createDataFrame([("free_text", "What causes Solar wind?")], "qid string, query string")
+    run = pipelines.bm25_run(idx, one)
     formatted = spark._jvm.PythonSQLUtils.explainString(run._jdf.queryExecution(), "formatted")
     scans = [ln for ln in formatted.splitlines() if ln.startswith("PushedFilters") and "term" in ln]
     assert any("In(term, [causes,solar,wind])" in ln for ln in scans), scans
+
+
+def test_text_for_a_few_rows_reads_only_their_docstore_buckets(spark, tiny_dir, tmp_path):
+    from quarry.operators.index import build_or_load
+    from quarry.operators.retrieval import attach_text
+
+    idx, _ = build_or_load(spark, load(spark, tiny_dir, "passages"), str(tmp_path / "index"))
+    two = idx.doc_stats.orderBy("docno").limit(2).select("docno", (F.col("dl") * 1.0).alias("score"))
+    with_text = attach_text(two, idx.docstore, row_bound=2, from_index=True)
+    plan = spark._jvm.PythonSQLUtils.explainString(with_text._jdf.queryExecution(), "simple")
+    selected = [ln.split("SelectedBucketsCount: ")[1].split(" ")[0] for ln in plan.splitlines()
+                if "SelectedBucketsCount" in ln and "docstore" in ln]
+    assert selected and int(selected[0]) <= 2 < idx.buckets
+    expected = {r["docno"]: r["text"] for r in idx.docstore.join(two, "docno", "left_semi").collect()}
+    assert {r["docno"]: r["text"] for r in with_text.collect()} == expected and len(expected) == 2

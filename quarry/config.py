@@ -102,9 +102,9 @@ class Limits:
     """
 
     broadcast_rows: int = 2_000_000
-    # Largest set of feedback passages whose ids are listed in a filter on the
-    # docno-bucketed postings, so that only their buckets are read.
-    prune_docs: int = 100_000
+    # Largest set of passage ids listed in a filter on the docno-bucketed postings
+    # or docstore, so that only their buckets are read.
+    prune_docs: int = 10_000
     # Largest set of query terms listed in a filter on the postings scan; the
     # postings are sorted by term inside each bucket, so Parquet skips the row
     # groups and pages of other terms (interactive and small batches).

@@ -147,7 +147,8 @@ def cross_encoder_scorer(model_dir: str, max_length: int = 512, batch_size: int
 
 def rerank_candidates(run: DataFrame, topics: DataFrame, docstore: DataFrame | None = None,
                       top_k: int = 100, row_bound: int | None = None,
-                      limits: Limits = DEFAULT_LIMITS, from_index: bool = False) -> DataFrame:
+                      limits: Limits = DEFAULT_LIMITS, from_index: bool = False,
+                      buckets: int | None = None) -> DataFrame:
     """(qid, query, docno, text, prev_rank): the first ``top_k`` rows per query by rank.
 
     ``topics`` gives the query text the model sees (the cleaned original,
@@ -162,7 +163,7 @@ def rerank_candidates(run: DataFrame, topics: DataFrame, docstore: DataFrame | N
     if docstore is not None:
         from quarry.operators.retrieval import attach_text
         cand = attach_text(cand.drop("text") if "text" in cand.columns else cand, docstore, row_bound, limits,
-                           from_index)
+                           from_index, buckets)
     q = topics.select("qid", F.col("query").alias("_q"), F.lit(True).alias("_known"))
     q = maybe_broadcast(q, bounded_count(q, limits), limits)
     cand = cand.drop("query").join(q, "qid", "left")
@@ -194,14 +195,14 @@ def pair_score(pairs: DataFrame, scorer, query_col: str = "query", text_col: str
 
 def rerank(run: DataFrame, topics: DataFrame, scorer, params: RerankParams = RerankParams(),
            docstore: DataFrame | None = None, row_bound: int | None = None,
-           limits: Limits = DEFAULT_LIMITS, from_index: bool = False) -> DataFrame:
+           limits: Limits = DEFAULT_LIMITS, from_index: bool = False, buckets: int | None = None) -> DataFrame:
     """Replace the first-stage score of the top ``top_k`` per query by the model score.
 
     Rows are re-sorted by the new score desc, ties keeping first-stage order
     (``prev_rank``), and renumbered from 0; rows past ``top_k`` are dropped.
     Output: (qid, query, docno, score, rank, text).
     """
-    cand = rerank_candidates(run, topics, docstore, params.top_k, row_bound, limits, from_index)
+    cand = rerank_candidates(run, topics, docstore, params.top_k, row_bound, limits, from_index, buckets)
     scored = pair_score(cand, scorer, batch_size=params.batch_size)
     score = F.col("model_score")
     if params.score_decimals is not None:

@@ -93,7 +93,8 @@ def retrieve(index: Index, terms: DataFrame, k: int = 1000, params: Bm25Params =
 
 
 def attach_text(run: DataFrame, docstore: DataFrame, row_bound: int | None = None,
-                limits: Limits = DEFAULT_LIMITS, from_index: bool = False) -> DataFrame:
+                limits: Limits = DEFAULT_LIMITS, from_index: bool = False,
+                buckets: int | None = None) -> DataFrame:
     """Add the stored (cut) passage text to every run row; unknown docnos get null.
 
     ``row_bound`` is an upper bound on the run's rows (e.g. topics x depth).
@@ -102,7 +103,8 @@ def attach_text(run: DataFrame, docstore: DataFrame, row_bound: int | None = Non
       ``docstore``, so every docno has a stored text.  Under the bound the
       run is broadcast and the docstore is streamed past it in an inner
       join: the run is computed once and the docstore is never shuffled.
-      With at most ``limits.prune_docs`` rows the run's docnos also filter
+      When the run has at most ``limits.prune_docs`` rows and at most half
+      as many as the docstore has docno ``buckets``, its docnos also filter
       the docstore scan, which then reads only their buckets.
     * Otherwise, under the bound, the run's distinct docnos are broadcast
       into a semi-join that filters the docstore where it lies; the small
@@ -113,7 +115,7 @@ def attach_text(run: DataFrame, docstore: DataFrame, row_bound: int | None = Non
     small = row_bound is not None and row_bound <= limits.broadcast_rows
     if small and from_index:
         texts = docstore.select("docno", "text")
-        if row_bound <= limits.prune_docs:
+        if buckets is not None and row_bound <= min(limits.prune_docs, buckets // 2):
             # few rows: store the run once and list its docnos in the docstore scan, so a
             # docno-bucketed docstore reads only their buckets (grouping by the bucket
             # column, which needs no shuffle there, keeps the scan bucketed and pruned)

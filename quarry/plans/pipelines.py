@@ -33,7 +33,7 @@ def attach_query_and_text(index: Index, run: DataFrame, topics: DataFrame, n_top
                           limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Add the cleaned query and the stored text to a (qid, docno, score, rank) run."""
     q = maybe_broadcast(cleaned_topics(topics), n_topics, limits)
-    with_text = attach_text(run, index.docstore, n_topics * k, limits, from_index=True)
+    with_text = attach_text(run, index.docstore, n_topics * k, limits, from_index=True, buckets=index.buckets)
     return with_text.join(q, "qid").select(*RUN_COLUMNS)
 
 
@@ -92,7 +92,7 @@ def rerank_run(index: Index, run: DataFrame, topics: DataFrame, scorer,
     n_topics = bounded_count(topics, limits)
     base = run.select("qid", "docno", "score", "rank")
     return rerank(base, cleaned_topics(topics), scorer, params, index.docstore,
-                  n_topics * params.top_k, limits, from_index=True).select(*RUN_COLUMNS)
+                  n_topics * params.top_k, limits, from_index=True, buckets=index.buckets).select(*RUN_COLUMNS)
 
 
 def search_bm25_rerank(index: Index, topics: DataFrame, scorer, k: int = 1000,

@@ -78,7 +78,7 @@ def test_text_for_a_few_rows_reads_only_their_docstore_buckets(spark, tiny_dir,
 
     idx, _ = build_or_load(spark, load(spark, tiny_dir, "passages"), str(tmp_path / "index"))
     two = idx.doc_stats.orderBy("docno").limit(2).select("docno", (F.col("dl") * 1.0).alias("score"))
-    with_text = attach_text(two, idx.docstore, row_bound=2, from_index=True)
+    with_text = attach_text(two, idx.docstore, row_bound=2, from_index=True, buckets=idx.buckets)
     plan = spark._jvm.PythonSQLUtils.explainString(with_text._jdf.queryExecution(), "simple")
     selected = [ln.split("SelectedBucketsCount: ")[1].split(" ")[0] for ln in plan.splitlines()
                 if "SelectedBucketsCount" in ln and "docstore" in ln]

@@ -7,14 +7,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, mixing, sharding, syncmers, urls
+from quarry.llm import exact_dedup, mixing, packing, sharding, simhash, syncmers, urls
 from quarry.llm.text import filled
 
 SHARDS = 16
 
+
+def default_tokenizer() -> str:
+    """The byte-level BPE vocabulary in the folder that the environment names in TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 URL_RULES = [
     urls.UrlRule("block", "net", "/"),
     urls.UrlRule("allow", "example.net", "/en/"),
@@ -58,3 +66,15 @@ def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return urls.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document in its training sequence, tokens given by checksum."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), default_tokenizer()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+        "sequence_length", "step_id")

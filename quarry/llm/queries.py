@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, mixing, packing, sharding, simhash, syncmers, urls
+from quarry.llm import exact_dedup, main_text, mixing, packing, personal_data, sharding, simhash, syncmers, urls
 from quarry.llm.text import filled
 
 SHARDS = 16
@@ -78,3 +78,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, data_dir, "documents"), default_tokenizer()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
         "sequence_length", "step_id")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, with counts of the common kinds."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    common = ("email", "ip", "card", "phone")
+    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in common}
+    return found.select("doc_id", *[c.alias(name) for name, c in counts.items()],
+                        F.sha2(personal_data.listed(F.filter("spans", lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(_table(spark, data_dir, "pages"))

@@ -54,7 +54,13 @@ class _Blocks(HTMLParser):
         self.parts: list[str] = []
         self.number = 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers aren't needed."""
+        return j
+
     def end_block(self) -> None:
+        if not self.parts:
+            return
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text and not (self.open and self.open[-1][3]):
@@ -87,13 +93,13 @@ class _Blocks(HTMLParser):
                     break
                 if name not in INLINE and not (ends and name not in _LISTS):
                     break
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        words = set(_WORDS.findall(marks)) if marks else set()
-        within_article = any(e[0] in ("article", "main") for e in self.open)
-        hidden = (tag in NEVER or tag == "header" and not within_article
-                  or bool(words & BOILERPLATE) and tag not in ("html", "body", "article", "main")
-                  or any(k == "hidden" for k, _ in attrs))
-        hidden = hidden or bool(self.open and self.open[-1][3])
+        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower() if attrs else ""
+        # What holds no content has none further in either.
+        hidden = bool(self.open and self.open[-1][3]) or tag in NEVER
+        if not hidden and attrs and tag not in ("html", "body", "article", "main"):
+            hidden = not BOILERPLATE.isdisjoint(_WORDS.findall(marks)) or any(k == "hidden" for k, _ in attrs)
+        if tag == "header" and not hidden:  # of the page, not of an article
+            hidden = not any(e[0] in ("article", "main") for e in self.open)
         self.number += 1
         self.open.append((tag, self.number, f"{tag}.{marks}" if marks else tag, hidden))
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, main_text, mixing, packing, personal_data, sharding, simhash, syncmers, urls
+from quarry.llm import (exact_dedup, main_text, mixing, packing, personal_data, quality, sharding, simhash, syncmers,
+                        urls)
 from quarry.llm.text import filled
 
 SHARDS = 16
@@ -93,3 +94,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def _held_out() -> Column:
+    """A fixed quarter of the documents whose labels no model may learn."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.AdditiveModel:
+    """The quality classifier, learned from the labels that aren't held out."""
+    labels = _table(spark, data_dir, "labels").where(~_held_out())
+    return quality.fit_quality(_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it is good enough to keep."""
+    score = quality.quality_score(F.col("text"), quality_model(spark, data_dir))
+    return (_table(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= quality.KEEP_SCORE).cast("int")))

@@ -85,8 +85,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data, with counts of the common kinds."""
     found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
     common = ("email", "ip", "card", "phone")
-    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in common}
-    return found.select("doc_id", *[c.alias(name) for name, c in counts.items()],
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count_of(kind) for kind in common],
                         F.sha2(personal_data.listed(F.filter("spans", lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
                         personal_data.listed(F.col("spans")).alias("spans"))
 

@@ -16,12 +16,14 @@ documents first where neighbours should not share a sequence.
 from __future__ import annotations
 
 import heapq
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,37 +37,39 @@ END_OF_TEXT = 1
 # Tokens of one training step, and tokens packed together (memory: 4 bytes each, several copies).
 STEP_TOKENS = 1 << 17
 RUN_TOKENS = 1 << 21
-# Distinct words whose tokens are remembered in each Python worker.
-REMEMBERED_WORDS = 400_000
-
-# A single space between two other characters always starts a new word for a byte-level tokenizer.
+# How byte-level BPE vocabularies of this kind split text before merging bytes.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Longer texts are encoded in parts of about this many characters.
+PART_CHARS = 1 << 18
+# A space between two other characters always starts a new word, so text may be cut before it.
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
 
-class WordTokenizer:
-    """Tokenizes text word by word and remembers the words' tokens; gives the same ids as the whole text at once."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        words = [_BEFORE_WORD.split(t) for t in texts]
-        new = list({w for ws in words for w in ws if w not in self.known})
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
-
-
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """The vocabulary of a byte-level BPE ``tokenizers`` JSON file, for the faster ``tiktoken``; both give the same ids."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    if spec["model"]["type"] != "BPE" or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+        raise ValueError(f"{path} is no byte-level BPE vocabulary")
+    # Such files write a byte as itself where it is printable, and else as the next character from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["content"] for t in spec["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(encoding: tiktoken.Encoding, text: str) -> bytes:
+    """Token ids of ``text`` as little-endian unsigned 32-bit numbers; names of special tokens are ordinary text."""
+    ids, start = [], 0
+    while start < len(text):
+        cut = _BEFORE_WORD.search(text, start + PART_CHARS) if len(text) - start > PART_CHARS else None
+        end = cut.start() if cut else len(text)
+        ids += encoding.encode_ordinary(text[start:end])
+        start = end
+    return np.array(ids, "<u4").tobytes()
 
 
 def plan_windows(lengths: list[int], window: int = WINDOW, shortest: int = SHORTEST_CONTEXT
@@ -148,7 +152,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _tokenizer(tokenizer)
+        encoding = load_encoding(tokenizer)
         # Numbers of different tasks never meet: the partition's number is in the upper bits.
         sequence_base = step_base = TaskContext.get().partitionId() << 33
         ids: list[int] = []
@@ -179,7 +183,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
             texts = batch.column(1)
             for at in range(0, len(texts), 256):
                 ids += batch.column(0).slice(at, 256).to_pylist()
-                new = [t + end for t in words.encode(texts.slice(at, 256).to_pylist())]
+                new = [encode(encoding, t) + end for t in texts.slice(at, 256).to_pylist()]
                 tokens += new
                 size += sum(map(len, new)) // 4
                 if size >= run_tokens:

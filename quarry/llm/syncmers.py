@@ -19,6 +19,10 @@ from quarry.llm.text import filled
 K = 4
 SKETCH = 64
 
+# Documents that one task puts in order, and limits for the number of such ranges (it is listed in the plan).
+RANGE_ROWS = 10_000
+FEWEST_RANGES, MOST_RANGES = 200, 10_000
+
 # White space separates words; a CJK character is a word of its own.
 WORD_BREAK = r"\s+|(?<=[\x{2E80}-\x{9FFF}])|(?=[\x{2E80}-\x{9FFF}])"
 
@@ -118,7 +122,7 @@ def with_next_row(df: DataFrame, id_col: str, carried: list[str], ranges: int) -
             .where(~F.col("__guest")).drop("__at", "__range", "__guest"))
 
 
-def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranges: int = 200) -> DataFrame:
+def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every text and an edited version of it, to measure how well fingerprints survive edits.
 
     The edited text has its last third (rounded down) replaced by as many
@@ -130,6 +134,7 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     own = docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))
     own = own.withColumn("sketch", sketch(F.col("text")))
+    ranges = min(MOST_RANGES, max(FEWEST_RANGES, docs.count() // RANGE_ROWS))
     third = F.floor(F.length("text") / 3).cast("int")
     edited = (with_next_row(own, "id", ["text", "sketch"], ranges)
               .select("id", F.length("text").cast("long").alias("n_chars"), "sketch", F.col("next.sketch").alias("next_sketch"),

@@ -10,7 +10,6 @@ not seen.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -115,6 +114,16 @@ def score_urls(addresses: DataFrame, models: DataFrame) -> DataFrame:
             .select("address", (F.coalesce("sum", F.lit(0.0)) / F.length("address")).alias("score")))
 
 
+def best_threshold(allow: list[float], block: list[float]) -> float | None:
+    """The score that best parts two equally long lists, in the middle of the gap there; None if one is empty."""
+    if not allow or not block:
+        return None
+    places = sorted({*allow, *block})
+    right = [sum(s > at for s in allow) + sum(s <= at for s in block) for at in places]
+    best = right.index(max(right))
+    return (places[best] + places[min(best + 1, len(places) - 1)]) / 2
+
+
 def judge_urls(pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """One row per page: id, ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``score``.
 
@@ -132,18 +141,12 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id",
     unseen = F.pmod(F.xxhash64("address"), F.lit(4)) == 0
     models = fit_url_models(examples.where(~unseen))
     trial = (score_urls(examples.where(unseen), models).join(examples, "address").groupBy("verdict")
-             .agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect())
-    trial = {r["verdict"]: r for r in trial}
-    threshold = -math.inf
-    if {"allow", "block"} <= trial.keys():
-        # As many standard deviations from the mean of the accepted URLs as from that of the rejected ones.
-        a, b = trial["allow"], trial["block"]
-        spread = a["spread"] + b["spread"]
-        threshold = (a["mean"] * b["spread"] + b["mean"] * a["spread"]) / spread if spread else (a["mean"] + b["mean"]) / 2
+             .agg(F.percentile_approx("score", [i / 100 for i in range(101)]).alias("scores")).collect())
+    threshold = best_threshold(**{"allow": [], "block": [], **{r["verdict"]: r["scores"] for r in trial}})
     open_ones = parsed.where("found is null").select("address")
-    scores = score_urls(open_ones, models).withColumn("score", F.col("score") - F.lit(threshold if trial.keys() >= {"allow", "block"} else 0.0))
+    scores = score_urls(open_ones, models).withColumn("score", F.col("score") - F.lit(threshold or 0.0))
     judged = parsed.join(scores.withColumnRenamed("address", "__address"),
                          F.col("found").isNull() & (F.col("address") == F.col("__address")), "left")
-    by_models = F.when(F.col("score") < 0, "block").otherwise("allow") if threshold > -math.inf else F.lit("allow")
+    by_models = F.when(F.col("score") < 0, "block").otherwise("allow") if threshold is not None else F.lit("allow")
     return judged.select(F.col("id").alias(id_col), "host", "path", "found.rule",
                          F.coalesce("found.verdict", by_models).alias("verdict"), "score")

@@ -20,9 +20,6 @@ def maybe_broadcast(df: DataFrame, row_bound: int, limits: Limits = DEFAULT_LIMI
     return df
 
 
-def bounded_count(df: DataFrame, limits: Limits = DEFAULT_LIMITS) -> int:
-    """Row count of ``df`` if it is at most the broadcast limit, else the limit + 1.
-
-    Stops counting early, so probing a huge table stays cheap.
-    """
-    return df.limit(limits.broadcast_rows + 1).count()
+def row_count(df: DataFrame) -> int:
+    """Rows of ``df``, for a size check: every task sends one number, never rows."""
+    return df.count()

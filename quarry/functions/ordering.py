@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Limits
-from quarry.functions.joins import bounded_count, maybe_broadcast
+from quarry.functions.joins import row_count, maybe_broadcast
 from quarry.session import materialize
 
 # Groups with more rows than this are numbered through the range partitioning.
@@ -43,10 +43,10 @@ def with_global_position(df: DataFrame, order: list, name: str = "position") ->
         offsets += [F.lit(p), F.lit(acc)]
         acc += n
     if not offsets:
-        return srt.drop("_id").withColumn(name, F.lit(None).cast("int")).limit(0)
+        return srt.drop("_id").withColumn(name, F.lit(None).cast("long")).limit(0)
     offset = F.create_map(*offsets)[part]
     row_in_part = F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return srt.withColumn(name, (offset + row_in_part).cast("int")).drop("_id")
+    return srt.withColumn(name, (offset + row_in_part).cast("long")).drop("_id")
 
 
 def number_within_groups(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank",
@@ -69,7 +69,7 @@ def number_within_groups(df: DataFrame, keys: list[str], order: list[Column], na
 
     hot = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                       .where(F.col("_n") > hot_rows).select(*keys))
-    n_hot = bounded_count(hot, limits)
+    n_hot = row_count(hot)
     if n_hot == 0:
         return windowed(df)
     hot_b = maybe_broadcast(hot, n_hot, limits)

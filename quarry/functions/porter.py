@@ -17,46 +17,31 @@ from functools import lru_cache
 _VOWELS = frozenset("aeiou")
 
 
-def _cons(w: str, i: int) -> bool:
-    """True when w[i] is a consonant: not a vowel, and 'y' only after a vowel or at the start."""
-    c = w[i]
-    if c in _VOWELS:
-        return False
-    if c == "y":
-        return i == 0 or not _cons(w, i - 1)
-    return True
+def _consonants(w: str) -> list[bool]:
+    """For each letter whether it is a consonant: not a vowel, and 'y' only after a vowel or at the start."""
+    flags: list[bool] = []
+    for c in w:
+        flags.append(c not in _VOWELS and (c != "y" or not flags or not flags[-1]))
+    return flags
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC)^m[V]: the number of vowel-to-consonant transitions."""
-    m = 0
-    prev_vowel = False
-    for i in range(len(stem)):
-        cons = _cons(stem, i)
-        if cons and prev_vowel:
-            m += 1
-        prev_vowel = not cons
-    return m
+    flags = _consonants(stem)
+    return sum(cons and not before for before, cons in zip(flags, flags[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _cons(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_cons(stem: str) -> bool:
-    return len(stem) >= 2 and stem[-1] == stem[-2] and _cons(stem, len(stem) - 1)
+    return len(stem) >= 2 and stem[-1] == stem[-2] and _consonants(stem)[-1]
 
 
 def _cvc(stem: str) -> bool:
     """*o: ends consonant-vowel-consonant, the last not w, x or y."""
-    n = len(stem)
-    return (
-        n >= 3
-        and _cons(stem, n - 3)
-        and not _cons(stem, n - 2)
-        and _cons(stem, n - 1)
-        and stem[-1] not in "wxy"
-    )
+    return _consonants(stem)[-3:] == [True, False, True] and stem[-1] not in "wxy"
 
 
 def _step1a(w: str) -> str:

@@ -1,14 +1,16 @@
 """Runnable jobs: one function per named query, each taking (spark, data_dir).
 
 ``data_dir`` holds the input tables as ``<name>.parquet``: passages,
-topics, qrels, run_entries, run_systems, pinned_topics, search_requests.
+topics, qrels, run_entries, run_systems, pinned_topics, search_requests and,
+optionally, reranker_model.
 Saved indexes, quarantine tables, CSV outputs and stream checkpoints go
 under the shared folder named by ``spark.checkpoint.dir`` (see
 ``quarry.session.work_root``).  An index is built once per corpus and
 analyzer and then reused by every job that searches that corpus.
 
-Re-ranking jobs use the cross-encoder exported to the folder named by the
-``spark.quarry.rerank.modelDir`` setting when it is set, and otherwise the
+Re-ranking jobs use the cross-encoder in the folder named by the
+``spark.quarry.rerank.modelDir`` setting, else the one stored in the table
+``reranker_model`` (jobs over topics only), and failing both the
 lexical stand-in scorer (which says nothing about neural ranking quality).
 """
 
@@ -28,7 +30,7 @@ from quarry.operators.index import Index, build_or_load
 from quarry.operators.rerank import cross_encoder_scorer, pair_score as score_pairs, rerank as rerank_op
 from quarry.operators.rerank import rerank_candidates as candidates_op, term_overlap_scorer
 from quarry.plans import experiments, pipelines
-from quarry.session import fingerprint, work_root
+from quarry.session import fingerprint, path_exists, work_root
 from quarry.sources import csv as csv_io
 from quarry.sources import tables
 from quarry.sources.tables import load, table_path
@@ -67,10 +69,21 @@ def corpus_index_status(spark: SparkSession, data_dir: str, analyzer: Analyzer =
                          analyzer, source=f"{path}|{fingerprint(spark, path)}")
 
 
-def scorer_for(spark: SparkSession):
+def scorer_for(spark: SparkSession, data_dir: str | None = None):
+    """The pair scorer for re-ranking.
+
+    The session setting ``spark.quarry.rerank.modelDir`` names a folder with
+    ``model.onnx`` and ``tokenizer.json``; otherwise the model stored in the
+    table ``reranker_model`` of ``data_dir`` is used, and without one the
+    lexical stand-in.
+    """
     model_dir = spark.conf.get("spark.quarry.rerank.modelDir", None)
     if model_dir:
-        return cross_encoder_scorer(model_dir)
+        return cross_encoder_scorer(f"{model_dir}/model.onnx", f"{model_dir}/tokenizer.json")
+    if data_dir and path_exists(spark, table_path(data_dir, "reranker_model")):
+        stored = spark.read.parquet(table_path(data_dir, "reranker_model")).orderBy("model_name").first()
+        if stored:
+            return cross_encoder_scorer(bytes(stored["onnx"]), stored["tokenizer"])
     return term_overlap_scorer("column")
 
 
@@ -230,13 +243,13 @@ def search_bm25_rm3(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_bm25_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 BM25 passages per topic, re-ranked."""
-    return pipelines.search_bm25_rerank(corpus_index(spark, data_dir), _topics(spark, data_dir), scorer_for(spark))
+    return pipelines.search_bm25_rerank(corpus_index(spark, data_dir), _topics(spark, data_dir), scorer_for(spark, data_dir))
 
 
 def search_bm25_rm3_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 BM25 + RM3 passages per topic, re-ranked."""
     return pipelines.search_bm25_rm3_rerank(corpus_index(spark, data_dir), _topics(spark, data_dir),
-                                            scorer_for(spark))
+                                            scorer_for(spark, data_dir))
 
 
 def search_free_text(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
@@ -305,7 +318,7 @@ def rerank_candidates(spark: SparkSession, data_dir: str, system: str = BASELINE
 def pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model scores of the baseline's top-100 (query, passage) pairs, computed in Python batches of 16."""
     pairs = rerank_candidates(spark, data_dir)
-    scorer = scorer_for(spark)
+    scorer = scorer_for(spark, data_dir)
     if not hasattr(scorer, "factory"):
         scorer = term_overlap_scorer("batch")
     return score_pairs(pairs, scorer, out_col="score", batch_size=RerankParams().batch_size)
@@ -315,7 +328,7 @@ def rerank(spark: SparkSession, data_dir: str, system: str = BASELINE) -> DataFr
     """The baseline's submitted rankings re-ranked in their top 100."""
     idx = corpus_index(spark, data_dir)
     run = normalized_runs(spark, data_dir).where(F.col("system") == system).select("qid", "docno", "score", "rank")
-    return rerank_op(run, pipelines.cleaned_topics(_topics(spark, data_dir)), scorer_for(spark),
+    return rerank_op(run, pipelines.cleaned_topics(_topics(spark, data_dir)), scorer_for(spark, data_dir),
                      RerankParams(), idx.docstore)
 
 
@@ -508,7 +521,7 @@ def _experiment(spark: SparkSession, data_dir: str, job: str, systems: list[str]
     built: dict[str, DataFrame] = {}
     bm25 = _materialize(pipelines.search_bm25(idx, topics), f"{out}/run_bm25")
     built["bm25"] = bm25
-    scorer = scorer_for(spark)
+    scorer = scorer_for(spark, data_dir)
     if "bm25_rm3" in systems or "bm25_rm3_rerank" in systems:
         rm3 = pipelines.bm25_rm3_run(idx, topics, first_pass=bm25.select("qid", "docno", "score", "rank"))
         built["bm25_rm3"] = _materialize(pipelines.attach_query_and_text(idx, rm3, topics, n_topics, 1000),
@@ -566,7 +579,14 @@ def resolve_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark, data_dir, job, answer, schema):
-    out = output_dir(spark, job)
+    """Answer what is new in the request log since the last call, and return all answers so far.
+
+    Answers and progress are kept in one folder for each job, request log,
+    corpus and topics, so a call that failed is continued by the next one.
+    """
+    sources = [table_path(data_dir, "search_requests"), *(f"{p}|{fingerprint(spark, p)}" for p in (
+        table_path(data_dir, "passages"), table_path(data_dir, "topics"), table_path(data_dir, "qrels")))]
+    out = f"{work_root(spark)}/quarry/streams/{job}/{hashlib.sha256(repr(sources).encode()).hexdigest()[:16]}"
     stream = req.request_stream(spark, table_path(data_dir, "search_requests"))
     q = req.run_stream(stream, _topics(spark, data_dir), f"{out}/answers", f"{out}/checkpoint", answer)
     q.awaitTermination()

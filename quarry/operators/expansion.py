@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Limits, Rm3Params
 from quarry.functions import sql_fragments as sq
-from quarry.functions.joins import bounded_count, maybe_broadcast
+from quarry.functions.joins import row_count, maybe_broadcast
 from quarry.operators.index import Index
 from quarry.session import materialize
 
@@ -70,7 +70,7 @@ def rm3_feedback_terms(index: Index, first_pass: DataFrame, params: Rm3Params =
         (F.col("df") >= params.min_df) & (F.col("df") <= F.lit(params.max_df_ratio * n_docs))
     ).select("term")
     candidates = rm.select("term").distinct()
-    if bounded_count(candidates, limits) <= limits.broadcast_rows:
+    if row_count(candidates) <= limits.broadcast_rows:
         eligible = F.broadcast(eligible.join(F.broadcast(candidates), "term", "left_semi"))
     rm = rm.join(eligible, "term")
     order = Window.partitionBy(*keys).orderBy(F.round("rm", params.rm_decimals).desc(), F.col("term").asc())

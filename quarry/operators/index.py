@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Analyzer, Limits
 from quarry.functions import sql_fragments as sq
-from quarry.functions.joins import bounded_count, maybe_broadcast
+from quarry.functions.joins import row_count, maybe_broadcast
 from quarry.functions.text import kept_tokens
 from quarry.operators.analysis import stem_map, unique_passages
 from quarry.session import list_dirs, path_exists
@@ -97,7 +97,7 @@ def postings_from(analyzed: DataFrame, analyzer: Analyzer, limits: Limits = DEFA
     counts = toks.groupBy("docno", "term", "dl").agg(F.count(F.lit(1)).alias("tf"))
     if analyzer.stemmer is not None:
         smap = stem_map(counts)
-        smap = maybe_broadcast(smap, bounded_count(smap, limits), limits)
+        smap = maybe_broadcast(smap, row_count(smap), limits)
         counts = (counts.join(smap, "term")
                   .groupBy("docno", F.col("stem").alias("term"), "dl")
                   .agg(F.sum("tf").alias("tf")))

@@ -17,6 +17,7 @@ exists to test the distributed path and says nothing about ranking quality.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Limits, RerankParams
 from quarry.functions import sql_fragments as sq
-from quarry.functions.joins import bounded_count, maybe_broadcast
+from quarry.functions.joins import row_count, maybe_broadcast
 from quarry.functions.text import UNICODE_TOKEN
 
 BatchFn = Callable[[pd.Series, pd.Series], np.ndarray]
@@ -100,27 +101,35 @@ def term_overlap_scorer(kind: str = "column", max_chars: int = 2048):
 
 # ---------------------------------------------------------------- cross-encoder adapter
 
-_MODEL_CACHE: dict[str, BatchFn] = {}
+_LOADED: dict[tuple, BatchFn] = {}
 
 
-def cross_encoder_scorer(model_dir: str, max_length: int = 512, batch_size: int = 16) -> BatchScorer:
-    """Cross-encoder from ``model_dir`` holding ``model.onnx`` and ``tokenizer.json``.
+def cross_encoder_scorer(model: str | bytes, tokenizer: str, max_length: int = 512, batch_size: int = 16) -> BatchScorer:
+    """Cross-encoder in ONNX form with the tokenizer it was trained with.
 
-    Needs ``onnxruntime`` and ``tokenizers`` on the executors and the model
-    folder readable from every executor.  The session is created once per
-    Python worker and reused for all batches.  The score is the first
-    output logit per pair.
+    ``model`` is the network itself or the path of its file, which every
+    executor can open; ``tokenizer`` is the content or the path of its
+    ``tokenizer.json``.  Small models are best passed as they are: they then
+    travel with the tasks.  Needs ``onnxruntime`` and ``tokenizers`` on the
+    executors.  A Python worker loads a model once and runs it on one
+    thread, since Spark already keeps every core busy.  The score is the
+    first output logit per pair.
     """
+    version = hashlib.sha256(model if isinstance(model, bytes) else model.encode()).hexdigest()
+    key = (version, hashlib.sha256(tokenizer.encode()).hexdigest(), max_length, batch_size)
+
     def factory() -> BatchFn:
-        if model_dir in _MODEL_CACHE:
-            return _MODEL_CACHE[model_dir]
+        if key in _LOADED:
+            return _LOADED[key]
         import onnxruntime as ort
         from tokenizers import Tokenizer
 
-        tok = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
+        tok = Tokenizer.from_str(tokenizer) if tokenizer.lstrip().startswith("{") else Tokenizer.from_file(tokenizer)
         tok.enable_truncation(max_length=max_length)
         tok.enable_padding()
-        sess = ort.InferenceSession(f"{model_dir}/model.onnx", providers=["CPUExecutionProvider"])
+        options = ort.SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1
+        sess = ort.InferenceSession(model, options, providers=["CPUExecutionProvider"])
         input_names = {i.name for i in sess.get_inputs()}
 
         def score(queries: pd.Series, passages: pd.Series) -> np.ndarray:
@@ -137,10 +146,10 @@ def cross_encoder_scorer(model_dir: str, max_length: int = 512, batch_size: int
                 out.append(np.asarray(logits, dtype="float64").reshape(len(enc), -1)[:, 0])
             return np.concatenate(out) if out else np.empty(0, dtype="float64")
 
-        _MODEL_CACHE[model_dir] = score
+        _LOADED[key] = score
         return score
 
-    return BatchScorer(factory, f"cross_encoder:{model_dir}")
+    return BatchScorer(factory, f"cross_encoder:{version[:12]}")
 
 
 # ---------------------------------------------------------------- operators
@@ -165,7 +174,7 @@ def rerank_candidates(run: DataFrame, topics: DataFrame, docstore: DataFrame | N
         cand = attach_text(cand.drop("text") if "text" in cand.columns else cand, docstore, row_bound, limits,
                            from_index, buckets)
     q = topics.select("qid", F.col("query").alias("_q"), F.lit(True).alias("_known"))
-    q = maybe_broadcast(q, bounded_count(q, limits), limits)
+    q = maybe_broadcast(q, row_count(q), limits)
     cand = cand.drop("query").join(q, "qid", "left")
     query = F.when(F.col("_known"), F.col("_q")).otherwise(
         F.raise_error(F.concat(F.lit("run qid not in topics: "), F.col("qid"))))

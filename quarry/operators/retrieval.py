@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Bm25Params, Limits
 from quarry.functions import sql_fragments as sq
-from quarry.functions.joins import bounded_count, maybe_broadcast
+from quarry.functions.joins import row_count, maybe_broadcast
 from quarry.operators.index import Index
 from quarry.session import materialize
 
@@ -53,7 +53,7 @@ def bm25_score(index: Index, terms: DataFrame, params: Bm25Params = Bm25Params()
     """
     keys = list(keys)
     _, avg_dl = index.scalars()
-    bound = terms_bound if terms_bound is not None else bounded_count(terms, limits)
+    bound = terms_bound if terms_bound is not None else row_count(terms)
     postings = index.postings.select("term", "docno", "tf", "dl")
     if bound <= limits.prune_terms:
         # few query terms: store them once and list them in the scan filter

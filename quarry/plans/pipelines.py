@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Bm25Params, Limits, RerankParams, Rm3Params
 from quarry.functions import sql_fragments as sq
-from quarry.functions.joins import bounded_count, maybe_broadcast
+from quarry.functions.joins import row_count, maybe_broadcast
 from quarry.functions.text import clean_query
 from quarry.operators.analysis import query_terms
 from quarry.operators.expansion import rm3_expand_query, rm3_feedback_terms, weights_to_terms
@@ -46,7 +46,7 @@ def bm25_run(index: Index, topics: DataFrame, k: int = 1000, params: Bm25Params
 def search_bm25(index: Index, topics: DataFrame, k: int = 1000, params: Bm25Params = Bm25Params(),
                 limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """BM25 top ``k`` per topic with the cleaned query and the stored passage text."""
-    n_topics = bounded_count(topics, limits)
+    n_topics = row_count(topics)
     return attach_query_and_text(index, bm25_run(index, topics, k, params, limits), topics, n_topics, k, limits)
 
 
@@ -60,9 +60,9 @@ def expanded_terms(index: Index, topics: DataFrame, first_pass: DataFrame | None
     number of query terms plus ``fb_terms`` per topic, so sizing the second
     pass never executes the first one.
     """
-    n_topics = bounded_count(topics, limits)
+    n_topics = row_count(topics)
     qt = query_terms(topics, index.analyzer)
-    n_terms = bounded_count(qt, limits)
+    n_terms = row_count(qt)
     if first_pass is None:
         first_pass = retrieve(index, qt, rm3.fb_docs, params, limits=limits, terms_bound=n_terms)
     fb = rm3_feedback_terms(index, first_pass, rm3, n_queries=n_topics, limits=limits)
@@ -81,7 +81,7 @@ def search_bm25_rm3(index: Index, topics: DataFrame, k: int = 1000, rm3: Rm3Para
                     params: Bm25Params = Bm25Params(), first_pass: DataFrame | None = None,
                     limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """BM25, RM3 expansion from the top passages, BM25 again; top ``k`` with text."""
-    n_topics = bounded_count(topics, limits)
+    n_topics = row_count(topics)
     run = bm25_rm3_run(index, topics, k, rm3, params, first_pass, limits)
     return attach_query_and_text(index, run, topics, n_topics, k, limits)
 
@@ -89,7 +89,7 @@ def search_bm25_rm3(index: Index, topics: DataFrame, k: int = 1000, rm3: Rm3Para
 def rerank_run(index: Index, run: DataFrame, topics: DataFrame, scorer,
                params: RerankParams = RerankParams(), limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Re-rank the top ``params.top_k`` rows per topic of a (qid, docno, score, rank) run."""
-    n_topics = bounded_count(topics, limits)
+    n_topics = row_count(topics)
     base = run.select("qid", "docno", "score", "rank")
     return rerank(base, cleaned_topics(topics), scorer, params, index.docstore,
                   n_topics * params.top_k, limits, from_index=True, buckets=index.buckets).select(*RUN_COLUMNS)

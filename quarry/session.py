@@ -32,10 +32,14 @@ def materialize(df: DataFrame) -> DataFrame:
     feed a driver-side decision): they are computed once, in one job, and
     the stored copy survives the loss of the executors that computed it.
     """
-    spark = df.sparkSession
-    path = f"{work_root(spark)}/stored/{uuid.uuid4().hex}"
+    return df.sparkSession.read.parquet(stored_path(df))
+
+
+def stored_path(df: DataFrame) -> str:
+    """Write ``df`` to a new folder in the shared work folder and return its path."""
+    path = f"{work_root(df.sparkSession)}/stored/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return path
 
 
 def hadoop_fs(spark: SparkSession, path: str):

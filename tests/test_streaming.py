@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quarry import jobs
@@ -67,3 +71,39 @@ def test_compare_all_matches_each_method_asked_alone(spark, tiny_dir):
         "(movement = 'up' AND NOT rank < parent_rank) OR (movement = 'down' AND NOT rank > parent_rank)"
         " OR (movement = 'new' AND parent_rank IS NOT NULL) OR (method = 'bm25' AND movement IS NOT NULL)")
     assert inconsistent.count() == 0
+
+
+def test_requests_in_any_order_are_answered_to_any_depth(spark, tiny_dir, tmp_path):
+    table = pq.read_table(f"{tiny_dir}/search_requests.parquet")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    quarter = table.num_rows // 4 + 1
+    for part in range(4):  # the newest requests come first; a batch reads one file
+        pq.write_table(table.slice((3 - part) * quarter, quarter), inbox / f"part-{part}.parquet")
+        os.utime(inbox / f"part-{part}.parquet", (1_700_000_000 + part, 1_700_000_000 + part))
+    topics = load(spark, tiny_dir, "topics")
+    seen, calls = [], []
+
+    def answer(batch):
+        calls.append(1)
+        if len(calls) == 2 and len(seen) == 1:
+            seen.append("failed")
+            raise RuntimeError("made up for the test")
+        seen.append("answered")
+        return batch.select("request_id", F.lit(0).alias("rank"), F.lit("d").alias("docno"), F.lit(1.0).alias("score"))
+
+    def run():
+        stream = req.request_stream(spark, str(inbox), max_files_per_trigger=1)
+        req.run_stream(stream, topics, str(tmp_path / "answers"), str(tmp_path / "checkpoint"), answer).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    ids = [r["request_id"] for r in req.read_answers(spark, str(tmp_path / "answers"), jobs.ANSWER_SCHEMA).collect()]
+    assert sorted(ids) == sorted(set(table["request_id"].to_pylist()))
+
+    idx = jobs.corpus_index(spark, tiny_dir)
+    deep = req.resolve_requests(load(spark, tiny_dir, "search_requests").where("method = 'bm25'"), topics).where("status = 'ok'")
+    deep = deep.limit(20).withColumn("depth", F.lit(25))
+    shown = req.answer_requests(idx, deep, ("bm25",)).groupBy("request_id").count()
+    assert shown.agg(F.max("count")).first()[0] == 25

@@ -324,11 +324,11 @@ def pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_pairs(pairs, scorer, out_col="score", batch_size=RerankParams().batch_size)
 
 
-def rerank(spark: SparkSession, data_dir: str, system: str = BASELINE) -> DataFrame:
-    """The baseline's submitted rankings re-ranked in their top 100."""
+def rerank(spark: SparkSession, data_dir: str, system: str = BASELINE, scorer=None) -> DataFrame:
+    """The baseline's submitted rankings re-ranked in their top 100, by ``scorer`` or the one of ``scorer_for``."""
     idx = corpus_index(spark, data_dir)
     run = normalized_runs(spark, data_dir).where(F.col("system") == system).select("qid", "docno", "score", "rank")
-    return rerank_op(run, pipelines.cleaned_topics(_topics(spark, data_dir)), scorer_for(spark, data_dir),
+    return rerank_op(run, pipelines.cleaned_topics(_topics(spark, data_dir)), scorer or scorer_for(spark, data_dir),
                      RerankParams(), idx.docstore)
 
 

@@ -86,6 +86,8 @@ def _standin(query, text):
 
 
 def test_rerank_matches_python(spark, tiny_dir):
+    from quarry.operators.rerank import term_overlap_scorer
+
     cand = jobs.rerank_candidates(spark, tiny_dir).collect()
     by_q = {}
     for r in cand:
@@ -95,7 +97,7 @@ def test_rerank_matches_python(spark, tiny_dir):
         ordered = sorted(rows, key=lambda x: (-x[2], x[0]))
         expected[qid] = [(i, d, s) for i, (_, d, s) in enumerate(ordered)]
     got = {}
-    for r in jobs.rerank(spark, tiny_dir).collect():
+    for r in jobs.rerank(spark, tiny_dir, scorer=term_overlap_scorer()).collect():
         got.setdefault(r["qid"], []).append((r["rank"], r["docno"], r["score"]))
     assert set(got) == set(expected)
     for qid in expected:

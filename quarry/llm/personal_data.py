@@ -87,7 +87,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 take("card", at, m.end(), 13 <= len(digits) <= 19 and passes_luhn(digits))
             opens = at == resume["ip"] or at == 0 or text[at - 1] not in "0123456789"
             if at >= resume["ip"] and opens and (m := _IP.match(text, at)):
-                take("ip", at, m.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
+                take("ip", at, m.end(), all(len(p) <= 3 and int(p or "0") <= 255 for p in (n.lstrip("0") for n in m[0].split("."))))
         elif anchor == "@":
             start = at
             while start > resume["email"] and text[start - 1] in _LOCAL_PART:

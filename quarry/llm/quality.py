@@ -57,11 +57,10 @@ def features(text: bytes) -> list[float]:
     same = sum(map(bytes.__eq__, words, words[1:])) if n > 1 else 0
     # Distinct words in runs of 100, for the same reason.
     runs = [words[i:i + 100] for i in range(0, n, 100)]
-    packed = sum(len(zlib.compress(text[at:at + _BLOCK], 1)) for at in range(0, size, _BLOCK * 8))
-    taken = sum(min(_BLOCK, size - at) for at in range(0, size, _BLOCK * 8))
+    packed = sum(len(zlib.compress(text[at:at + _BLOCK], 1)) for at in range(0, size, _BLOCK))
     _, upper, digits, symbols, exclamations, stops = (kinds / size).tolist()
     return [float(n), size / n, upper, digits, symbols, exclamations, stops, n / max(1, len(lines)), same / n,
-            sum(len(set(r)) for r in runs) / n, 1 - len(set(lines)) / max(1, len(lines)), packed / taken,
+            sum(len(set(r)) for r in runs) / n, 1 - len(set(lines)) / max(1, len(lines)), packed / size,
             sum(map(_MARKS.__contains__, words)) / n]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 from quarry.functions.stopwords import ENGLISH_STOP_WORDS
 
@@ -128,4 +128,8 @@ class EvalParams:
     recall_k: int = 100
     min_label: int = 1
     missing_rank: int = 1000
-    measures: tuple[str, ...] = field(default=("rr_at_10", "ndcg_at_10", "recall_at_100"))
+
+    @property
+    def measures(self) -> tuple[str, str, str]:
+        """Names of the measure columns under these depths."""
+        return f"rr_at_{self.rr_k}", f"ndcg_at_{self.ndcg_k}", f"recall_at_{self.recall_k}"

@@ -387,6 +387,24 @@ def unjudged_at_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
                                     load(spark, data_dir, "run_systems"), k)
 
 
+def cutoff_curves(spark: SparkSession, data_dir: str, measures: tuple[str, ...] = evaluation.CURVES,
+                  depths: tuple[int, ...] = evaluation.CURVE_DEPTHS) -> DataFrame:
+    """Mean measures of every submitted system at several depths, to choose how deep to re-rank."""
+    qrels = tables.qrels_scan(load(spark, data_dir, "qrels"))
+    return evaluation.cutoff_curves(normalized_runs(spark, data_dir), qrels,
+                                    evaluation.judged_topics(_topics(spark, data_dir), qrels),
+                                    load(spark, data_dir, "run_systems"), measures, depths)
+
+
+def judgment_pool(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Passages to judge next: unjudged top ``k`` hits of any submitted system, with query and text."""
+    qrels = tables.qrels_scan(load(spark, data_dir, "qrels"))
+    pool = evaluation.judgment_pool(normalized_runs(spark, data_dir), qrels, k)
+    return (retrieval.attach_text(pool, corpus_index(spark, data_dir).docstore)
+            .join(pipelines.cleaned_topics(_topics(spark, data_dir)), "qid")
+            .select("qid", "docno", "n_systems", "best_position", "query", "text"))
+
+
 def evaluate_submitted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means, wins, losses, t-test and Bonferroni decision of every system against the baseline."""
     out = output_dir(spark, "evaluate_submitted_runs")
@@ -563,6 +581,31 @@ def full_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
                        ["bm25", "bm25_rm3", "bm25_rerank", "bm25_rm3_rerank"], True)
 
 
+def rm3_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of BM25 + RM3 under nine settings, over all judged topics."""
+    return experiments.rm3_tuning(corpus_index(spark, data_dir), _topics(spark, data_dir),
+                                  tables.qrels_scan(load(spark, data_dir, "qrels")))
+
+
+def demo_query_analysis(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
+    """How far re-ranking lifts the first relevant passage of each topic, from saved BM25 and re-ranked runs.
+
+    ``demo_candidate`` marks topics that go from position 5 or worse to 3 or
+    better.  Both runs and the analysis, best improvement first, are saved as CSV.
+    """
+    out = output_dir(spark, "demo_query_analysis")
+    idx, topics = corpus_index(spark, data_dir), _topics(spark, data_dir)
+    bm25 = _materialize(pipelines.search_bm25(idx, topics), f"{out}/run_bm25")
+    reranked = pipelines.rerank_run(idx, bm25, topics, scorer or scorer_for(spark, data_dir))
+    saved = [csv_io.read_csv(spark, csv_io.write_csv(run, f"{out}/run_{name}_csv"), run.schema)
+             for name, run in (("bm25", bm25), ("bm25_rerank", reranked))]
+    res = diagnostics.rank_analysis(*saved, tables.qrels_scan(load(spark, data_dir, "qrels")), diagnostics.run_topics(saved[0]))
+    res = _materialize(res.withColumn("demo_candidate", (F.col("bm25_rank") >= 5) & (F.col("reranked_rank") <= 3)),
+                       f"{out}/analysis")
+    csv_io.write_csv(res.orderBy(F.col("improvement").desc(), F.col("qid")), f"{out}/analysis_csv")
+    return res
+
+
 # ------------------------------------------------------------------ the search page's request log
 
 ANSWER_SCHEMA = "request_id long, rank int, docno string, score double"

@@ -19,7 +19,10 @@ from quarry.config import DEFAULT_LIMITS, EvalParams, Limits
 from quarry.functions import sql_fragments as sq
 from quarry.functions.joins import row_count, maybe_broadcast
 
-MEASURES = ("rr_at_10", "ndcg_at_10", "recall_at_100")
+MEASURES = EvalParams().measures
+# Measures and depths that curves report.
+CURVES = ("rr", "ndcg", "recall")
+CURVE_DEPTHS = (1, 5, 10, 20, 50, 100)
 
 
 def judged_topics(topics: DataFrame, qrels: DataFrame) -> DataFrame:
@@ -135,6 +138,43 @@ def experiment_table(wide: DataFrame, systems: DataFrame) -> DataFrame:
                     *MEASURES))
 
 
+def cutoff_curves(run: DataFrame, qrels: DataFrame, judged: DataFrame, systems: DataFrame,
+                  measures: tuple[str, ...] = CURVES, depths: tuple[int, ...] = CURVE_DEPTHS,
+                  min_label: int = 1, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """(system, measure, k, value): mean of ``rr``, ``ndcg`` or ``recall`` at each depth over the judged topics.
+
+    All depths are measured in one pass over the ranking.  A topic that a
+    system did not rank scores 0; without judged topics the values are null.
+    """
+    rel, gain, pos = F.col("label") >= min_label, F.greatest(F.col("label"), F.lit(0)), F.col("pos")
+    per = _labelled(run.where(F.col("rank") < max(depths)), qrels, limits).where("label IS NOT NULL").groupBy("system", "qid").agg(
+        F.min(F.when(rel, pos)).alias("first"),
+        *[F.sum(F.when(pos <= k, gain / F.log2(pos + 1))).alias(f"dcg_{k}") for k in depths],
+        *[F.count_if(rel & (pos <= k)).alias(f"found_{k}") for k in depths])
+    place = Window.partitionBy("qid").orderBy(F.col("label").desc(), F.col("docno"))
+    ideal = qrels.withColumn("i", F.row_number().over(place)).groupBy("qid").agg(
+        F.count_if(rel).alias("n_relevant"),
+        *[F.sum(F.when(F.col("i") <= k, gain / F.log2(F.col("i") + 1))).alias(f"ideal_{k}") for k in depths])
+    value = {"rr": lambda k: F.when(F.col("first") <= k, 1 / F.col("first")),
+             "ndcg": lambda k: F.when(F.col(f"ideal_{k}") > 0, F.col(f"dcg_{k}") / F.col(f"ideal_{k}")),
+             "recall": lambda k: F.when(F.col("n_relevant") > 0, F.col(f"found_{k}") / F.col("n_relevant"))}
+    # Topics that a system did not rank add nothing to its sum, but count in the mean.
+    sums = per.join(judged, "qid", "left_semi").join(ideal, "qid").groupBy("system").agg(
+        *[F.sum(F.coalesce(value[m](k), F.lit(0.0))).alias(f"{m}_{k}") for m in measures for k in depths])
+    n_topics = row_count(judged)
+    cells = [F.struct(F.lit(m).alias("measure"), F.lit(k).alias("k"),
+                      (F.coalesce(f"{m}_{k}", F.lit(0.0)) / F.lit(n_topics or None)).cast("double").alias("value"))
+             for m in measures for k in depths]
+    return systems.select("system").join(sums, "system", "left").select("system", F.inline(F.array(*cells)))
+
+
+def judgment_pool(run: DataFrame, qrels: DataFrame, k: int = 10) -> DataFrame:
+    """(qid, docno, n_systems, best_position): pairs without any judgment that some system ranks in its top ``k``."""
+    top = run.where(F.col("rank") < k).groupBy("qid", "docno").agg(
+        F.countDistinct("system").alias("n_systems"), (F.min("rank") + 1).cast("int").alias("best_position"))
+    return top.join(qrels.select("qid", "docno"), ["qid", "docno"], "left_anti")
+
+
 def unjudged_at_k(run: DataFrame, qrels: DataFrame, judged: DataFrame, systems: DataFrame, k: int = 10,
                   limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """(system, n_rows, n_unjudged, share) over the top k of judged topics."""
@@ -188,3 +228,37 @@ agg AS (
   SELECT s.system, count(t.docno) AS n_rows, count(*) FILTER (WHERE t.unjudged) AS n_unjudged
   FROM run_systems s LEFT JOIN top t USING (system) GROUP BY s.system)
 SELECT system, n_rows, n_unjudged, CASE WHEN n_rows > 0 THEN n_unjudged / n_rows END AS share FROM agg"""
+
+# Means at six depths per registered system over the judged topics.
+CUTOFF_CURVES_SQL = f"""
+WITH {sq.RUN_CTES}, {sq.QRELS_CTE},
+depths(k) AS (VALUES (1), (5), (10), (20), (50), (100)),
+judged AS (SELECT DISTINCT qid FROM topics WHERE qid IN (SELECT qid FROM qr)),
+found AS (
+  SELECT s.system, j.qid, d.k, min(CASE WHEN q.label >= 1 THEN r.rank + 1 END) AS first,
+         sum(greatest(q.label, 0) / log2(r.rank + 2)) AS dcg, count(*) FILTER (WHERE q.label >= 1) AS n
+  FROM run_systems s CROSS JOIN judged j CROSS JOIN depths d
+  LEFT JOIN runs r ON r.system = s.system AND r.qid = j.qid AND r.rank < d.k
+  LEFT JOIN qr q ON q.qid = r.qid AND q.docno = r.docno
+  GROUP BY s.system, j.qid, d.k),
+ideal AS (
+  SELECT qid, k, sum(greatest(label, 0) / log2(i + 1)) AS idcg
+  FROM (SELECT qid, label, row_number() OVER (PARTITION BY qid ORDER BY label DESC) AS i FROM qr), depths
+  WHERE i <= k GROUP BY qid, k),
+nrel AS (SELECT qid, count(*) FILTER (WHERE label >= 1) AS n_relevant FROM qr GROUP BY qid),
+means AS (
+  SELECT system, k, avg(coalesce(1 / first, 0)) AS rr,
+         avg(CASE WHEN idcg > 0 THEN coalesce(dcg, 0) / idcg ELSE 0 END) AS ndcg,
+         avg(CASE WHEN n_relevant > 0 THEN n / n_relevant ELSE 0 END) AS recall
+  FROM found JOIN ideal USING (qid, k) JOIN nrel USING (qid) GROUP BY system, k)
+SELECT system, measure, k, value FROM means UNPIVOT (value FOR measure IN (rr, ndcg, recall))"""
+
+# Unjudged top 10 passages of any system, with query and passage text.
+JUDGMENT_POOL_SQL = f"""
+WITH {sq.RUN_CTES}, {sq.QRELS_CTE},
+docs AS (SELECT docno, substring(any_value(text), 1, 2048) AS text FROM passages GROUP BY docno),
+pool AS (
+  SELECT qid, docno, count(DISTINCT system) AS n_systems, CAST(min(rank) + 1 AS INTEGER) AS best_position
+  FROM runs WHERE rank < 10 AND (qid, docno) NOT IN (SELECT (qid, docno) FROM qr) GROUP BY qid, docno)
+SELECT p.qid, p.docno, n_systems, best_position, {sq.clean('t.query')} AS query, d.text
+FROM pool p JOIN topics t USING (qid) LEFT JOIN docs d USING (docno)"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Size and modification time of every file under ``path``: changes when the data changes."""
+    """Hash of the size and modification time of every file under ``path``: changes when the data changes."""
     fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return "missing"
@@ -71,4 +72,4 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     while it.hasNext():
         st = it.next()
         parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    return ";".join(sorted(parts))
+    return hashlib.sha256(";".join(sorted(parts)).encode()).hexdigest()

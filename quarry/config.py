@@ -96,12 +96,14 @@ class Limits:
     """Size bounds under which a side of a join is broadcast.
 
     A side is broadcast only when an upper bound on its row count, computed
-    from table counts rather than guessed, is at most ``broadcast_rows``.
+    from table counts rather than guessed, is at most ``broadcast_rows``, and
+    where rows carry text, when that text has at most ``broadcast_text_bytes``.
     Above it the join falls back to a shuffle join, where adaptive query
     execution can still split skewed partitions.
     """
 
     broadcast_rows: int = 2_000_000
+    broadcast_text_bytes: int = 256 * 1024 * 1024
     # Largest set of passage ids listed in a filter on the docno-bucketed postings
     # or docstore, so that only their buckets are read.
     prune_docs: int = 10_000

@@ -1,4 +1,4 @@
-"""Join helpers that broadcast a side only under a proven row bound."""
+"""Join helpers that broadcast a side only under a proven size bound."""
 
 from __future__ import annotations
 
@@ -20,6 +20,20 @@ def maybe_broadcast(df: DataFrame, row_bound: int, limits: Limits = DEFAULT_LIMI
     return df
 
 
+def broadcast_if_small(df: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Hint ``df`` for broadcast when its rows and the bytes of its text, both measured here, are few enough.
+
+    Every task of the measurement sends two numbers, never rows.  ``df`` is
+    read once more for it, so pass a table or a stored result.
+    """
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)).cast("long") for f in df.schema if f.dataType.typeName() == "string"]
+    size = sum(texts, F.lit(0).cast("long"))
+    rows, text_bytes = df.agg(F.count(F.lit(1)), F.sum(size)).first()
+    if (text_bytes or 0) > limits.broadcast_text_bytes:
+        return df
+    return maybe_broadcast(df, rows, limits)
+
+
 def row_count(df: DataFrame) -> int:
     """Rows of ``df``, for a size check: every task sends one number, never rows."""
     return df.count()

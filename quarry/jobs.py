@@ -301,7 +301,7 @@ def attach_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rankings with text, written as CSV (then replaced by a second write) and read back."""
     out = output_dir(spark, "run_csv_roundtrip")
-    rows = attach_text(spark, data_dir)
+    rows = _materialize(attach_text(spark, data_dir), f"{out}/rows")
     csv_io.write_csv(rows, f"{out}/run")
     csv_io.write_csv(rows, f"{out}/run", mode="overwrite")
     return csv_io.read_csv(spark, f"{out}/run", tables.RUN_WITH_TEXT)
@@ -650,7 +650,7 @@ def judged_request_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def answer(batch):
         judged = batch.where((F.col("mode") == "judged") & (F.col("status") == "ok") & (F.col("method") == "bm25"))
-        return req.judged_measures(req.answer_requests(idx, judged, ("bm25",)), judged, qrels)
+        return req.measure_judged(idx, judged, qrels)
 
     return _stream(spark, data_dir, "judged_request_measures", answer,
                    "request_id long, qid string, n_shown long, rr_at_10 double, relevant_at_10 long")

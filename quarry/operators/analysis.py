@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.config import DEFAULT_LIMITS, Analyzer, Limits
-from quarry.functions.joins import row_count, maybe_broadcast
+from quarry.functions.joins import broadcast_if_small
 from quarry.functions import sql_fragments as sq
 from quarry.functions.porter import porter_stem
 from quarry.functions.text import clean_query, kept_tokens
+from quarry.session import materialize
 
 
 @F.pandas_udf(T.StringType())
@@ -38,8 +39,8 @@ def apply_stems(df: DataFrame, analyzer: Analyzer, term_col: str = "term",
     """
     if analyzer.stemmer is None:
         return df
-    smap = stem_map(df, term_col).withColumnRenamed("term", term_col)
-    smap = maybe_broadcast(smap, row_count(smap), limits)
+    smap = materialize(stem_map(df, term_col).withColumnRenamed("term", term_col))
+    smap = broadcast_if_small(smap, limits)
     return (df.join(smap, term_col).drop(term_col).withColumnRenamed("stem", term_col))
 
 

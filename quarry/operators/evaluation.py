@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, EvalParams, Limits
 from quarry.functions import sql_fragments as sq
-from quarry.functions.joins import row_count, maybe_broadcast
+from quarry.functions.joins import broadcast_if_small, row_count
 
 MEASURES = EvalParams().measures
 # Measures and depths that curves report.
@@ -55,7 +55,7 @@ def _labelled(run: DataFrame, qrels: DataFrame, limits: Limits) -> DataFrame:
     run keeps its partitioning and is read once.
     """
     q = qrels.select("qid", "docno", "label")
-    q = maybe_broadcast(q, row_count(q), limits)
+    q = broadcast_if_small(q, limits)
     return (run.select("system", "qid", "docno", (F.col("rank") + 1).alias("pos"))
             .join(q, ["qid", "docno"], "left"))
 
@@ -179,8 +179,8 @@ def unjudged_at_k(run: DataFrame, qrels: DataFrame, judged: DataFrame, systems:
                   limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """(system, n_rows, n_unjudged, share) over the top k of judged topics."""
     q = qrels.select("qid", "docno", F.lit(True).alias("_j"))
-    q = maybe_broadcast(q, row_count(q), limits)
-    jt = maybe_broadcast(judged, row_count(judged), limits)
+    q = broadcast_if_small(q, limits)
+    jt = broadcast_if_small(judged, limits)
     top = run.where(F.col("rank") < k).join(jt, "qid", "left_semi").join(q, ["qid", "docno"], "left")
     agg = top.groupBy("system").agg(F.count(F.lit(1)).alias("n_rows"),
                                     F.count_if(F.col("_j").isNull()).alias("n_unjudged"))

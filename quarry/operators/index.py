@@ -30,16 +30,15 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Analyzer, Limits
 from quarry.functions import sql_fragments as sq
-from quarry.functions.joins import row_count, maybe_broadcast
+from quarry.functions.joins import broadcast_if_small
 from quarry.functions.text import kept_tokens
 from quarry.operators.analysis import stem_map, unique_passages
-from quarry.session import list_dirs, path_exists
+from quarry.session import list_dirs, materialize, path_exists, remove_stored, work_root
 
 TABLES = ("postings", "lexicon", "doc_stats", "docstore", "stats")
 TEXT_MAX_LEN = 2048
@@ -85,21 +84,26 @@ def analyzed_passages(passages: DataFrame, analyzer: Analyzer) -> DataFrame:
     return unique_passages(passages).select("docno", "text", kept_tokens("text", analyzer).alias("tokens"))
 
 
-def postings_from(analyzed: DataFrame, analyzer: Analyzer, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def postings_from(analyzed: DataFrame, analyzer: Analyzer, limits: Limits = DEFAULT_LIMITS,
+                  n_buckets: int | None = None) -> DataFrame:
     """(term, docno, tf, dl) from analyzed passages.
 
     The input is already clustered by docno (one row per passage), so the
     per-passage term counts aggregate without another shuffle.  With a
     stemmer, raw terms are counted first, mapped through the distinct
-    vocabulary's stem map and re-summed per (stem, docno).
+    vocabulary's stem map and re-summed per (stem, docno).  ``n_buckets``
+    brings the counts back to their docno bucket after that join, which a
+    large vocabulary turns into a shuffle by term.
     """
     toks = analyzed.select("docno", F.size("tokens").alias("dl"), F.explode("tokens").alias("term"))
     counts = toks.groupBy("docno", "term", "dl").agg(F.count(F.lit(1)).alias("tf"))
     if analyzer.stemmer is not None:
-        smap = stem_map(counts)
-        smap = maybe_broadcast(smap, row_count(smap), limits)
-        counts = (counts.join(smap, "term")
-                  .groupBy("docno", F.col("stem").alias("term"), "dl")
+        smap = materialize(stem_map(counts))
+        hinted = broadcast_if_small(smap, limits)
+        counts = counts.join(hinted, "term")
+        if n_buckets is not None and hinted is smap:
+            counts = counts.repartition(n_buckets, "docno")
+        counts = (counts.groupBy("docno", F.col("stem").alias("term"), "dl")
                   .agg(F.sum("tf").alias("tf")))
     return counts.select("term", "docno", F.col("tf").cast("int").alias("tf"), F.col("dl").cast("int").alias("dl"))
 
@@ -199,13 +203,12 @@ def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyz
     """Build all five tables into the new folder ``build_dir``; ``stats`` is written last.
 
     Passages are hash-partitioned by docno into as many partitions as
-    postings buckets and de-duplicated in the same shuffle; tokenizing, term
-    counting and the bucketed postings write all reuse that partitioning,
-    so every write task produces exactly one bucket.  When one docno has
-    very many copies they are first collapsed map-side, so no task receives
-    them all.
-    The analyzed passages are persisted for the duration of the build
-    (recomputed from lineage if an executor is lost).
+    postings buckets and de-duplicated in the same shuffle.  When one docno
+    has very many copies they are first collapsed map-side, so no task
+    receives them all.  The tokenized passages are stored once in the shared
+    work folder, bucketed by docno, and removed after the build.  All tables
+    are derived from that copy without another shuffle, so every write task
+    produces exactly one bucket, and a lost executor costs only its tasks.
     """
     if path_exists(spark, build_dir):
         raise FileExistsError(f"{build_dir} already exists; an index build needs a new folder")
@@ -218,21 +221,26 @@ def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyz
         # a passage with very many copies: they collapse map-side first, so no
         # task receives them all, and the unique passages are then bucketed
         docs = docs.dropDuplicates(["docno"]).repartition(n_buckets, "docno")
-    analyzed = docs.select("docno", "text", kept_tokens("text", analyzer).alias("tokens")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    stored = f"{work_root(spark)}/stored/{uuid.uuid4().hex}"
+    stored_table = bucketed_table_name(stored, "analyzed")
+    (docs.select("docno", F.substring("text", 1, text_max_len).alias("text"), kept_tokens("text", analyzer).alias("tokens"))
+     .write.format("parquet").bucketBy(n_buckets, "docno").sortBy("docno").option("path", stored).saveAsTable(stored_table))
+    analyzed = spark.table(stored_table)
     try:
-        (docstore_from(analyzed.select("docno", "text"), text_max_len)
+        # Docnos are unique by now: grouping by the bucket column only keeps the scan bucketed.
+        (analyzed.select("docno", "text").dropDuplicates(["docno"])
          .write.format("parquet").bucketBy(n_buckets, "docno").sortBy("docno")
          .option("path", f"{build_dir}/docstore")
          .saveAsTable(bucketed_table_name(build_dir, "docstore")))
         doc_stats_from(analyzed).write.parquet(f"{build_dir}/doc_stats")
-        (postings_from(analyzed, analyzer, limits)
+        (postings_from(analyzed, analyzer, limits, n_buckets)
          .write.format("parquet").bucketBy(n_buckets, "docno").sortBy("term", "docno")
          .option("parquet.block.size", POSTINGS_ROW_GROUP_BYTES)
          .option("path", f"{build_dir}/postings")
          .saveAsTable(bucketed_table_name(build_dir, "postings")))
     finally:
-        analyzed.unpersist()
+        spark.sql(f"DROP TABLE {stored_table}")
+        remove_stored(spark, stored)
     postings = spark.read.parquet(f"{build_dir}/postings")
     lexicon_from(postings).sortWithinPartitions("term").write.parquet(f"{build_dir}/lexicon")
     stats = collection_stats(spark.read.parquet(f"{build_dir}/doc_stats"),

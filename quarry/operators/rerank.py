@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Limits, RerankParams
 from quarry.functions import sql_fragments as sq
-from quarry.functions.joins import row_count, maybe_broadcast
+from quarry.functions.joins import broadcast_if_small
 from quarry.functions.text import UNICODE_TOKEN
 
+# Pairs that one task scores with a model, about: a model's time goes by pairs, not by bytes.
+PAIRS_PER_TASK = 1_000
+
 BatchFn = Callable[[pd.Series, pd.Series], np.ndarray]
 
 
@@ -174,7 +177,7 @@ def rerank_candidates(run: DataFrame, topics: DataFrame, docstore: DataFrame | N
         cand = attach_text(cand.drop("text") if "text" in cand.columns else cand, docstore, row_bound, limits,
                            from_index, buckets)
     q = topics.select("qid", F.col("query").alias("_q"), F.lit(True).alias("_known"))
-    q = maybe_broadcast(q, row_count(q), limits)
+    q = broadcast_if_small(q, limits)
     cand = cand.drop("query").join(q, "qid", "left")
     query = F.when(F.col("_known"), F.col("_q")).otherwise(
         F.raise_error(F.concat(F.lit("run qid not in topics: "), F.col("qid"))))
@@ -212,6 +215,8 @@ def rerank(run: DataFrame, topics: DataFrame, scorer, params: RerankParams = Rer
     Output: (qid, query, docno, score, rank, text).
     """
     cand = rerank_candidates(run, topics, docstore, params.top_k, row_bound, limits, from_index, buckets)
+    if isinstance(scorer, BatchScorer) and row_bound is not None:
+        cand = cand.repartition(max(1, -(-row_bound // PAIRS_PER_TASK)), "qid", "docno")
     scored = pair_score(cand, scorer, batch_size=params.batch_size)
     score = F.col("model_score")
     if params.score_decimals is not None:

@@ -106,11 +106,7 @@ def attach_text(run: DataFrame, docstore: DataFrame, row_bound: int | None = Non
       When the run has at most ``limits.prune_docs`` rows and at most half
       as many as the docstore has docno ``buckets``, its docnos also filter
       the docstore scan, which then reads only their buckets.
-    * Otherwise, under the bound, the run's distinct docnos are broadcast
-      into a semi-join that filters the docstore where it lies; the small
-      matching slice then joins the run (which is read twice, so pass a
-      stored run rather than an expensive plan).
-    * Above the bound both sides are shuffle-joined on docno.
+    * Otherwise both sides are shuffle-joined on docno; text is never broadcast.
     """
     small = row_bound is not None and row_bound <= limits.broadcast_rows
     if small and from_index:
@@ -123,13 +119,7 @@ def attach_text(run: DataFrame, docstore: DataFrame, row_bound: int | None = Non
             texts = (texts.where(F.col("docno").isin(sorted({r["docno"] for r in run.select("docno").collect()})))
                      .dropDuplicates(["docno"]))
         return texts.join(F.broadcast(run), "docno")
-    if small:
-        wanted = F.broadcast(run.select("docno").distinct())
-        texts = docstore.join(wanted, "docno", "left_semi")
-        texts = maybe_broadcast(texts, row_bound, limits)
-    else:
-        texts = docstore
-    return run.join(texts.select("docno", "text"), "docno", "left")
+    return run.join(docstore.select("docno", "text"), "docno", "left")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Limits
 from quarry.functions import sql_fragments as sq
-from quarry.functions.joins import row_count, maybe_broadcast
+from quarry.functions.joins import broadcast_if_small
 from quarry.functions.ordering import HOT_GROUP_ROWS, number_within_groups
 
 RUN_KEY = ["system", "qid"]
@@ -22,9 +22,9 @@ def validate_run(entries: DataFrame, systems: DataFrame, topics: DataFrame,
     ids join as broadcast lookups when their counts are under the limit.
     """
     sys_ids = systems.select("system").distinct().withColumn("_sys_ok", F.lit(True))
-    sys_ids = maybe_broadcast(sys_ids, row_count(sys_ids), limits)
+    sys_ids = broadcast_if_small(sys_ids, limits)
     top_ids = topics.select("qid").distinct().withColumn("_top_ok", F.lit(True))
-    top_ids = maybe_broadcast(top_ids, row_count(top_ids), limits)
+    top_ids = broadcast_if_small(top_ids, limits)
     tagged = entries.join(sys_ids, "system", "left").join(top_ids, "qid", "left")
     reason = (F.when(F.col("_sys_ok").isNull(), F.lit("unknown_system"))
               .when(F.col("_top_ok").isNull(), F.lit("unknown_topic")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Limits
-from quarry.functions.joins import row_count, maybe_broadcast
+from quarry.functions.joins import broadcast_if_small
 from quarry.functions.ordering import with_global_position
 from quarry.functions import sql_fragments as sq
 from quarry.functions.text import clean_query
@@ -44,7 +44,7 @@ def pinned_queries(topics: DataFrame, pinned: DataFrame, n: int = 500,
     """
     t = topics.select("qid", clean_query("query").alias("query"))
     pins = pinned.select(F.col("position").alias("_pin"), "qid")
-    pins = maybe_broadcast(pins, row_count(pins), limits)
+    pins = broadcast_if_small(pins, limits)
     pinned_rows = (t.join(pins, "qid")
                    .groupBy("qid", "query").agg(F.min("_pin").alias("_pin"))
                    .select("qid", "query", F.lit(0).alias("_grp"), F.col("_pin").cast("long").alias("_ord")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.config import DEFAULT_LIMITS, Bm25Params, Limits, RerankParams, Rm3Params
 from quarry.functions import sql_fragments as sq
-from quarry.functions.joins import row_count, maybe_broadcast
+from quarry.functions.joins import broadcast_if_small, row_count
 from quarry.functions.text import clean_query
 from quarry.operators.analysis import query_terms
 from quarry.operators.expansion import rm3_expand_query, rm3_feedback_terms, weights_to_terms
@@ -32,7 +32,7 @@ def cleaned_topics(topics: DataFrame) -> DataFrame:
 def attach_query_and_text(index: Index, run: DataFrame, topics: DataFrame, n_topics: int, k: int,
                           limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Add the cleaned query and the stored text to a (qid, docno, score, rank) run."""
-    q = maybe_broadcast(cleaned_topics(topics), n_topics, limits)
+    q = broadcast_if_small(cleaned_topics(topics), limits)
     with_text = attach_text(run, index.docstore, n_topics * k, limits, from_index=True, buckets=index.buckets)
     return with_text.join(q, "qid").select(*RUN_COLUMNS)
 
@@ -88,10 +88,14 @@ def search_bm25_rm3(index: Index, topics: DataFrame, k: int = 1000, rm3: Rm3Para
 
 def rerank_run(index: Index, run: DataFrame, topics: DataFrame, scorer,
                params: RerankParams = RerankParams(), limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Re-rank the top ``params.top_k`` rows per topic of a (qid, docno, score, rank) run."""
+    """Re-rank the top ``params.top_k`` rows per topic of a (qid, docno, score, rank) run.
+
+    The model reads the run's own ``text`` where it has that column, else the stored text.
+    """
     n_topics = row_count(topics)
-    base = run.select("qid", "docno", "score", "rank")
-    return rerank(base, cleaned_topics(topics), scorer, params, index.docstore,
+    has_text = "text" in run.columns
+    base = run.select("qid", "docno", "score", "rank", *["text"] * has_text)
+    return rerank(base, cleaned_topics(topics), scorer, params, None if has_text else index.docstore,
                   n_topics * params.top_k, limits, from_index=True, buckets=index.buckets).select(*RUN_COLUMNS)
 
 

@@ -16,11 +16,14 @@ def work_root(spark: SparkSession) -> str:
     When the session names no checkpoint folder, the SparkContext's
     checkpoint folder is used, and failing that a ``quarry-work`` folder in
     the session's SQL warehouse (shared storage on a cluster), which then
-    also becomes the checkpoint folder for ``DataFrame.checkpoint``.
+    also becomes the checkpoint folder for ``DataFrame.checkpoint``.  On a
+    cluster whose warehouse is a folder of the local machine, that raises.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not spark.sparkContext.master.startswith("local") and (warehouse.startswith("file:") or ":" not in warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"{warehouse}/quarry-work"
         spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     return root.rstrip("/")
@@ -50,6 +53,12 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def remove_stored(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate result; ``path`` must be a folder that the caller has just made itself."""
+    fs, p = hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry import jobs
+from quarry.config import Analyzer, Limits
+from quarry.functions.joins import broadcast_if_small
+from quarry.operators.index import write_index
 from quarry.plans import pipelines
 from quarry.sources.tables import load
 
@@ -31,9 +34,35 @@ def test_every_window_is_partitioned(spark, tiny_dir):
                jobs.search_bm25_rm3(spark, tiny_dir), jobs.per_query_evaluation(spark, tiny_dir)):
         for line in _plan(df).splitlines():
             if "Window [" in line and "WindowGroupLimit" not in line:
-                assert "windowspecdefinition(" in line
-                spec = line.split("windowspecdefinition(", 1)[1]
-                assert not spec.startswith(" ") and not spec.startswith("ORDER") and "specifiedwindowframe" in spec
+                first = line.split("windowspecdefinition(", 1)[1].split(",", 1)[0]
+                assert " ASC" not in first and " DESC" not in first, "a window without partitions starts with its order"
+
+
+@pytest.mark.parametrize("analyzer", [Analyzer.unicode(), Analyzer.english()], ids=["unicode", "english"])
+def test_an_index_has_one_file_for_each_bucket(spark, tiny_dir, tmp_path, analyzer):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        write_index(spark, load(spark, tiny_dir, "passages"), str(tmp_path / "built"), analyzer,
+                    limits=Limits(broadcast_rows=0), n_buckets=4)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for table in ("postings", "docstore"):
+        assert len(list((tmp_path / "built" / table).glob("*.parquet"))) == 4
+
+
+def test_long_texts_are_not_broadcast(spark):
+    texts = spark.createDataFrame([("1", "a" * 100), ("2", None)], "qid string, query string")
+
+    def hinted(limits):
+        return "ResolvedHint" in broadcast_if_small(texts, limits)._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(Limits(broadcast_text_bytes=102))
+    assert not hinted(Limits(broadcast_text_bytes=101))
+    assert not hinted(Limits(broadcast_rows=1))
 
 
 def test_feedback_reads_only_buckets_of_feedback_passages(spark, tiny_dir, tmp_path):

@@ -231,6 +231,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one document of each group of near copies, the one with the smallest id.
 
     Of documents without an id only those stay whose whole group has none.
+    Rows that share an id stay or go together, so remove exact copies first.
     """
     stay = near_duplicates(docs, id_col, text_col, shingle, radius).where(F.col(id_col).eqNullSafe(F.col("component_id")))
     stay = stay.select(F.col(id_col).alias("__id")).distinct()

@@ -15,14 +15,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.config import Limits
+from quarry.functions.joins import broadcast_if_small
 from quarry.llm.text import ascii_lower, filled
 from quarry.session import materialize
 
 # Longest context, in characters.
 ORDER = 4
-# The models are stored by hash in so many slots, which bounds what scoring broadcasts (16 bytes a slot).
-SLOTS = 1 << 17
 ALPHABET = 256
+# Where the models are too large to broadcast, a run that makes up more than one in COMMON of those to look up goes to SALTS tasks.
+COMMON = 1000
+SALTS = 100
+# Runs have up to ORDER + 1 characters; this many take some 50 MB on each executor.
+BROADCAST = Limits(broadcast_rows=500_000)
 
 
 @dataclass(frozen=True)
@@ -63,13 +68,15 @@ def _grams(df: DataFrame, *keep: str) -> DataFrame:
 
 
 def fit_url_models(examples: DataFrame) -> DataFrame:
-    """Weights of character runs, from ``examples (address, verdict, n)``: (slot, weight), at most ``SLOTS`` rows.
+    """Weights of character runs, from ``examples (address, verdict, n)``: (gram, weight, leads), one row for each run.
 
     Each model estimates a character from its context by interpolating all
-    context lengths from none to ``ORDER`` (Witten-Bell smoothing).  The
-    weight of a run is what its longest context adds to the log-likelihood
-    difference between the accepting and the rejecting model, so the sum of
-    the weights of all runs of an address is its difference.
+    context lengths from none to ``ORDER`` (Witten-Bell smoothing), so each
+    context length adds its part to the log-likelihood difference between
+    the accepting and the rejecting model.  After a known context, a
+    character that never followed it there adds ``leads`` of the context; one
+    that did adds the ``weight`` of the whole run on top.  The empty run is
+    the context of length 0.
     """
     seen = _grams(examples, "verdict", "n").groupBy("size", "gram").agg(
         *[F.sum(F.when(F.col("verdict") == v, F.col("n")).otherwise(0)).alias(v) for v in ("allow", "block")])
@@ -77,6 +84,7 @@ def fit_url_models(examples: DataFrame) -> DataFrame:
     contexts = seen.groupBy("size", "context").agg(
         *[F.sum(v).alias(f"{v}_total") for v in ("allow", "block")],
         *[F.sum((F.col(v) > 0).cast("int")).alias(f"{v}_kinds") for v in ("allow", "block")])
+    contexts = materialize(contexts)
     counted = seen.join(contexts, ["size", "context"])
     shorter, scored = None, []
     for size in range(1, ORDER + 2):
@@ -91,27 +99,48 @@ def fit_url_models(examples: DataFrame) -> DataFrame:
             known = F.col(f"{v}_total") + F.col(f"{v}_kinds")
             level = level.withColumn(f"{v}_p", F.when(known == 0, F.col(f"{v}_below")).otherwise(
                 (F.col(v) + F.col(f"{v}_kinds") * F.col(f"{v}_below")) / known))
-        shorter = level.select("gram", (F.col("allow") + F.col("block")).alias("n"), "allow_p", "block_p",
-                               (F.log(F.col("allow_p") / F.col("block_p"))
-                                - F.log(F.col("allow_below") / F.col("block_below"))).alias("weight"))
-        scored.append(shorter)
-    runs = scored[0]
-    for level in scored[1:]:
+        # Stored, since the next level and the result both read it.
+        shorter = materialize(level.select("gram", "allow_p", "block_p",
+                                           (F.log(F.col("allow_p") / F.col("block_p"))
+                                            - F.log(F.col("allow_below") / F.col("block_below")) - _leads()).alias("weight")))
+        scored.append(shorter.select("gram", "weight", F.lit(0.0).alias("leads")))
+    runs = contexts.select(F.col("context").alias("gram"), F.lit(0.0).alias("weight"), _leads().alias("leads"))
+    for level in scored:
         runs = runs.unionByName(level)
-    return materialize(runs.groupBy(_slot().alias("slot"))
-                       .agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")))
+    return materialize(runs.groupBy("gram").agg(F.sum("weight").alias("weight"), F.sum("leads").alias("leads")))
 
 
-def _slot() -> Column:
-    return F.pmod(F.xxhash64("gram"), F.lit(SLOTS)).cast("int")
+def _leads() -> Column:
+    """What a character that never followed a context adds there: the difference of the models' logarithmic backing-off shares."""
+    allow, block = (F.when(F.col(f"{v}_total") == 0, F.lit(0.0)).otherwise(
+        F.log(F.col(f"{v}_kinds") / (F.col(f"{v}_total") + F.col(f"{v}_kinds")))) for v in ("allow", "block"))
+    return allow - block
 
 
-def score_urls(addresses: DataFrame, models: DataFrame) -> DataFrame:
-    """(address, score) for each distinct ``address``: log-likelihood difference per character, above 0 like accepted ones."""
-    runs = _grams(addresses.select("address").distinct(), "address").select("address", _slot().alias("slot"))
-    return (runs.join(F.broadcast(models), "slot", "left")  # at most SLOTS rows
-            .groupBy("address").agg(F.sum("weight").alias("sum"))
-            .select("address", (F.coalesce("sum", F.lit(0.0)) / F.length("address")).alias("score")))
+def score_urls(addresses: DataFrame, models: DataFrame, limits: Limits = BROADCAST) -> DataFrame:
+    """(address, score) for each distinct ``address``: log-likelihood difference per character, above 0 like accepted ones.
+
+    Runs are looked up by their own characters.  Models within ``limits``
+    are broadcast; larger ones are joined by shuffle, in which the runs that
+    most addresses have are spread over several tasks.
+    """
+    runs = _grams(addresses.select("address").distinct(), "address", "place").select(
+        "address", "gram", (F.col("place") < F.length("address")).alias("followed"))
+    small = broadcast_if_small(models, limits)
+    if small is not models:
+        found = runs.join(small, "gram", "left")
+    else:
+        uses = materialize(runs.groupBy("gram").count())
+        often = (uses.agg(F.sum("count")).first()[0] or 0) / COMMON
+        common = [r["gram"] for r in uses.where(F.col("count") > often).select("gram").collect()]  # fewer than COMMON
+        salted = F.col("gram").isin(common)
+        runs = runs.withColumn("salt", F.when(salted, F.pmod(F.xxhash64("address"), F.lit(SALTS)).cast("int")).otherwise(0))
+        found = runs.join(models.withColumn("salt", F.explode(
+            F.when(salted, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0))))), ["gram", "salt"], "left")
+    start = (models.where("gram = ''").first() or {"leads": 0.0})["leads"]
+    added = F.coalesce(F.col("weight") + F.when(F.col("followed"), F.col("leads")).otherwise(0.0), F.lit(0.0))
+    return (found.groupBy("address").agg(F.sum(added).alias("sum"))
+            .select("address", (F.col("sum") / F.length("address") + F.lit(start)).alias("score")))
 
 
 def best_threshold(allow: list[float], block: list[float]) -> float | None:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from quarry.config import Limits
 from quarry.llm import mixing, sharding, urls
 from quarry.llm.queries import URL_RULES
 
@@ -75,3 +78,35 @@ def test_rules_first_then_spelling(spark):
         assert (got[i]["host"], got[i]["path"], got[i]["rule"]) == (host, path, rule)
         assert verdict in (None, got[i]["verdict"])
     assert urls.judge_urls(pages.limit(0), URL_RULES).count() == 0
+
+
+def spelled(addresses, address):
+    """Log-likelihood of ``address`` under a Witten-Bell model of the pairs (address, n)."""
+    follows = {}
+    for text, n in addresses:
+        for i, c in enumerate(text):
+            for size in range(min(i, urls.ORDER) + 1):
+                after = follows.setdefault(text[i - size:i], {})
+                after[c] = after.get(c, 0) + n
+
+    def chance(context, c):
+        below = chance(context[1:], c) if context else 1 / urls.ALPHABET
+        after = follows.get(context, {})
+        return (after.get(c, 0) + len(after) * below) / (sum(after.values()) + len(after)) if after else below
+
+    return sum(math.log(chance(address[max(0, i - urls.ORDER):i], c)) for i, c in enumerate(address))
+
+
+def test_every_run_of_an_address_has_its_own_weight(spark):
+    rng = random.Random(5)
+    text = lambda letters: "".join(rng.choices(letters, k=rng.randrange(1, 40)))
+    examples = {v: [(text(letters), rng.randrange(1, 4)) for _ in range(400)]
+                for v, letters in (("allow", "abcdefghij/"), ("block", "fghijklmno/é"))}
+    models = urls.fit_url_models(spark.createDataFrame(
+        [(a, v, n) for v, rows in examples.items() for a, n in rows], "address string, verdict string, n long"))
+    asked = {text("abcdefghijklmnopqrst/é") for _ in range(200)} | {"z", "zz"}
+    addresses = spark.createDataFrame([(a,) for a in asked], "address string")
+    expected = {a: (spelled(examples["allow"], a) - spelled(examples["block"], a)) / len(a) for a in asked}
+    for limits in (urls.BROADCAST, Limits(broadcast_rows=0)):
+        scores = {r["address"]: r["score"] for r in urls.score_urls(addresses, models, limits).collect()}
+        assert scores == pytest.approx(expected)

@@ -4,9 +4,10 @@ Blocks of an article share their path of tags from the root, and so do the
 items of a menu, but an article's paths carry far more text and punctuation
 per node.  For each page the text length and punctuation of every path are
 summed, smoothed over the paths beside it, and fused into one score.  Paths
-above the page's threshold mark the content; the element that holds most of
-it is taken to be the article, with the short paths (headings, captions) in
-it.
+above the page's threshold mark the content; the smallest element that holds
+all of it, with its title, is taken to be the article, and the short paths
+(captions, list items) in it belong to it.  Elements whose
+class names them comments, sidebar and the like are left out.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,9 +31,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 # Elements whose text is never part of an article.
-NEVER = frozenset("head script style noscript template nav footer aside form button select textarea dialog iframe svg "
-                  "object menu".split())
-# Words in a class, id or role that say the same of any element.
+NEVER = frozenset("head script style noscript template nav footer aside button select textarea dialog iframe svg object "
+                  "menu".split())
+# Words in a class, id or role of elements beside the article.
 BOILERPLATE = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
                         "consent cookie cookies disclaimer disqus footer masthead menu modal nav navbar navigation "
                         "newsletter notice notices overlay pagination popup promo promoted related respond responses "
@@ -44,13 +46,24 @@ _WORDS = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 
 
+class _Block(NamedTuple):
+    elements: tuple[int, ...]  # numbers of the open elements, from the root
+    path: tuple[str, ...]  # their names
+    text: str
+    linked: bool
+    beside: frozenset[int]  # open elements that seem to lie beside the article
+    title: bool
+
+
 class _Blocks(HTMLParser):
-    """The text blocks of a page: (path of element numbers, path of names, text)."""
+    """The text blocks of a page, and the numbers of elements that seem to lie beside the article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, str, bool]] = []  # tag, number, name in paths, holds no content
-        self.blocks: list[tuple[tuple[int, ...], tuple[str, ...], str, bool]] = []
+        self.blocks: list[_Block] = []
+        self.beside: set[int] = set()
+        self.articles: set[int] = set()
         self.parts: list[str] = []
         self.number = 0
 
@@ -66,7 +79,9 @@ class _Blocks(HTMLParser):
         if text and not (self.open and self.open[-1][3]):
             shown = [e for e in self.open if e[0] not in INLINE]
             linked = any(e[0] == "a" for e in self.open)
-            self.blocks.append((tuple(e[1] for e in shown), tuple(e[2] for e in shown), text, linked))
+            marked = frozenset(e[1] for e in self.open if e[1] in self.beside)
+            self.blocks.append(_Block(tuple(e[1] for e in shown), tuple(e[2] for e in shown), text, linked, marked,
+                                      any(e[0] == "h1" for e in shown)))
 
     def close(self) -> None:
         super().close()
@@ -94,13 +109,18 @@ class _Blocks(HTMLParser):
                 if name not in INLINE and not (ends and name not in _LISTS):
                     break
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower() if attrs else ""
+        self.number += 1
+        beside = tag == "form"
+        if not beside and attrs and tag not in ("html", "body", "article", "main"):
+            beside = not BOILERPLATE.isdisjoint(_WORDS.findall(marks)) or any(k == "hidden" for k, _ in attrs)
+        if tag == "header" and not beside:  # of the page, not of an article
+            beside = not any(e[0] in ("article", "main") for e in self.open)
+        if beside:
+            self.beside.add(self.number)
+        if tag in ("article", "main"):
+            self.articles.add(self.number)
         # What holds no content has none further in either.
         hidden = bool(self.open and self.open[-1][3]) or tag in NEVER
-        if not hidden and attrs and tag not in ("html", "body", "article", "main"):
-            hidden = not BOILERPLATE.isdisjoint(_WORDS.findall(marks)) or any(k == "hidden" for k, _ in attrs)
-        if tag == "header" and not hidden:  # of the page, not of an article
-            hidden = not any(e[0] in ("article", "main") for e in self.open)
-        self.number += 1
         self.open.append((tag, self.number, f"{tag}.{marks}" if marks else tag, hidden))
 
     def handle_endtag(self, tag: str) -> None:
@@ -137,32 +157,30 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str, bool]]) -> dict[tuple[s
     return {p: a * (1 + b) * math.log1p(nodes[p]) for p, a, b in zip(paths, smoothed(length), smoothed(points))}
 
 
+def _content(blocks: list[_Block]) -> list[_Block]:
+    """The blocks on paths whose score reaches the threshold, half of the mean."""
+    scores = path_scores([(b.path, b.text, b.linked) for b in blocks])
+    threshold = sum(scores.values()) / max(1, len(scores)) / 2
+    return [b for b in blocks if scores[b.path] >= threshold]
+
+
 def main_text(html: str) -> str:
     """The article of one page; its blocks are joined by blank lines."""
     page = _Blocks()
     page.feed(html)
     page.close()
-    blocks = page.blocks
-    if not blocks:
+    blocks = [b for b in page.blocks if not b.beside]
+    content = _content(blocks)
+    if not content:
         return ""
-    scores = path_scores([(names, text, linked) for _, names, text, linked in blocks])
-    threshold = sum(scores.values()) / len(scores) / 2
-    # Text of content paths below every element.
-    held: dict[int, int] = defaultdict(int)
-    for elements, names, text, _ in blocks:
-        if scores[names] >= threshold:
-            for e in elements:
-                held[e] += len(text)
-    total = max(held.values(), default=0)
-    # The innermost element that still holds nearly all content.
-    around = None
-    for elements, names, _, _ in blocks:
-        if scores[names] >= threshold:
-            for e in elements:
-                if held[e] >= 0.9 * total and (around is None or e > around) and len(elements) > 1 and e != elements[-1]:
-                    around = e
-    return "\n\n".join(text for elements, names, text, _ in blocks
-                       if around is None and scores[names] >= threshold or around in elements)
+    # Elements around all content, from the root; a block's own element is no article.
+    around = [e for e in content[0].elements[:-1] if all(e in b.elements[:-1] for b in content)]
+    if not around:
+        return "\n\n".join(b.text for b in blocks)
+    # The title and the lead may stand before the element with the body.
+    titled = page.articles.union(*[b.elements[:-1] for b in blocks if b.title])
+    article = next((e for e in reversed(around) if e in titled), around[-1])
+    return "\n\n".join(b.text for b in blocks if article in b.elements)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

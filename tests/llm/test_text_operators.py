@@ -97,6 +97,19 @@ def test_article_without_what_surrounds_it(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("Short", 5)}
 
 
+BODY = "".join(f"<p>Paragraph {i} of the text, with commas, and more. It goes on, and on.</p>" for i in range(40))
+
+
+def test_title_lead_and_short_sections_belong_to_the_article():
+    menu = "<nav><a href=a>One</a></nav>"
+    for tag in ("article", "div"):
+        got = main_text.main_text(f"<body>{menu}<{tag}><h1>Title</h1><p>Lead</p><div>{BODY}</div></{tag}></body>")
+        assert got.startswith("Title\n\nLead\n\nParagraph 0") and "Paragraph 39" in got and "One" not in got
+    short = "<section><p>A short section, with a sentence of its own. And one more, to end.</p></section>"
+    got = main_text.main_text(f"<body>{menu}<div><section>{BODY}</section>{short}</div></body>")
+    assert got.startswith("Paragraph 0") and got.endswith("to end.")
+
+
 def invented(rng, good):
     words = ["".join(rng.choices("etaoinshr", k=rng.randrange(2, 9))) for _ in range(rng.randrange(20, 200))]
     if not good:

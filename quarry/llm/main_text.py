@@ -7,7 +7,8 @@ summed, smoothed over the paths beside it, and fused into one score.  Paths
 above the page's threshold mark the content; the smallest element that holds
 all of it, with its title, is taken to be the article, and the short paths
 (captions, list items) in it belong to it.  Elements whose
-class names them comments, sidebar and the like are left out.
+class names them comments, sidebar and the like are left out, unless most of
+the content is in them.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 # Elements whose text is never part of an article.
 NEVER = frozenset("head script style noscript template nav footer aside button select textarea dialog iframe svg object "
                   "menu".split())
-# Words in a class, id or role of elements beside the article.
+# Words in a class, id or role of elements beside the article; an element around it can have them too.
 BOILERPLATE = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
                         "consent cookie cookies disclaimer disqus footer masthead menu modal nav navbar navigation "
                         "newsletter notice notices overlay pagination popup promo promoted related respond responses "
@@ -164,12 +165,31 @@ def _content(blocks: list[_Block]) -> list[_Block]:
     return [b for b in blocks if scores[b.path] >= threshold]
 
 
+def _without_surroundings(blocks: list[_Block], articles: set[int]) -> list[_Block]:
+    """``blocks`` without those in elements beside the article.
+
+    An element with most of the content isn't beside it, unless the page has
+    its ``articles`` (elements that name themselves so) elsewhere: comments
+    can be longer than what they are about.
+    """
+    content = _content(blocks)
+    held: dict[int, int] = defaultdict(int)
+    for b in content:
+        for e in b.beside:
+            held[e] += len(b.text)
+    most = sum(len(b.text) for b in content) / 2
+    around = {e for e, n in held.items() if n > most}
+    if any(not b.beside and not articles.isdisjoint(b.elements) for b in blocks):
+        around &= {e for b in blocks if not articles.isdisjoint(b.elements) for e in b.beside}
+    return [b for b in blocks if b.beside <= around]
+
+
 def main_text(html: str) -> str:
     """The article of one page; its blocks are joined by blank lines."""
     page = _Blocks()
     page.feed(html)
     page.close()
-    blocks = [b for b in page.blocks if not b.beside]
+    blocks = _without_surroundings(page.blocks, page.articles)
     content = _content(blocks)
     if not content:
         return ""

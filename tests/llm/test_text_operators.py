@@ -110,6 +110,14 @@ def test_title_lead_and_short_sections_belong_to_the_article():
     assert got.startswith("Paragraph 0") and got.endswith("to end.")
 
 
+def test_element_with_most_of_the_content_is_not_beside_it():
+    aside = "<div class=sidebar><p>Sidebar text, long enough to be, well, text.</p></div>"
+    for start, end in (("<div class='content with-sidebar'>", "</div>"), ("<div class='post has-comments'>", "</div>"),
+                       ("<form action=x>", "</form>")):
+        got = main_text.main_text(f"<body>{start}<div>{BODY}</div>{aside}{end}<footer>Imprint</footer></body>")
+        assert got.startswith("Paragraph 0") and got.endswith("on, and on.") and got.count("Paragraph") == 40
+
+
 def invented(rng, good):
     words = ["".join(rng.choices("etaoinshr", k=rng.randrange(2, 9))) for _ in range(rng.randrange(20, 200))]
     if not good:

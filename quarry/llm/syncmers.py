@@ -4,9 +4,9 @@ A text is a sequence of words.  Of every ``K`` consecutive words the run is
 selected when the word with the smallest hash is the first or the last of
 them (a closed syncmer).  Whether a run is selected depends on its own words
 only, never on its neighbours, so a passage keeps its selected runs wherever
-it is moved to and whatever surrounds it.  The ``SKETCH`` smallest hashes of
-a text's selected runs are its fingerprint; comparing two fingerprints
-estimates which share of all selected runs both texts have.
+it is moved to and whatever surrounds it.  The hashes of all selected runs,
+in text order, are a text's fingerprint; comparing two fingerprints gives the
+share of selected runs that both texts have.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from quarry.llm.text import filled
 
 K = 4
-SKETCH = 64
 
 # Documents that one task puts in order, and limits for the number of such ranges (it is listed in the plan).
 RANGE_ROWS = 10_000
@@ -65,29 +64,20 @@ def anchors(text: Column) -> Column:
     return F.coalesce(_let(_word_hashes(text), of), F.array().cast("array<struct<position:int,hash:bigint>>"))
 
 
-def sketch(text: Column) -> Column:
-    """The ``SKETCH`` smallest distinct hashes of the selected runs of ``text``, ascending; empty for empty text."""
-    def of(h: Column) -> Column:
-        runs = F.transform(_selected(h), lambda i: F.xxhash64(F.slice(h, i + 1, K)))
-        return F.when(F.size(h) >= K, F.slice(F.array_sort(F.array_distinct(runs)), 1, SKETCH)) \
-            .when(F.size(h) > 0, F.array(F.xxhash64(h)))
-
-    return F.coalesce(_let(_word_hashes(text), of), F.array().cast("array<bigint>"))
+def fingerprint(text: Column) -> Column:
+    """The hashes of all anchors of ``text``, in text order, repeats included; empty for empty text."""
+    return anchors(text).getField("hash")
 
 
-def as_string(sketch_col: Column) -> Column:
-    """A sketch as text: 16 hexadecimal digits for each hash."""
-    return F.array_join(F.transform(sketch_col, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+def as_string(hashes: Column) -> Column:
+    """A fingerprint as text: 16 hexadecimal digits for each hash."""
+    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of selected runs that two sketched texts have in common, 0 to 1; two empty texts are alike.
-
-    Of the smallest hashes of both sketches together, the share that is in both.
-    """
-    both = _let(F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH),
-                lambda u: F.size(F.array_intersect(F.array_intersect(u, a), b)) / F.size(u))
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), F.lit(1.0)).otherwise(F.coalesce(both, F.lit(0.0)))
+    """Of the distinct selected runs of two fingerprinted texts, the share that is in both, 0 to 1; two empty texts are alike."""
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), F.lit(1.0)).otherwise(
+        F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
 
 
 def with_next_row(df: DataFrame, id_col: str, carried: list[str], ranges: int) -> DataFrame:
@@ -133,16 +123,17 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Null text is empty text; an empty table gives no rows.
     """
     own = docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))
-    own = own.withColumn("sketch", sketch(F.col("text")))
     ranges = min(MOST_RANGES, max(FEWEST_RANGES, docs.count() // RANGE_ROWS))
     third = F.floor(F.length("text") / 3).cast("int")
-    edited = (with_next_row(own, "id", ["text", "sketch"], ranges)
-              .select("id", F.length("text").cast("long").alias("n_chars"), "sketch", F.col("next.sketch").alias("next_sketch"),
+    # Only texts are shuffled; fingerprints, which are about as long, are made afterwards.
+    edited = (with_next_row(own, "id", ["text"], ranges)
+              .select("id", F.length("text").cast("long").alias("n_chars"), fingerprint(F.col("text")).alias("own"),
+                      fingerprint(F.col("next.text")).alias("following"),
                       F.concat(F.substring("text", F.lit(1), F.length("text") - third),
                                F.substring("next.text", F.lit(1), third)).alias("edited"))
-              .withColumn("edited_sketch", sketch(F.col("edited"))))
+              .withColumn("changed", fingerprint(F.col("edited"))))
     return edited.select(F.col("id").alias(id_col), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                         as_string(F.col("sketch")).alias("fingerprint"),
-                         as_string(F.col("edited_sketch")).alias("edited_fingerprint"),
-                         likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-                         likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+                         as_string(F.col("own")).alias("fingerprint"),
+                         as_string(F.col("changed")).alias("edited_fingerprint"),
+                         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+                         likeness(F.col("own"), F.col("following")).alias("near_next"))

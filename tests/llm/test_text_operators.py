@@ -17,12 +17,26 @@ def test_selected_runs_depend_on_their_own_words_only(spark, documents):
     words = [f"w{rng.randrange(200)}" for _ in range(120)]
     passage = " ".join(words[40:80])
     rows = documents([" ".join(words), passage, "a b", "", None, "中文没有空格", " ".join(words)]).select(
-        "doc_id", syncmers.anchors(F.col("text")).alias("a"), syncmers.sketch(F.col("text")).alias("s")).orderBy("doc_id").collect()
+        "doc_id", syncmers.anchors(F.col("text")).alias("a"), syncmers.fingerprint(F.col("text")).alias("s")).orderBy("doc_id").collect()
     whole, part = ({(a["position"], a["hash"]) for a in r["a"]} for r in rows[:2])
     assert {(p + 40, h) for p, h in part} == {(p, h) for p, h in whole if 40 <= p <= 80 - syncmers.K}
     assert 0.2 < len(whole) / len(words) < 0.8
     assert len(rows[2]["a"]) == 1 and rows[3]["a"] == rows[4]["a"] == [] and len(rows[5]["a"]) > 0
-    assert rows[0]["s"] == rows[6]["s"] == sorted({h for _, h in whole})[:syncmers.SKETCH]
+    assert rows[0]["s"] == rows[6]["s"] == [h for _, h in sorted(whole)]
+
+
+def test_long_texts_show_small_changes_and_short_shared_passages(documents):
+    rng = random.Random(3)
+    one, other = ([f"w{rng.randrange(10**6)}" for _ in range(20_000)] for _ in range(2))
+    changed = [f"new{i}" if i % 400 == 7 else w for i, w in enumerate(one)]
+    shared = other[:9000] + one[500:550] + other[9050:]
+    a, b, c = F.split("text", "#")[0], F.split("text", "#")[1], F.split("text", "#")[2]
+    texts = documents(["#".join(" ".join(words) for words in (one, changed, shared))]).select(
+        *[syncmers.fingerprint(t).alias(n) for n, t in (("a", a), ("b", b), ("c", c))])
+    row = texts.select("a", "b", syncmers.likeness(F.col("a"), F.col("b")).alias("near_changed"),
+                       syncmers.likeness(F.col("a"), F.col("c")).alias("near_shared")).first()
+    assert row["a"] != row["b"] and 0.95 < row["near_changed"] < 1
+    assert 0 < row["near_shared"] < 0.01
 
 
 def test_each_text_is_edited_with_the_next_one(documents):

@@ -28,10 +28,19 @@ _MAIL_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"[\s:#=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+_IBAN = re.compile(r"[\s:#=]{0,3}([A-Z]{2}[0-9]{2})")
+_IBAN_NEXT = re.compile(r" ?[A-Z0-9]")
+_WORD = re.compile(r"[A-Za-z0-9]")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
 _SECRET = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9+/_.~-]{16,}=*)""")
 
+# Characters of an account number, by its country code.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 # Words that announce a value; the value follows an equals sign or colon.
 _SECRET_CUES = ("api_key", "apikey", "access_key", "password", "passwd", "secret", "token")
 
@@ -45,9 +54,19 @@ def passes_luhn(digits: list[int]) -> bool:
     return (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
 
 
+def _iban_end(text: str, start: int) -> int | None:
+    """End of the account number at ``start``, by its country's length; of an unlisted country, the longest that ends with a word."""
+    ends = [start + 4]
+    while len(ends) <= 30 and (m := _IBAN_NEXT.match(text, ends[-1])):
+        ends.append(m.end())
+    length = _IBAN_LENGTHS.get(text[start:start + 2])
+    fits = ends[length - 4:length - 3] if length else ends[:10:-1]
+    return next((end for end in fits if not _WORD.match(text, end)), None)
+
+
 def _valid_iban(text: str) -> bool:
     code = text.replace(" ", "")
-    return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+    return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
 @cache
@@ -102,7 +121,9 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 take("login", m.start(), m.end(), True)
         elif anchor == "iban":
             if last >= resume["iban"] and (m := _IBAN.match(text, last + 1)):
-                take("iban", m.start(1), m.end(1), _valid_iban(m[1]))
+                start = m.start(1)
+                end = _iban_end(text, start)
+                take("iban", start, end or m.end(), end is not None and _valid_iban(text[start:end]))
         elif last >= resume["secret"] and (m := _SECRET.match(text, last + 1)):
             take("secret", m.start(1), m.end(1), any(c.isdigit() for c in m[1]))
     return [(KINDS[k], start, end) for k, start, end in sorted(found)]

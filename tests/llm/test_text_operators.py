@@ -96,6 +96,15 @@ def test_announced_identifiers(documents):
     assert found[3:] == [[], [], [], []]
 
 
+def test_account_ends_at_the_length_of_its_country():
+    # Published sample accounts; the text around them is made up for the test.
+    for account in ("DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "NO9386011117947", "GB29 NWBK 6016 1331 9268 19"):
+        for after in ("", ".", " BIC COBADEFFXXX", " 12 EUR", " A", "\n"):
+            assert ("iban", 6, 6 + len(account)) in personal_data.find_spans(f"IBAN: {account}{after}")
+        assert "iban" not in {s[0] for s in personal_data.find_spans(f"IBAN: {account}7")}
+    assert "iban" not in {s[0] for s in personal_data.find_spans("IBAN: DE88370400440532013000 BIC")}
+
+
 PAGE = """<html><head><title>x</title><script>var a = "</p>";</script></head><body><header><h1>Site name</h1></header>
 <div id="cookie-notice">We use cookies, accept?</div><div class="menu"><ul><li><a href=a>One</a><li><a href=b>Two</a></ul></div>
 <div id=wrap><div class="post"><h2>Title of it</h2><p>A first paragraph, with text &amp; more. It goes on.<p><b>Second   para&nbsp;graph</b>; has<br>text.</p>

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (exact_dedup, main_text, mixing, packing, personal_data, quality, sharding, simhash, syncmers,
+from quarry.llm import (compression, exact_dedup, main_text, mixing, packing, personal_data, quality, sharding, simhash, syncmers,
                         urls)
 from quarry.llm.text import filled
 
@@ -94,6 +94,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                         personal_data.listed(F.col("spans")).alias("spans"))
 
 
+def judged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the rules on words, repeats and compression."""
+    return compression.judge_texts(_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(_table(spark, data_dir, "pages"))

@@ -27,6 +27,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quarry.llm.text import filled
 
@@ -42,34 +43,54 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|
 # Longer texts are encoded in parts of about this many characters.
 PART_CHARS = 1 << 18
 # A space between two other characters always starts a new word, so text may be cut before it.
+LONG_SPACE = 1 << 16
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")  # more than the fast encoder can take at once
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
 
+class Encoder:
+    """Encodes text as a byte-level BPE ``tokenizers`` JSON file says, mostly with the faster ``tiktoken``."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        if spec["model"]["type"] != "BPE" or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+            raise ValueError(f"{path} is no byte-level BPE vocabulary")
+        # Such files write a byte as itself where it is printable, and else as the next character from 256 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self.special}
+        self.fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.exact = Tokenizer.from_file(path)
+        names = sorted(self.special, key=len, reverse=True)
+        self.around_special = re.compile(f"({'|'.join(map(re.escape, names))})") if names else None
+
+    def ids(self, text: str) -> np.ndarray:
+        """Token ids of ``text`` as unsigned 32-bit numbers; a special token's name in the text is that token."""
+        found: list[int] = []
+        for part in self.around_special.split(text) if self.around_special else [text]:
+            if part in self.special:
+                found.append(self.special[part])
+                continue
+            start = 0
+            while start < len(part):
+                cut = _BEFORE_WORD.search(part, start + PART_CHARS) if len(part) - start > PART_CHARS else None
+                end = cut.start() if cut else len(part)
+                piece = part[start:end]
+                if end - start >= LONG_SPACE and _LONG_SPACE.search(piece):
+                    found += self.exact.encode(piece, add_special_tokens=False).ids
+                else:
+                    found += self.fast.encode_ordinary(piece)
+                start = end
+        return np.array(found, "<u4")
+
+
 @lru_cache(maxsize=2)
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The vocabulary of a byte-level BPE ``tokenizers`` JSON file, for the faster ``tiktoken``; both give the same ids."""
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    if spec["model"]["type"] != "BPE" or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
-        raise ValueError(f"{path} is no byte-level BPE vocabulary")
-    # Such files write a byte as itself where it is printable, and else as the next character from 256 on.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in spec["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
-def encode(encoding: tiktoken.Encoding, text: str) -> bytes:
-    """Token ids of ``text`` as little-endian unsigned 32-bit numbers; names of special tokens are ordinary text."""
-    ids, start = [], 0
-    while start < len(text):
-        cut = _BEFORE_WORD.search(text, start + PART_CHARS) if len(text) - start > PART_CHARS else None
-        end = cut.start() if cut else len(text)
-        ids += encoding.encode_ordinary(text[start:end])
-        start = end
-    return np.array(ids, "<u4").tobytes()
+def load_encoder(path: str) -> Encoder:
+    """The encoder of a vocabulary file, loaded once for each Python process."""
+    return Encoder(path)
 
 
 def plan_windows(lengths: list[int], window: int = WINDOW, shortest: int = SHORTEST_CONTEXT
@@ -152,7 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer)
+        encoder = load_encoder(tokenizer)
         # Numbers of different tasks never meet: the partition's number is in the upper bits.
         sequence_base = step_base = TaskContext.get().partitionId() << 33
         ids: list[int] = []
@@ -183,7 +204,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
             texts = batch.column(1)
             for at in range(0, len(texts), 256):
                 ids += batch.column(0).slice(at, 256).to_pylist()
-                new = [encode(encoding, t) + end for t in texts.slice(at, 256).to_pylist()]
+                new = [encoder.ids(t).tobytes() + end for t in texts.slice(at, 256).to_pylist()]
                 tokens += new
                 size += sum(map(len, new)) // 4
                 if size >= run_tokens:

@@ -261,7 +261,8 @@ def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_
             found = Counter()
             for text in batch["text"]:
                 found.update(word.findall(text.encode().lower().decode()))  # bytes: only A-Z change
-            yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+            if found:
+                yield pd.DataFrame({"word": list(found), "n": list(found.values())})
 
     return (docs.select(filled(F.col(text_col)).alias("text")).mapInPandas(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))

@@ -19,14 +19,17 @@ def vocabulary():
 
 def test_token_ids_equal_those_of_the_tokenizer(vocabulary, monkeypatch):
     monkeypatch.setattr(packing, "PART_CHARS", 16)  # cut often
-    tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
-    encoding, rng = packing.load_encoding(vocabulary), random.Random(3)
+    tokenizer, encoder, rng = Tokenizer.from_file(vocabulary), packing.load_encoder(vocabulary), random.Random(3)
     parts = [" ", "  ", "\n", "\t", "\u00a0", "a", "Word", "é", "中", "12", "'s", "'", ".", "***", "<|endoftext|>", "🙂"]
     for _ in range(2000):
         text = "".join(rng.choices(parts, k=rng.randrange(40)))
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert packing.encode(encoding, text) == np.array(ids, "<u4").tobytes()
+        assert encoder.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + " " * 2_000_000 + "b", "x y " * 90_000 + " \n" * 100_000 + "<|endoftext|>"])
+def test_white_space_of_any_length_is_encoded(vocabulary, text):
+    expected = Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids
+    assert packing.load_encoder(vocabulary).ids(text).tolist() == expected
 
 
 @pytest.mark.parametrize("lengths", [[], [1], [2048], [5000, 1, 1], [300] * 40, list(range(1, 400)), [2047] * 9, [1] * 3000])
@@ -51,13 +54,13 @@ def test_steps_cost_about_the_same():
 
 
 def test_packed_documents_can_be_put_together(documents, vocabulary):
-    texts = [None, "", "word " * 5000, "a", *(f"text {i} " * i for i in range(60))]
+    texts = [None, "", "a <|endoftext|> b", " " * 2_000_000, "word " * 5000, "a", *(f"text {i} " * i for i in range(60))]
     docs = documents(texts).repartition(3)
     rows = packing.pack_documents(docs, vocabulary, run_tokens=4096).toPandas()
-    encoding = packing.load_encoding(vocabulary)
+    encoder = packing.load_encoder(vocabulary)
     for i, text in enumerate(texts):
         own = rows[rows.doc_id == i].sort_values("start")
-        whole = packing.encode(encoding, text or "") + np.array([1], "<u4").tobytes()
+        whole = encoder.ids(text or "").tobytes() + np.array([1], "<u4").tobytes()
         assert b"".join(own.ids) == whole and (own.doc_tokens == len(whole) // 4).all()
         assert own.start.tolist() == [0, *own.length.cumsum()[:-1]]
     for _, own in rows.sort_values("offset").groupby("sequence_id"):

@@ -3,21 +3,23 @@
 Blocks of an article share their path of tags from the root, and so do the
 items of a menu, but an article's paths carry far more text and punctuation
 per node.  For each page the text length and punctuation of every path are
-summed, smoothed over the paths beside it, and fused into one score.  Paths
-above the page's threshold mark the content; the smallest element that holds
-all of it, with its title, is taken to be the article, and the short paths
-(captions, list items) in it belong to it.  Elements whose
-class names them comments, sidebar and the like are left out, unless most of
-the content is in them.
+summed, smoothed over the paths beside it, and fused into one score.  Blocks
+on paths above the page's threshold are the content.  Short blocks (titles,
+captions, list items) score low wherever they are, so they are kept where
+they stand next to the content, in the smallest element that holds all of it.
+
+Names of classes are a hint only: they lower the score of a path, or mark what
+lies beside the article (comments, sidebars), unless most of the content is there.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -33,123 +35,169 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "strike strong sub sup time tt u var wbr".split())
 # Elements whose text is never part of an article.
 NEVER = frozenset("head script style noscript template nav footer aside button select textarea dialog iframe svg object "
-                  "menu".split())
-# Words in a class, id or role of elements beside the article; an element around it can have them too.
-BOILERPLATE = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
-                        "consent cookie cookies disclaimer disqus footer masthead menu modal nav navbar navigation "
-                        "newsletter notice notices overlay pagination popup promo promoted related respond responses "
-                        "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split())
+                  "menu title".split())
+# The only elements in a head; any other ends it, whether it was closed or not.
+IN_HEAD = frozenset("title meta link style script base noscript template".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Names of elements beside an article, and names that only make it less likely that an element is part of one.
+BESIDE = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent "
+                   "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter pagination respond "
+                   "responses sidebar signup sponsor sponsored subscribe toolbar topbar".split())
+DOUBTFUL = frozenset("disclaimer notice notices overlay popup promo promoted related share sharing social widget".split())
+# Words that go with those in a name without changing what it means.
+_LAYOUT = frozenset("area bar block body box button buttons container content form group holder icons inner items left links "
+                    "list main outer page panel posts right row section site text thread top wrap wrapper".split())
+_DOUBT = 0.25
 # An open element that a start tag ends: text blocks end each other, and so do items and cells.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
          "option": {"option"}}
 _LISTS = frozenset("ul ol dl table select".split())
-_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[a-z]{2,}")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
+_COPYRIGHT = re.compile(r"\W*(©|\(c\) *\d|copyright\b|all rights reserved)", re.IGNORECASE)
+
+
+class _Element(NamedTuple):
+    tag: str
+    parent: int
+    path: int
+    hidden: bool  # holds no content, nor does anything in it
 
 
 class _Block(NamedTuple):
-    elements: tuple[int, ...]  # numbers of the open elements, from the root
-    path: tuple[str, ...]  # their names
+    element: int
+    path: int
     text: str
-    linked: bool
-    beside: frozenset[int]  # open elements that seem to lie beside the article
-    title: bool
+    linked: bool  # most of it is links
 
 
-class _Blocks(HTMLParser):
-    """The text blocks of a page, and the numbers of elements that seem to lie beside the article."""
+def _named_after(marks: str, names: frozenset[str]) -> bool:
+    """Whether a class, id or role says no more than one of ``names``: "share-buttons" does, "share-prices" says more."""
+    for mark in marks.split():
+        words = set(_WORDS.findall(mark))
+        if not words.isdisjoint(names) and words <= BESIDE | DOUBTFUL | _LAYOUT:
+            return True
+    return False
 
-    def __init__(self):
+
+class _Page(HTMLParser):
+    """The text blocks of a page in order, and which of them each element holds.
+
+    Elements and paths are numbered and know their parent, so a page takes
+    time and memory in proportion to its length, however deep its tags are nested.
+    """
+
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, str, bool]] = []  # tag, number, name in paths, holds no content
+        self.elements = [_Element("", -1, 0, False)]
+        self.open = [0]
+        self.open_tags: Counter[str] = Counter()
+        self.held: dict[int, list[int]] = {0: [0, 0]}  # first block of an element, and the one after its last
+        self.paths: dict[tuple[int, str], int] = {}
+        self.doubt = [1.0]  # by path: what names say about it
         self.blocks: list[_Block] = []
-        self.beside: set[int] = set()
+        self.beside: list[int] = []
         self.articles: set[int] = set()
         self.parts: list[str] = []
-        self.number = 0
+        self.link_depth = self.link_chars = 0
+        self.feed(html)
+        self.close()
+        self.end_block()
+        self._close_from(0)
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers aren't needed."""
         return j
 
     def end_block(self) -> None:
-        if not self.parts:
-            return
-        text = " ".join("".join(self.parts).split())
-        self.parts.clear()
-        if text and not (self.open and self.open[-1][3]):
-            shown = [e for e in self.open if e[0] not in INLINE]
-            linked = any(e[0] == "a" for e in self.open)
-            marked = frozenset(e[1] for e in self.open if e[1] in self.beside)
-            self.blocks.append(_Block(tuple(e[1] for e in shown), tuple(e[2] for e in shown), text, linked, marked,
-                                      any(e[0] == "h1" for e in shown)))
-
-    def close(self) -> None:
-        super().close()
-        self.end_block()
-
-    def _drop_from(self, at: int) -> None:
-        """Close the element at ``at`` and all in it, unless they are inline; those go on in the next block."""
-        self.open[at:] = [e for e in self.open[at:] if e[0] in INLINE and e[0] != "a"] if at else []
+        if self.parts:
+            text = " ".join("".join(self.parts).split())
+            if text:
+                at = self.open[-1]
+                self.blocks.append(_Block(at, self.elements[at].path, text, self.link_chars * 2 > len(text)))
+            self.parts.clear()
+        self.link_chars = 0
+
+    def _close_from(self, place: int) -> None:
+        for e in self.open[place:]:
+            self.held[e][1] = len(self.blocks)
+            self.open_tags[self.elements[e].tag] -= 1
+        del self.open[place:]
+        if self.link_depth > len(self.open):
+            self.link_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID:
-            if tag == "br":
+        if self.elements[self.open[-1]].tag == "head" and tag not in IN_HEAD:
+            self._close_from(len(self.open) - 1)
+        if tag in INLINE:
+            if tag == "a":
+                self.link_depth = len(self.open)
+            elif tag == "br":
                 self.parts.append("\n")
-            elif tag == "hr":
-                self.end_block()
             return
-        if tag not in INLINE:
-            self.end_block()
-            ends = _ENDS.get(tag, set())
-            for at in range(len(self.open) - 1, -1, -1):
-                name = self.open[at][0]
-                if name == "p" or name in ends:
-                    self._drop_from(at)
+        self.end_block()
+        if tag in VOID:
+            return
+        ends = _ENDS.get(tag, ())
+        if self.elements[self.open[-1]].tag == "p":
+            self._close_from(len(self.open) - 1)
+        if any(self.open_tags[t] for t in ends):
+            for place in range(len(self.open) - 1, 0, -1):
+                name = self.elements[self.open[place]].tag
+                if name in ends:
+                    self._close_from(place)
                     break
-                if name not in INLINE and not (ends and name not in _LISTS):
+                if name in _LISTS:
                     break
+        parent, number = self.open[-1], len(self.elements)
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower() if attrs else ""
-        self.number += 1
-        beside = tag == "form"
-        if not beside and attrs and tag not in ("html", "body", "article", "main"):
-            beside = not BOILERPLATE.isdisjoint(_WORDS.findall(marks)) or any(k == "hidden" for k, _ in attrs)
-        if tag == "header" and not beside:  # of the page, not of an article
-            beside = not any(e[0] in ("article", "main") for e in self.open)
-        if beside:
-            self.beside.add(self.number)
+        above = self.elements[parent]
+        key = above.path, f"{tag}.{marks}"
+        if key not in self.paths:
+            self.paths[key] = len(self.doubt)
+            self.doubt.append(self.doubt[above.path] * (_DOUBT if marks and _named_after(marks, DOUBTFUL) else 1))
         if tag in ("article", "main"):
-            self.articles.add(self.number)
-        # What holds no content has none further in either.
-        hidden = bool(self.open and self.open[-1][3]) or tag in NEVER
-        self.open.append((tag, self.number, f"{tag}.{marks}" if marks else tag, hidden))
+            self.articles.add(number)
+        elif tag == "form" or (tag == "header" and not (self.open_tags["article"] or self.open_tags["main"])) or (
+                attrs and tag not in ("html", "body") and (_named_after(marks, BESIDE) or any(k == "hidden" for k, _ in attrs))):
+            self.beside.append(number)
+        self.elements.append(_Element(tag, parent, self.paths[key], above.hidden or tag in NEVER))
+        self.held[number] = [len(self.blocks), 0]
+        self.open.append(number)
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                if tag in INLINE:
-                    del self.open[at]
-                else:
-                    self.end_block()
-                    self._drop_from(at)
-                return
-            if tag in INLINE and self.open[at][0] not in INLINE:
-                return
+        if tag in INLINE:
+            if tag == "a":
+                self.link_depth = 0
+        elif self.open_tags[tag] > 0:
+            self.end_block()
+            place = len(self.open) - 1
+            while self.elements[self.open[place]].tag != tag:
+                place -= 1
+            self._close_from(place)
 
     def handle_data(self, data: str) -> None:
-        self.parts.append(data)
+        top = self.elements[self.open[-1]]
+        if top.tag == "head" and not data.isspace():
+            self._close_from(len(self.open) - 1)
+            top = self.elements[self.open[-1]]
+        if not top.hidden:
+            self.parts.append(data)
+            if self.link_depth:
+                self.link_chars += len(data)
 
 
-def path_scores(blocks: list[tuple[tuple[str, ...], str, bool]]) -> dict[tuple[str, ...], float]:
+def path_scores(blocks: list[tuple[int, str, bool]]) -> dict[int, float]:
     """Score of every tag path from its blocks (path, text, linked): text and punctuation per node, smoothed and fused."""
-    length, points, nodes = defaultdict(float), defaultdict(float), defaultdict(int)
+    length, points, nodes = Counter(), Counter(), Counter()
     for path, text, linked in blocks:
         nodes[path] += 1
         length[path] += 0 if linked else len(text)
         points[path] += 0 if linked else len(_PUNCTUATION.findall(text))
     paths = list(nodes)  # in page order
 
-    def smoothed(total: dict) -> list[float]:
+    def smoothed(total: Counter) -> list[float]:
         ratio = [total[p] / nodes[p] for p in paths]
         return [sum(w * ratio[j] for j, w in ((i - 1, 1), (i, 2), (i + 1, 1)) if 0 <= j < len(paths))
                 / sum(w for j, w in ((i - 1, 1), (i, 2), (i + 1, 1)) if 0 <= j < len(paths)) for i in range(len(paths))]
@@ -158,49 +206,98 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str, bool]]) -> dict[tuple[s
     return {p: a * (1 + b) * math.log1p(nodes[p]) for p, a, b in zip(paths, smoothed(length), smoothed(points))}
 
 
-def _content(blocks: list[_Block]) -> list[_Block]:
-    """The blocks on paths whose score reaches the threshold, half of the mean."""
-    scores = path_scores([(b.path, b.text, b.linked) for b in blocks])
+class _Counted:
+    """How many of some blocks lie between two places of a page."""
+
+    def __init__(self, chosen: list[int], size: int):
+        marks = [0] * (size + 1)
+        for i in chosen:
+            marks[i + 1] = 1
+        self.before = list(accumulate(marks))
+
+    def within(self, start: int, end: int) -> int:
+        return self.before[end] - self.before[start]
+
+
+def _content(page: _Page, among: list[int]) -> list[int]:
+    """Those of the blocks ``among`` whose path scores at least half of the mean."""
+    scores = path_scores([(b.path, b.text, b.linked) for b in map(page.blocks.__getitem__, among)])
+    scores = {p: s * page.doubt[p] for p, s in scores.items()}
     threshold = sum(scores.values()) / max(1, len(scores)) / 2
-    return [b for b in blocks if scores[b.path] >= threshold]
+    return [i for i in among if scores[page.blocks[i].path] >= threshold]
 
 
-def _without_surroundings(blocks: list[_Block], articles: set[int]) -> list[_Block]:
-    """``blocks`` without those in elements beside the article.
+def _without_surroundings(page: _Page) -> list[int]:
+    """The blocks that don't lie in an element beside the article.
 
     An element with most of the content isn't beside it, unless the page has
-    its ``articles`` (elements that name themselves so) elsewhere: comments
+    its articles (elements that name themselves so) elsewhere: comments
     can be longer than what they are about.
     """
-    content = _content(blocks)
-    held: dict[int, int] = defaultdict(int)
-    for b in content:
-        for e in b.beside:
-            held[e] += len(b.text)
-    most = sum(len(b.text) for b in content) / 2
-    around = {e for e, n in held.items() if n > most}
-    if any(not b.beside and not articles.isdisjoint(b.elements) for b in blocks):
-        around &= {e for b in blocks if not articles.isdisjoint(b.elements) for e in b.beside}
-    return [b for b in blocks if b.beside <= around]
+    everything = list(range(len(page.blocks)))
+    if not page.beside:
+        return everything
+    held = [0] * (len(everything) + 1)
+    for i in _content(page, everything):
+        held[i + 1] = len(page.blocks[i].text)
+    held = list(accumulate(held))
+    around = {e for e in page.beside if 2 * (held[page.held[e][1]] - held[page.held[e][0]]) > held[-1]}
+
+    def outside(elements: set[int]) -> list[int]:
+        depth = [0] * (len(everything) + 1)
+        for e in elements:
+            start, end = page.held[e]
+            depth[start] += 1
+            depth[end] -= 1
+        return [i for i, d in enumerate(accumulate(depth[:-1])) if not d]
+
+    clear = _Counted(outside(set(page.beside)), len(everything))
+    if articles := [a for a in page.articles if clear.within(*page.held[a])]:
+        around = {e for e in around if any(page.held[e][0] <= page.held[a][0] and page.held[a][1] <= page.held[e][1] for a in articles)}
+    return outside(set(page.beside) - around)
 
 
 def main_text(html: str) -> str:
     """The article of one page; its blocks are joined by blank lines."""
-    page = _Blocks()
-    page.feed(html)
-    page.close()
-    blocks = _without_surroundings(page.blocks, page.articles)
-    content = _content(blocks)
+    page = _Page(html)
+    blocks = _without_surroundings(page)
+    content = _content(page, blocks)
     if not content:
         return ""
-    # Elements around all content, from the root; a block's own element is no article.
-    around = [e for e in content[0].elements[:-1] if all(e in b.elements[:-1] for b in content)]
-    if not around:
-        return "\n\n".join(b.text for b in blocks)
+    first, last = content[0], content[-1]
+    # Elements around all content, the smallest first; a block's own element is no article.
+    around, e = [], page.elements[page.blocks[first].element].parent
+    while e >= 0:
+        if page.held[e][1] > last:
+            around.append(e)
+        e = page.elements[e].parent
+    titles = [i for i in blocks if page.elements[page.blocks[i].element].tag == "h1"]
+    title = _Counted(titles, len(page.blocks))
     # The title and the lead may stand before the element with the body.
-    titled = page.articles.union(*[b.elements[:-1] for b in blocks if b.title])
-    article = next((e for e in reversed(around) if e in titled), around[-1])
-    return "\n\n".join(b.text for b in blocks if article in b.elements)
+    article = next((e for e in around if e in page.articles or title.within(*page.held[e])),
+                   around[0] if around else 0)
+    start, end = page.held[article]
+    inside = [i for i in blocks if start <= i < end]
+    strong = set(content)
+    if not page.articles.isdisjoint(around[around.index(article):] if around else ()):
+        # It says itself that it is an article: only what is in doubt goes.
+        return "\n\n".join(page.blocks[i].text for i in inside if i in strong or page.doubt[page.blocks[i].path] == 1)
+    # Elsewhere short blocks must be next to the content: after the title, between, or at the end of a smaller element than the page.
+    titled = [i for i in titles if start <= i < first]
+    begin = titled[-1] if titled else first
+    for i in reversed([i for i in inside if i < begin]):
+        if page.elements[page.blocks[i].element].tag not in HEADINGS:
+            break
+        begin = i
+    stop = last + 1 if page.elements[article].tag in ("", "html", "body") else end
+
+    def belongs(i: int) -> bool:
+        b = page.blocks[i]
+        if i > content[len(content) // 2] and len(b.text) < 200 and _COPYRIGHT.match(b.text):
+            return False
+        return i in strong or (begin <= i < stop and not b.linked and page.doubt[b.path] == 1)
+
+    return "\n\n".join(page.blocks[i].text for i in inside if belongs(i))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

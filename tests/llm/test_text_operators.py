@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -141,6 +142,42 @@ def test_element_with_most_of_the_content_is_not_beside_it():
         assert got.startswith("Paragraph 0") and got.endswith("on, and on.") and got.count("Paragraph") == 40
 
 
+def test_head_without_end_tag():
+    for start in ("<html><head><title>T</title>", "<html><head><meta charset=utf-8>", "<title>T</title>"):
+        for body in (f"<body><article>{BODY}</article>", f"<div>{BODY}</div>"):
+            got = main_text.main_text(start + body)
+            assert got.startswith("Paragraph 0") and got.count("Paragraph") == 40
+    assert main_text.main_text("<head>Just text, without any tags.").startswith("Just text")
+
+
+def test_names_that_say_more_than_a_listed_word():
+    section = "<section {}><p>Prices of shares rose, then fell.</p></section>"
+    for name in ("id=share-prices", "id=social-policy", "class='notice-periods wide'", "class=ad-hoc-networks"):
+        for tag in ("article", "div"):
+            got = main_text.main_text(f"<body><{tag}><div>{BODY}</div>{section.format(name)}<div>{BODY}</div></{tag}></body>")
+            assert "then fell" in got and got.count("Paragraph") == 80
+    for name in ("class=share-buttons", "id=related", "class='comment-list'", "class=cookie-notice"):
+        got = main_text.main_text(f"<body><article><div>{BODY}</div>{section.format(name)}</article></body>")
+        assert "then fell" not in got and got.count("Paragraph") == 40
+
+
+def test_page_without_article_element():
+    menu = "<ul><li><a href=a>Home</a><li><a href=b>Products and services</a></ul>"
+    for start, end in (("", ""), ("<div>", "</div>"), ("<div id=page><div>", "</div></div>")):
+        got = main_text.main_text(f"<body>{start}{menu}<h1>Title</h1><p>Lead</p>{BODY}<h2>More</h2><div>{BODY}</div>{menu}"
+                                  f"<div>&copy; 2024 Example Company</div>{end}</body>")
+        assert got.startswith("Title\n\nLead\n\nParagraph 0") and "More" in got and got.endswith("on, and on.")
+        assert got.count("Paragraph") == 80 and "Home" not in got and "Company" not in got
+
+
+def test_deeply_nested_pages_take_little_time():
+    for page in ("<div>" * 20_000 + BODY, "<div>Some text, here. " * 20_000, "<b>" * 20_000 + BODY, "<div><h1>t</h1>text, more. " * 8000,
+                 "<article>" * 20_000 + BODY):
+        before = time.process_time()
+        assert main_text.main_text(page)
+        assert time.process_time() - before < 10
+
+
 def invented(rng, good):
     words = ["".join(rng.choices("etaoinshr", k=rng.randrange(2, 9))) for _ in range(rng.randrange(20, 200))]
     if not good:

@@ -23,7 +23,10 @@ def test_selected_runs_depend_on_their_own_words_only(spark, documents):
     assert {(p + 40, h) for p, h in part} == {(p, h) for p, h in whole if 40 <= p <= 80 - syncmers.K}
     assert 0.2 < len(whole) / len(words) < 0.8
     assert len(rows[2]["a"]) == 1 and rows[3]["a"] == rows[4]["a"] == [] and len(rows[5]["a"]) > 0
-    assert rows[0]["s"] == rows[6]["s"] == [h for _, h in sorted(whole)]
+    assert rows[0]["s"] == rows[6]["s"] and len(rows[0]["s"]) == len(whole)
+    # All entries of the passage but its last, which names an anchor outside it, are in the whole text, in the same order.
+    inner = rows[1]["s"][:-1]
+    assert any(rows[0]["s"][i:i + len(inner)] == inner for i in range(len(whole)))
 
 
 def test_long_texts_show_small_changes_and_short_shared_passages(documents):
@@ -40,6 +43,25 @@ def test_long_texts_show_small_changes_and_short_shared_passages(documents):
     assert 0 < row["near_shared"] < 0.01
 
 
+def test_likeness_depends_on_the_order_of_passages(documents):
+    rng = random.Random(4)
+    parts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(6)]
+    a, b = F.split("text", "#")[0], F.split("text", "#")[1]
+    for other, low, high in ((parts, 1, 1), (parts[3:] + parts[:3], 0.9, 0.999), (parts[::-1], 0.6, 0.97)):
+        docs = documents([" ".join(parts) + "#" + " ".join(other)])
+        assert low <= docs.select(syncmers.likeness(syncmers.fingerprint(a), syncmers.fingerprint(b))).first()[0] <= high
+
+
+def test_rows_that_share_an_id_have_an_order(documents, monkeypatch):
+    monkeypatch.setattr(syncmers, "FEWEST_RANGES", 5)
+    rng = random.Random(6)
+    rows = [(rng.choice([None, 1, 2, -3]), " ".join(f"w{rng.randrange(50)}" for _ in range(rng.randrange(40)))) for _ in range(60)]
+    docs = documents(rows + rows[:3])
+    expected = sorted(syncmers.compare_with_edits(docs.coalesce(1)).collect(), key=str)
+    assert len(expected) == 63
+    assert sorted(syncmers.compare_with_edits(docs.orderBy(F.rand(1)).repartition(7)).collect(), key=str) == expected
+
+
 def test_each_text_is_edited_with_the_next_one(documents):
     rng = random.Random(1)
     texts = {i * 7 - 30: " ".join(f"w{rng.randrange(500)}é" for _ in range(rng.randrange(60))) for i in range(40)}

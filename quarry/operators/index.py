@@ -20,6 +20,11 @@ counts as complete only when all five tables were committed (``_SUCCESS``)
 and its settings equal the requested ones; anything else is ignored and a
 new build folder is written, so a reader never mixes an old partial index
 with new tables, and nothing is deleted.
+
+An updated index (see ``quarry.operators.index_update``) names an older build
+as its ``base``.  Its postings, doc_stats and docstore hold only new and
+replaced passages, ``removed`` lists the passages of the base that no longer
+count, and both are merged when the index is read.
 """
 
 from __future__ import annotations
@@ -43,7 +48,7 @@ from quarry.session import list_dirs, materialize, path_exists, remove_stored, w
 TABLES = ("postings", "lexicon", "doc_stats", "docstore", "stats")
 TEXT_MAX_LEN = 2048
 # Version of the on-disk layout; part of the settings, so older layouts are rebuilt.
-LAYOUT = "postings-and-docstore-bucketed-by-docno-v2"
+LAYOUT = "postings-and-docstore-bucketed-by-docno-v3"
 # Passages per postings bucket (about 10-20 M postings), and the most buckets an index gets.
 PASSAGES_PER_BUCKET = 200_000
 MAX_BUCKETS = 100_000
@@ -58,7 +63,7 @@ class Index:
     """The five index tables plus the analyzer that produced them.
 
     ``buckets`` is the number of docno buckets of a saved index's postings
-    (None for an index computed on the fly).
+    (None for an index computed on the fly or merged from two builds).
     """
 
     postings: DataFrame
@@ -197,6 +202,16 @@ def bucketed_table_name(build_dir: str, table: str) -> str:
     return f"quarry_{table}_{hashlib.sha256(build_dir.encode('utf-8')).hexdigest()[:16]}"
 
 
+def write_bucketed(df: DataFrame, build_dir: str, table: str, n_buckets: int) -> None:
+    """Write the postings or the docstore of a build; ``df`` has ``n_buckets`` partitions by docno."""
+    writer = df.write.format("parquet").bucketBy(n_buckets, "docno").option("path", f"{build_dir}/{table}")
+    if table == "postings":
+        writer = writer.sortBy("term", "docno").option("parquet.block.size", POSTINGS_ROW_GROUP_BYTES)
+    else:
+        writer = writer.sortBy("docno")
+    writer.saveAsTable(bucketed_table_name(build_dir, table))
+
+
 def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyzer: Analyzer,
                 text_max_len: int = TEXT_MAX_LEN, source: str = "",
                 limits: Limits = DEFAULT_LIMITS, n_buckets: int | None = None) -> str:
@@ -228,16 +243,9 @@ def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyz
     analyzed = spark.table(stored_table)
     try:
         # Docnos are unique by now: grouping by the bucket column only keeps the scan bucketed.
-        (analyzed.select("docno", "text").dropDuplicates(["docno"])
-         .write.format("parquet").bucketBy(n_buckets, "docno").sortBy("docno")
-         .option("path", f"{build_dir}/docstore")
-         .saveAsTable(bucketed_table_name(build_dir, "docstore")))
+        write_bucketed(analyzed.select("docno", "text").dropDuplicates(["docno"]), build_dir, "docstore", n_buckets)
         doc_stats_from(analyzed).write.parquet(f"{build_dir}/doc_stats")
-        (postings_from(analyzed, analyzer, limits, n_buckets)
-         .write.format("parquet").bucketBy(n_buckets, "docno").sortBy("term", "docno")
-         .option("parquet.block.size", POSTINGS_ROW_GROUP_BYTES)
-         .option("path", f"{build_dir}/postings")
-         .saveAsTable(bucketed_table_name(build_dir, "postings")))
+        write_bucketed(postings_from(analyzed, analyzer, limits, n_buckets), build_dir, "postings", n_buckets)
     finally:
         spark.sql(f"DROP TABLE {stored_table}")
         remove_stored(spark, stored)
@@ -245,30 +253,54 @@ def write_index(spark: SparkSession, passages: DataFrame, build_dir: str, analyz
     lexicon_from(postings).sortWithinPartitions("term").write.parquet(f"{build_dir}/lexicon")
     stats = collection_stats(spark.read.parquet(f"{build_dir}/doc_stats"),
                              spark.read.parquet(f"{build_dir}/lexicon"))
-    settings = index_settings(analyzer, text_max_len, source)
+    write_stats(stats, build_dir, index_settings(analyzer, text_max_len, source), n_buckets)
+    return build_dir
+
+
+def write_stats(stats: DataFrame, build_dir: str, settings: dict, n_buckets: int | None, base: str | None = None) -> None:
+    """Write the one row that makes a build complete, after all its other tables."""
     (stats.withColumn("settings", F.lit(_settings_json(settings)))
      .withColumn("built_at", F.lit(time.time()))
-     .withColumn("postings_buckets", F.lit(n_buckets))
+     .withColumn("postings_buckets", F.lit(n_buckets).cast("int"))
+     .withColumn("base", F.lit(base).cast("string"))
      .coalesce(1).write.parquet(f"{build_dir}/stats"))
-    return build_dir
 
 
 def read_index(spark: SparkSession, build_dir: str, analyzer: Analyzer) -> Index:
     t = {name: spark.read.parquet(f"{build_dir}/{name}") for name in ("lexicon", "doc_stats", "stats")}
-    n_buckets = int(t["stats"].select("postings_buckets").first()[0])
+    n_buckets, base = t["stats"].select("postings_buckets", "base").first()
+    stats = t["stats"].select("n_docs", "n_tokens", "n_terms", "n_postings", "avg_dl")
+    if base is not None:
+        return _merged(spark, build_dir, read_index(spark, base, analyzer), t["lexicon"], stats)
     postings = spark.table(_register(spark, build_dir, "postings", "term STRING, docno STRING, tf INT, dl INT",
                                      "term, docno", n_buckets))
     docstore = spark.table(_register(spark, build_dir, "docstore", "docno STRING, text STRING", "docno", n_buckets))
-    stats = t["stats"].select("n_docs", "n_tokens", "n_terms", "n_postings", "avg_dl")
     return Index(postings, t["lexicon"], t["doc_stats"], docstore, stats, analyzer, build_dir, buckets=n_buckets)
 
 
+def _merged(spark: SparkSession, build_dir: str, base: Index, lexicon: DataFrame, stats: DataFrame) -> Index:
+    """The index of an update: what is left of its base, and the passages that came since."""
+    removed = broadcast_if_small(spark.read.parquet(f"{build_dir}/removed"))
+
+    def merged(name: str) -> DataFrame:
+        kept = getattr(base, name).join(removed, "docno", "left_anti")
+        return kept.unionByName(spark.read.parquet(f"{build_dir}/{name}"))
+
+    return Index(merged("postings"), lexicon, merged("doc_stats"), merged("docstore"), stats, base.analyzer, build_dir)
+
+
 def is_complete(spark: SparkSession, build_dir: str, settings: dict) -> bool:
-    """All five tables committed and built with exactly ``settings``."""
-    if not all(path_exists(spark, f"{build_dir}/{name}/_SUCCESS") for name in TABLES):
+    """All five tables committed and built with exactly ``settings``; of an update, those of its base too."""
+    if not _committed(spark, build_dir):
         return False
-    row = spark.read.parquet(f"{build_dir}/stats").select("settings").first()
-    return row is not None and row["settings"] == _settings_json(settings)
+    row = spark.read.parquet(f"{build_dir}/stats").select("settings", "base").first()
+    if row is None or row["settings"] != _settings_json(settings):
+        return False
+    return row["base"] is None or _committed(spark, row["base"])
+
+
+def _committed(spark: SparkSession, build_dir: str) -> bool:
+    return all(path_exists(spark, f"{build_dir}/{name}/_SUCCESS") for name in TABLES)
 
 
 def find_complete(spark: SparkSession, index_root: str, settings: dict) -> str | None:
@@ -289,6 +321,10 @@ def _digest(settings: dict) -> str:
     return hashlib.sha256(_settings_json(settings).encode("utf-8")).hexdigest()[:16]
 
 
+def new_build_dir(index_root: str, settings: dict) -> str:
+    return f"{index_root.rstrip('/')}/build-{_digest(settings)}-{uuid.uuid4().hex[:12]}"
+
+
 def build_or_load(spark: SparkSession, passages: DataFrame, index_root: str,
                   analyzer: Analyzer = Analyzer(), text_max_len: int = TEXT_MAX_LEN,
                   source: str = "", limits: Limits = DEFAULT_LIMITS) -> tuple[Index, bool]:
@@ -302,7 +338,7 @@ def build_or_load(spark: SparkSession, passages: DataFrame, index_root: str,
     found = find_complete(spark, index_root, settings)
     if found is not None:
         return read_index(spark, found, analyzer), True
-    build_dir = f"{index_root.rstrip('/')}/build-{_digest(settings)}-{uuid.uuid4().hex[:12]}"
+    build_dir = new_build_dir(index_root, settings)
     write_index(spark, passages, build_dir, analyzer, text_max_len, source, limits)
     return read_index(spark, build_dir, analyzer), False
 

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from quarry.config import Analyzer, EvalParams, RerankParams, Rm3Params
 from quarry.functions import sql_fragments as sq
 from quarry.functions import text as text_fn
-from quarry.operators import analysis, diagnostics, evaluation, expansion, retrieval, runs, significance, topics as topic_ops
+from quarry.operators import analysis, diagnostics, evaluation, expansion, proximity, retrieval, runs, significance
+from quarry.operators import topics as topic_ops
 from quarry.operators.index import Index, build_or_load
 from quarry.operators.rerank import cross_encoder_scorer, pair_score as score_pairs, rerank as rerank_op
 from quarry.operators.rerank import rerank_candidates as candidates_op, term_overlap_scorer
@@ -252,6 +253,13 @@ def search_bm25_rm3_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
                                             scorer_for(spark, data_dir))
 
 
+def search_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best 1000 passages per topic by BM25 and by how closely the query's neighbouring words stand together."""
+    idx = corpus_index(spark, data_dir)
+    positions = proximity.saved_positions(spark, idx, load(spark, data_dir, "passages"))
+    return proximity.search_proximity(idx, positions, _topics(spark, data_dir))
+
+
 def search_free_text(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
     """BM25 over the whole corpus for one raw string.
 

@@ -182,16 +182,17 @@ def most_copies(passages: DataFrame) -> int:
     return int(row["m"] or 0)
 
 
-def _register(spark: SparkSession, build_dir: str, table: str, columns: str, sort: str, n_buckets: int) -> str:
-    """Register a docno-bucketed table of ``build_dir`` in the session catalog; returns its name.
+def register_bucketed(spark: SparkSession, folder: str, columns: str, sort: str, n_buckets: int) -> str:
+    """Register a table bucketed by docno that was saved in ``folder`` in the session catalog; returns its name.
 
     The bucketing spec tells the planner how the files are partitioned, which
     lets scoring skip its shuffle and lets docno filters read only the
     matching buckets.  The catalog holds only metadata; the files stay in
     the index folder.
     """
-    name = bucketed_table_name(build_dir, table)
-    location = f"{build_dir}/{table}".replace("'", "\\'")
+    build_dir, table = folder.rstrip("/").rsplit("/", 1)
+    name = bucketed_table_name(build_dir, table.split("-")[0])
+    location = folder.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
         f"CLUSTERED BY (docno) SORTED BY ({sort}) INTO {n_buckets} BUCKETS LOCATION '{location}'")
@@ -272,9 +273,9 @@ def read_index(spark: SparkSession, build_dir: str, analyzer: Analyzer) -> Index
     stats = t["stats"].select("n_docs", "n_tokens", "n_terms", "n_postings", "avg_dl")
     if base is not None:
         return _merged(spark, build_dir, read_index(spark, base, analyzer), t["lexicon"], stats)
-    postings = spark.table(_register(spark, build_dir, "postings", "term STRING, docno STRING, tf INT, dl INT",
-                                     "term, docno", n_buckets))
-    docstore = spark.table(_register(spark, build_dir, "docstore", "docno STRING, text STRING", "docno", n_buckets))
+    postings = spark.table(register_bucketed(spark, f"{build_dir}/postings", "term STRING, docno STRING, tf INT, dl INT",
+                                             "term, docno", n_buckets))
+    docstore = spark.table(register_bucketed(spark, f"{build_dir}/docstore", "docno STRING, text STRING", "docno", n_buckets))
     return Index(postings, t["lexicon"], t["doc_stats"], docstore, stats, analyzer, build_dir, buckets=n_buckets)
 
 

@@ -31,11 +31,12 @@ from quarry.operators.index import Index, build_or_load
 from quarry.operators.rerank import cross_encoder_scorer, pair_score as score_pairs, rerank as rerank_op
 from quarry.operators.rerank import rerank_candidates as candidates_op, term_overlap_scorer
 from quarry.plans import experiments, pipelines
-from quarry.session import fingerprint, path_exists, work_root
+from quarry.session import fingerprint, hadoop_fs, path_exists, work_root
 from quarry.sources import csv as csv_io
 from quarry.sources import tables
 from quarry.sources.tables import load, table_path
 from quarry.streaming import requests as req
+from quarry.streaming import sessions
 
 BASELINE = "bm25_base"
 RERANKED = "bm25_ce"
@@ -629,21 +630,44 @@ def resolve_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("request_id", "event_time", "mode", "method", "depth", "query", "status")
 
 
-def _stream(spark, data_dir, job, answer, schema):
-    """Answer what is new in the request log since the last call, and return all answers so far.
+def _stream_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where a stream keeps its answers and progress: one folder for each job, request log, corpus and topics.
 
-    Answers and progress are kept in one folder for each job, request log,
-    corpus and topics, so a call that failed is continued by the next one.
+    A call that failed is continued by the next one.  A log that is a folder
+    grows by new files and goes on in the same place; a log that is a single
+    file can only be replaced, and then starts anew.
     """
-    sources = [table_path(data_dir, "search_requests"), *(f"{p}|{fingerprint(spark, p)}" for p in (
-        table_path(data_dir, "passages"), table_path(data_dir, "topics"), table_path(data_dir, "qrels")))]
-    out = f"{work_root(spark)}/quarry/streams/{job}/{hashlib.sha256(repr(sources).encode()).hexdigest()[:16]}"
+    log = table_path(data_dir, "search_requests")
+    fs, p = hadoop_fs(spark, log)
+    one_file = fs.exists(p) and fs.getFileStatus(p).isFile()
+    read = [table_path(data_dir, name) for name in ("passages", "topics", "qrels")] + [log] * one_file
+    sources = [log, *(f"{path}|{fingerprint(spark, path)}" for path in read)]
+    return f"{work_root(spark)}/quarry/streams/{job}/{hashlib.sha256(repr(sources).encode()).hexdigest()[:16]}"
+
+
+def _stream(spark, data_dir, job, answer, schema):
+    """Answer what is new in the request log since the last call, and return all answers so far."""
+    out = _stream_dir(spark, data_dir, job)
     stream = req.request_stream(spark, table_path(data_dir, "search_requests"))
     q = req.run_stream(stream, _topics(spark, data_dir), f"{out}/answers", f"{out}/checkpoint", answer)
     q.awaitTermination()
     return req.read_answers(spark, f"{out}/answers", schema)
 
 
+def reworded_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: searches that reword the one before them in the same browser session."""
+    out = _stream_dir(spark, data_dir, "reworded_searches")
+
+    def stored() -> DataFrame | None:
+        return spark.read.schema(sessions.ANSWERS).parquet(f"{out}/answers") if path_exists(spark, f"{out}/answers") else None
+
+    stream = req.request_stream(spark, table_path(data_dir, "search_requests"))
+    req.run_stream(stream, _topics(spark, data_dir), f"{out}/answers", f"{out}/checkpoint",
+                   lambda batch: sessions.reworded(batch, stored()), partitions=("day", "batch_id")).awaitTermination()
+    answers = stored()
+    return sessions.latest_answers(spark.createDataFrame([], sessions.ANSWERS) if answers is None else answers)
+
+
 def serve_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: top passages for every BM25 and BM25+RM3 request."""
     idx = corpus_index(spark, data_dir)

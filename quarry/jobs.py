@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from quarry.config import Analyzer, EvalParams, RerankParams, Rm3Params
 from quarry.functions import sql_fragments as sq
 from quarry.functions import text as text_fn
-from quarry.operators import analysis, diagnostics, evaluation, expansion, proximity, retrieval, runs, significance
+from quarry.operators import analysis, diagnostics, evaluation, expansion, fusion, proximity, retrieval, runs, significance
 from quarry.operators import topics as topic_ops
 from quarry.operators.index import Index, build_or_load
 from quarry.operators.rerank import cross_encoder_scorer, pair_score as score_pairs, rerank as rerank_op
-from quarry.operators.rerank import rerank_candidates as candidates_op, term_overlap_scorer
+from quarry.operators.rerank import rerank_candidates as candidates_op, spread_pairs, term_overlap_scorer
 from quarry.plans import experiments, pipelines
 from quarry.session import fingerprint, hadoop_fs, path_exists, work_root
 from quarry.sources import csv as csv_io
@@ -330,6 +330,7 @@ def pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = scorer_for(spark, data_dir)
     if not hasattr(scorer, "factory"):
         scorer = term_overlap_scorer("batch")
+    pairs = spread_pairs(pairs, scorer, _topics(spark, data_dir).count() * RerankParams().top_k)
     return score_pairs(pairs, scorer, out_col="score", batch_size=RerankParams().batch_size)
 
 
@@ -338,7 +339,7 @@ def rerank(spark: SparkSession, data_dir: str, system: str = BASELINE, scorer=No
     idx = corpus_index(spark, data_dir)
     run = normalized_runs(spark, data_dir).where(F.col("system") == system).select("qid", "docno", "score", "rank")
     return rerank_op(run, pipelines.cleaned_topics(_topics(spark, data_dir)), scorer or scorer_for(spark, data_dir),
-                     RerankParams(), idx.docstore)
+                     RerankParams(), idx.docstore, _topics(spark, data_dir).count() * RerankParams().top_k)
 
 
 # ------------------------------------------------------------------ measures
@@ -371,6 +372,12 @@ def experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.experiment_table(_wide(spark, data_dir), load(spark, data_dir, "run_systems"))
 
 
+def learn_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ranking for every topic from those of all submitted systems, combined as the judgments of other topics suggest."""
+    qrels = tables.qrels_scan(load(spark, data_dir, "qrels"))
+    return fusion.fuse_rankings(normalized_runs(spark, data_dir), qrels, evaluation.registry_systems(load(spark, data_dir, "run_systems")))
+
+
 def _diffs(spark, data_dir):
     wide = _wide(spark, data_dir)
     return significance.differences(evaluation.long_measures(wide), _baseline(spark, data_dir))

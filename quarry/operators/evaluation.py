@@ -33,19 +33,16 @@ def judged_topics(topics: DataFrame, qrels: DataFrame) -> DataFrame:
 def system_grid(systems: list[str], topics: DataFrame) -> DataFrame:
     """(system, qid) for every listed system and every row of ``topics``.
 
-    ``systems`` is a short registry list; each topic row fans out to it.
+    ``systems`` is the registry's list of names; each topic row fans out to it.
     """
     if not systems:
         return topics.select(F.lit(None).cast("string").alias("system"), "qid").limit(0)
     return topics.select(F.explode(F.array(*[F.lit(s) for s in systems])).alias("system"), "qid")
 
 
-def registry_systems(systems: DataFrame, max_systems: int = 10_000) -> list[str]:
-    """System names of a registry table, in position order.  Registries are small by nature."""
-    rows = systems.select("system", "position").orderBy("position", "system").limit(max_systems + 1).collect()
-    if len(rows) > max_systems:
-        raise ValueError(f"more than {max_systems} systems in the registry")
-    return [r["system"] for r in rows]
+def registry_systems(systems: DataFrame) -> list[str]:
+    """System names of a registry table, in position order: one short name for each system, however many there are."""
+    return [r["system"] for r in systems.select("system", "position").orderBy("position", "system").collect()]
 
 
 def _labelled(run: DataFrame, qrels: DataFrame, limits: Limits) -> DataFrame:

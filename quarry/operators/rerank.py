@@ -205,6 +205,16 @@ def pair_score(pairs: DataFrame, scorer, query_col: str = "query", text_col: str
     return pairs.withColumn(out_col, _score(F.col(query_col), F.col(text_col)))
 
 
+def spread_pairs(pairs: DataFrame, scorer, row_bound: int) -> DataFrame:
+    """Deal pairs to tasks by their number where a model scores them: its work depends on that, not on bytes.
+
+    ``row_bound`` is an upper bound on the pairs.  Scorers that are column expressions need no spreading.
+    """
+    if not isinstance(scorer, BatchScorer):
+        return pairs
+    return pairs.repartition(max(1, -(-row_bound // PAIRS_PER_TASK)), "qid", "docno")
+
+
 def rerank(run: DataFrame, topics: DataFrame, scorer, params: RerankParams = RerankParams(),
            docstore: DataFrame | None = None, row_bound: int | None = None,
            limits: Limits = DEFAULT_LIMITS, from_index: bool = False, buckets: int | None = None) -> DataFrame:
@@ -215,8 +225,8 @@ def rerank(run: DataFrame, topics: DataFrame, scorer, params: RerankParams = Rer
     Output: (qid, query, docno, score, rank, text).
     """
     cand = rerank_candidates(run, topics, docstore, params.top_k, row_bound, limits, from_index, buckets)
-    if isinstance(scorer, BatchScorer) and row_bound is not None:
-        cand = cand.repartition(max(1, -(-row_bound // PAIRS_PER_TASK)), "qid", "docno")
+    if row_bound is not None:
+        cand = spread_pairs(cand, scorer, row_bound)
     scored = pair_score(cand, scorer, batch_size=params.batch_size)
     score = F.col("model_score")
     if params.score_decimals is not None:

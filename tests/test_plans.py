@@ -29,6 +29,12 @@ def test_bm25_plan(spark, tiny_dir):
     assert postings_scan and all("text" not in ln for ln in postings_scan), "postings scan reads only its columns"
 
 
+def test_model_scoring_is_spread_by_the_number_of_pairs(spark, tiny_dir):
+    for job in (jobs.pair_score, jobs.rerank):
+        scoring = [ln for ln in _plan(job(spark, tiny_dir)).splitlines() if "REPARTITION_BY_NUM" in ln and "hashpartitioning(qid" in ln]
+        assert scoring and "docno" in scoring[0], job.__name__
+
+
 def test_every_window_is_partitioned(spark, tiny_dir):
     for df in (jobs.search_bm25(spark, tiny_dir), jobs.normalize_run(spark, tiny_dir),
                jobs.search_bm25_rm3(spark, tiny_dir), jobs.per_query_evaluation(spark, tiny_dir)):

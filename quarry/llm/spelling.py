@@ -33,10 +33,10 @@ FREQUENCY_RATIO = 2
 # Letters are counted by their code modulo this, so that a count vector has a fixed size.
 LETTERS = 32
 # Words of one cell, and words below which a tree isn't cut further.
-CELL_WORDS = 5_000
+CELL_WORDS = 15_000
 LEAF_WORDS = 12
-# Pairs compared at once, to bound memory.
-BLOCK = 1 << 17
+# Pairs compared at once: few enough to stay in a processor cache.
+BLOCK = 1 << 13
 
 _POINT, _SAME_LENGTH, _LONGER = 0, 1, 2
 _CELL = "length int, path long"
@@ -191,13 +191,15 @@ def cut_into_cells(words: DataFrame, cell_words: int = CELL_WORDS) -> Cells:
 
     def histogram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spellings = batch["word"].to_numpy()
+            spellings, found = batch["word"].to_numpy(), []
             for length, at in _by_length(spellings):
                 counts = letter_counts(spellings[at])
                 for path, rows in cells.of(length, counts, changed=False):
                     if fresh is None or (length, path) in fresh:
                         code, n = np.unique(np.arange(LETTERS) * 128 + counts[rows], return_counts=True)
-                        yield pd.DataFrame({"length": length, "path": path, "letter": code // 128, "count": code % 128, "n": n})
+                        found.append(np.stack([np.full(len(n), length), np.full(len(n), path), code // 128, code % 128, n]))
+            if found:
+                yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["length", "path", "letter", "count", "n"])
 
     while True:
         counted = (words.select("word").mapInPandas(histogram, f"{_CELL}, letter int, count int, n long")
@@ -222,15 +224,20 @@ def near_words(words: DataFrame, cell_words: int = CELL_WORDS) -> DataFrame:
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for length, at in _by_length(batch["word"].to_numpy()):
-                rows, counts = batch.iloc[at], letter_counts(batch["word"].to_numpy()[at])
+            spellings, found = batch["word"].to_numpy(), []
+            for length, at in _by_length(spellings):
+                counts = letter_counts(spellings[at])
                 for role, tree in ((_POINT, length), (_SAME_LENGTH, length), (_LONGER, length - 1)):
-                    for path, found in cells.of(tree, counts, changed=role != _POINT, longer=role == _LONGER):
-                        yield rows.iloc[found].assign(length=tree, path=path, role=role)
+                    for path, rows in cells.of(tree, counts, changed=role != _POINT, longer=role == _LONGER):
+                        found.append(np.stack([at[rows], *(np.full(len(rows), v) for v in (tree, path, role))]))
+            if found:  # one frame for each batch: small ones cost more than what is in them
+                at, length, path, role = np.concatenate(found, axis=1)
+                yield batch.iloc[at].assign(length=length, path=path, role=role)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cell, points, tree = None, [], None
         for batch in batches:  # sorted: first the words of a cell, then those that search it
+            found = []
             for (length, path, role), rows in batch.groupby(["length", "path", "role"], sort=False):
                 if cell != (length, path):
                     cell, points, tree = (length, path), [], None
@@ -243,7 +250,9 @@ def near_words(words: DataFrame, cell_words: int = CELL_WORDS) -> DataFrame:
                     a, b = tree.near(rows["word"].to_numpy(), role == _LONGER)
                     pairs = pd.DataFrame({"a": rows["word"].to_numpy()[a], "a_n": rows["n"].to_numpy()[a],
                                           "b": held["word"].to_numpy()[b], "b_n": held["n"].to_numpy()[b]})
-                    yield pairs if role == _LONGER else pairs[pairs["a"] > pairs["b"]]
+                    found.append(pairs if role == _LONGER else pairs[pairs["a"] > pairs["b"]])
+            if found:
+                yield pd.concat(found)
 
     # One partition for each cell and more: searching costs time, not bytes, so small partitions aren't merged.
     partitions = max(len(cells.cuts) * 2, words.sparkSession.sparkContext.defaultParallelism * 2)

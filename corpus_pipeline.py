@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm import exact_dedup, mixing, packing, quality, queries, simhash
-from quarry.session import materialize
+from quarry.session import remove_stored, stored_path
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,8 +48,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; each stage's result is stored for the next one."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    """Apply all stages to the ``documents`` table.
+
+    Each stage's result is stored for the next one and removed once that has
+    stored its own; only what the last stage reads remains.
+    """
+    docs, before = spark.read.parquet(f"{data_dir}/documents.parquet"), None
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, data_dir))
+        path = stored_path(stage(spark, docs, data_dir))
+        if before:
+            remove_stored(spark, before)
+        docs, before = spark.read.parquet(path), path
     return STAGES[-1][1](spark, docs, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry import jobs
 from quarry.config import Analyzer, Limits
 from quarry.functions.joins import broadcast_if_small
+from quarry.operators import rerank
 from quarry.operators.index import write_index
 from quarry.plans import pipelines
 from quarry.sources.tables import load
@@ -29,7 +30,8 @@ def test_bm25_plan(spark, tiny_dir):
     assert postings_scan and all("text" not in ln for ln in postings_scan), "postings scan reads only its columns"
 
 
-def test_model_scoring_is_spread_by_the_number_of_pairs(spark, tiny_dir):
+def test_model_scoring_is_spread_by_the_number_of_pairs(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(rerank, "PAIRS_PER_TASK", 10)
     for job in (jobs.pair_score, jobs.rerank):
         scoring = [ln for ln in _plan(job(spark, tiny_dir)).splitlines() if "REPARTITION_BY_NUM" in ln and "hashpartitioning(qid" in ln]
         assert scoring and "docno" in scoring[0], job.__name__

@@ -96,7 +96,7 @@ def test_pipeline_follows_documents_through_all_stages(spark, odd_dir):
     assert sizes[0] > sizes[1] >= sizes[2] > 0
     packed = corpus_pipeline.run(spark, odd_dir)
     # Every copy of a document that was mixed in is packed whole.
-    tokens = packed.groupBy("doc_id").agg({"length": "sum", "doc_tokens": "max"}).toDF("doc_id", "packed", "tokens")
+    tokens = packed.groupBy("doc_id").agg(F.sum("length").alias("packed"), F.max("doc_tokens").alias("tokens"))
     copies = kept.groupBy("doc_id").agg(F.count("*").alias("count"), F.countDistinct(F.coalesce("text", F.lit(""))).alias("texts"))
     copies = copies.where("texts = 1")  # some ids were given to several documents
     assert tokens.join(copies, "doc_id").where("packed <> tokens * count").isEmpty()

@@ -111,6 +111,8 @@ class Limits:
     # postings are sorted by term inside each bucket, so Parquet skips the row
     # groups and pages of other terms (interactive and small batches).
     prune_terms: int = 256
+    # Query-term rows that one task scores against its passages, about; more are scored in slices.
+    scored_terms: int = 200_000
 
 
 DEFAULT_LIMITS = Limits()

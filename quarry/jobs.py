@@ -10,8 +10,8 @@ analyzer and then reused by every job that searches that corpus.
 
 Re-ranking jobs use the cross-encoder in the folder named by the
 ``spark.quarry.rerank.modelDir`` setting, else the one stored in the table
-``reranker_model`` (jobs over topics only), and failing both the
-lexical stand-in scorer (which says nothing about neural ranking quality).
+``reranker_model``, and failing both the lexical stand-in scorer (which
+says nothing about neural ranking quality).
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from quarry.config import Analyzer, EvalParams, RerankParams, Rm3Params
 from quarry.functions import sql_fragments as sq
 from quarry.functions import text as text_fn
-from quarry.operators import analysis, diagnostics, evaluation, expansion, fusion, proximity, retrieval, runs, significance
+from quarry.operators import analysis, diagnostics, evaluation, expansion, fusion, near_copies, proximity, retrieval, runs
+from quarry.operators import significance
 from quarry.operators import topics as topic_ops
 from quarry.operators.index import Index, build_or_load
 from quarry.operators.rerank import cross_encoder_scorer, pair_score as score_pairs, rerank as rerank_op
@@ -261,8 +262,9 @@ def search_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.search_proximity(idx, positions, _topics(spark, data_dir))
 
 
-def search_free_text(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
-    """BM25 over the whole corpus for one raw string.
+def search_free_text(spark: SparkSession, data_dir: str, text: str | None = None, method: str = "bm25",
+                     k: int = 1000) -> DataFrame:
+    """Search the whole corpus for one raw string by any of the four methods (see ``pipelines.search_free_text``).
 
     Without ``text`` it searches with the whole text of the passage that has
     the smallest docno ("more like this passage").
@@ -271,7 +273,8 @@ def search_free_text(spark: SparkSession, data_dir: str, text: str | None = None
     if text is None:
         row = tables.corpus_scan(load(spark, data_dir, "passages").where(F.col("text").isNotNull()), 1).first()
         text = row["text"] if row else ""
-    return pipelines.search_free_text(idx, spark, text)
+    scorer = scorer_for(spark, data_dir) if method in req.RERANKED else None
+    return pipelines.search_free_text(idx, spark, text, k, method=method, scorer=scorer)
 
 
 SEARCH_FREE_TEXT_SQL = f"""
@@ -378,6 +381,12 @@ def learn_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return fusion.fuse_rankings(normalized_runs(spark, data_dir), qrels, evaluation.registry_systems(load(spark, data_dir, "run_systems")))
 
 
+def carry_judgments(spark: SparkSession, data_dir: str, min_likeness: float = 0.9) -> DataFrame:
+    """Relevance judgments for unjudged near copies of judged passages, so that returning the copy counts."""
+    return near_copies.carry_judgments(corpus_index(spark, data_dir).postings,
+                                       tables.qrels_scan(load(spark, data_dir, "qrels")), min_likeness)
+
+
 def _diffs(spark, data_dir):
     wide = _wide(spark, data_dir)
     return significance.differences(evaluation.long_measures(wide), _baseline(spark, data_dir))
@@ -698,7 +707,7 @@ def judged_request_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerank_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: re-ranked answers for every request asking for a re-ranking method."""
     idx = corpus_index(spark, data_dir)
-    scorer = scorer_for(spark)
+    scorer = scorer_for(spark, data_dir)
     return _stream(spark, data_dir, "rerank_search_requests",
                    lambda b: req.answer_requests(idx, b, req.RERANKED, scorer), ANSWER_SCHEMA)
 
@@ -706,7 +715,14 @@ def rerank_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: all four methods for every 'compare all' request, with movement against parents."""
     idx = corpus_index(spark, data_dir)
-    scorer = scorer_for(spark)
+    scorer = scorer_for(spark, data_dir)
     return _stream(spark, data_dir, "compare_all_requests", lambda b: req.compare_all(idx, b, scorer),
                    "request_id long, method string, rank int, docno string, score double, "
                    "parent_rank int, movement string")
+
+
+def answer_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best passages under each of the four methods for every distinct typed question of the request log."""
+    requests = req.drop_retries(load(spark, data_dir, "search_requests").where(F.col("mode") == "free_text"))
+    return req.answer_cache(corpus_index(spark, data_dir), req.resolve_requests(requests, _topics(spark, data_dir)),
+                            scorer_for(spark, data_dir))

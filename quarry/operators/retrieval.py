@@ -49,7 +49,9 @@ def bm25_score(index: Index, terms: DataFrame, params: Bm25Params = Bm25Params()
     query side is broadcast into the postings scan.  With at most
     ``limits.prune_terms`` query-term rows the terms are also listed in the
     scan's filter, which Parquet applies to the term-sorted row groups and
-    pages of every bucket.
+    pages of every bucket.  Above ``limits.scored_terms`` rows the queries are
+    scored in slices of about that many, each by tasks of its own, so what a
+    task holds does not grow with the number of queries.
     """
     keys = list(keys)
     _, avg_dl = index.scalars()
@@ -60,7 +62,21 @@ def bm25_score(index: Index, terms: DataFrame, params: Bm25Params = Bm25Params()
         terms = materialize(terms)
         wanted = sorted({r["term"] for r in terms.select("term").collect()})
         postings = postings.where(F.col("term").isin(wanted))
-    qt = maybe_broadcast(_weighted_terms(index, terms, keys), bound, limits)
+    weighted = _weighted_terms(index, terms, keys)
+    if bound <= limits.scored_terms:
+        return _scores(postings, maybe_broadcast(weighted, bound, limits), avg_dl, params, keys)
+    part = F.pmod(F.xxhash64(*keys), F.lit(-(-bound // limits.scored_terms)))
+    weighted = materialize(weighted.withColumn("_slice", part))
+    scored = None
+    for number, rows in weighted.groupBy("_slice").count().orderBy("_slice").collect():
+        qt = maybe_broadcast(weighted.where(F.col("_slice") == number).drop("_slice"), rows, limits)
+        scores = _scores(postings, qt, avg_dl, params, keys)
+        scored = scores if scored is None else scored.unionByName(scores)
+    return _scores(postings, weighted.drop("_slice"), avg_dl, params, keys) if scored is None else scored
+
+
+def _scores(postings: DataFrame, qt: DataFrame, avg_dl: float, params: Bm25Params, keys: list[str]) -> DataFrame:
+    """(keys..., docno, score) of the weighted query terms ``qt`` against the postings."""
     k1, b, k3 = params.k1, params.b, params.k3
     tf = F.col("tf").cast("double")
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("dl") / F.lit(avg_dl)) if avg_dl > 0 else F.lit(k1 * (1.0 - b))

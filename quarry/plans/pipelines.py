@@ -21,6 +21,7 @@ from quarry.operators.expansion import rm3_expand_query, rm3_feedback_terms, wei
 from quarry.operators.index import Index
 from quarry.operators.rerank import rerank
 from quarry.operators.retrieval import attach_text, retrieve
+from quarry.session import materialize
 
 RUN_COLUMNS = ["qid", "query", "docno", "score", "rank", "text"]
 
@@ -115,14 +116,44 @@ def search_bm25_rm3_rerank(index: Index, topics: DataFrame, scorer, k: int = 100
     return rerank_run(index, first, topics, scorer, params, limits)
 
 
+def method_runs(index: Index, topics: DataFrame, scorer, depth: int = 1000, rerank: RerankParams = RerankParams(),
+                rm3: Rm3Params = Rm3Params(), limits: Limits = DEFAULT_LIMITS) -> dict[str, DataFrame]:
+    """The rankings (qid, docno, score, rank) of all four methods, by name.
+
+    BM25 and BM25+RM3 rank to ``depth`` and are stored: RM3 expands from the
+    stored BM25 run, and each re-ranker reads the first ``rerank.top_k`` of its own.
+    """
+    bm25 = materialize(bm25_run(index, topics, depth, limits=limits))
+    bm25_rm3 = materialize(bm25_rm3_run(index, topics, depth, rm3, first_pass=bm25, limits=limits))
+    return {
+        "bm25": bm25,
+        "bm25_rm3": bm25_rm3,
+        "bm25_rerank": rerank_run(index, bm25, topics, scorer, rerank, limits),
+        "bm25_rm3_rerank": rerank_run(index, bm25_rm3, topics, scorer, rerank, limits),
+    }
+
+
 def search_free_text(index: Index, spark, text: str, k: int = 1000, params: Bm25Params = Bm25Params(),
-                     limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """BM25 top ``k`` for one raw string: (query, docno, score, rank, text).
+                     limits: Limits = DEFAULT_LIMITS, method: str = "bm25", scorer=None) -> DataFrame:
+    """Top ``k`` for one raw string: (query, docno, score, rank, text).
 
-    Empty or punctuation-only text gives no rows and no error.
+    ``method`` is ``bm25``, ``bm25_rm3``, ``bm25_rerank`` or
+    ``bm25_rm3_rerank``; the last two need a ``scorer`` and re-rank the first
+    100 passages whatever ``k`` is.  Empty or punctuation-only text gives no
+    rows and no error.
     """
     topics = spark.createDataFrame([("free_text", text)], "qid string, query string")
-    return search_bm25(index, topics, k, params, limits).drop("qid")
+    if method == "bm25":
+        run = search_bm25(index, topics, k, params, limits)
+    elif method == "bm25_rm3":
+        run = search_bm25_rm3(index, topics, k, params=params, limits=limits)
+    elif method == "bm25_rerank":
+        run = search_bm25_rerank(index, topics, scorer, bm25=params, limits=limits)
+    elif method == "bm25_rm3_rerank":
+        run = search_bm25_rm3_rerank(index, topics, scorer, bm25=params, limits=limits)
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return run.where(F.col("rank") < k).drop("qid")
 
 
 def with_system(run: DataFrame, system: str) -> DataFrame:

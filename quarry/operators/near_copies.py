@@ -10,8 +10,11 @@ once in a million times, and unrelated passages hardly ever meet.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.config import DEFAULT_LIMITS, Limits
 from quarry.functions import sql_fragments as sq
@@ -20,6 +23,8 @@ from quarry.session import materialize
 
 BANDS = 18
 BAND_VALUES = 6
+# 2 ** 64 divided by the golden ratio, an odd number that mixes bits well.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def term_sets(postings: DataFrame) -> DataFrame:
@@ -31,17 +36,30 @@ def term_sets(postings: DataFrame) -> DataFrame:
     return postings.groupBy("docno").agg(terms.alias("terms")).select("docno", F.md5("terms").alias("set_id"), "terms")
 
 
-def band_keys(terms, bands: int = BANDS, values: int = BAND_VALUES):
-    """One hash for each band: of the smallest hash of any term under each of the band's ``values`` seeds."""
-    hashes = F.transform(F.split(terms, " "), lambda t: F.xxhash64(t))
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def band_keys(hashes: pd.Series) -> pd.Series:
+    """One key for each band, from the hashes of a passage's distinct terms (at least one).
 
-    def smallest(seed):
-        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, seed)))
-
-    def key(band):
-        return F.xxhash64(band, F.transform(F.sequence(F.lit(0), F.lit(values - 1)), lambda i: smallest(band * values + i)))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), key)
+    Every seed mixes all hashes of a batch at once and takes the smallest of each passage.
+    """
+    values = np.concatenate(hashes.to_list()).astype(np.int64).view(np.uint64)
+    starts = np.concatenate([[0], np.cumsum(hashes.map(len).to_numpy())[:-1]]).astype(np.int64)
+    keys = np.empty((len(hashes), BANDS), np.uint64)
+    for band in range(BANDS):
+        key = np.full(len(hashes), band, np.uint64)
+        for value in range(BAND_VALUES):
+            seed = np.array([band * BAND_VALUES + value + 1], np.uint64) * GOLDEN
+            key = _mix(key ^ np.minimum.reduceat(_mix(values + seed), starts))
+        keys[:, band] = key
+    return pd.Series(list(keys.view(np.int64)))
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """Spread every bit of the numbers over all others, modulo 2 ** 64."""
+    values = values * GOLDEN
+    values ^= values >> np.uint64(32)
+    values *= GOLDEN
+    return values ^ (values >> np.uint64(29))
 
 
 def near_sets(sets: DataFrame, wanted: DataFrame, min_likeness: float, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -51,7 +69,8 @@ def near_sets(sets: DataFrame, wanted: DataFrame, min_likeness: float, limits: L
     them.  Likeness is terms in both over terms in either.
     """
     n_terms = F.size(F.split("terms", " "))
-    keyed = materialize(sets.select("set_id", n_terms.alias("n"), band_keys(F.col("terms")).alias("keys")))
+    hashes = F.transform(F.split("terms", " "), lambda term: F.xxhash64(term))
+    keyed = materialize(sets.select("set_id", n_terms.alias("n"), band_keys(hashes).alias("keys")))
     other = keyed.select("set_id", "n", F.explode("keys").alias("key"))
     source = other.join(broadcast_if_small(wanted, limits), "set_id", "left_semi")
     source = source.select(F.col("set_id").alias("source"), F.col("n").alias("source_n"), "key")

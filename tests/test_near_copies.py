@@ -59,3 +59,4 @@ def test_equals_the_comparison_of_all_pairs(spark):
         found = carry_judgments(postings, judged, 0.9, limits).collect()
         assert len(found) == len(expected) and {tuple(r) for r in found} == expected
     assert carry_judgments(postings, judged.limit(0)).count() == 0
+    assert carry_judgments(postings.limit(0), judged).count() == 0

@@ -185,6 +185,15 @@ def test_index_is_the_same_when_copies_are_collapsed_first(spark, tmp_path, monk
     assert usual.stats.first()["n_docs"] == 4
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 4)
+    rows = spark.range(10).coalesce(1)
+    csv_io.write_csv(rows, str(tmp_path / "many"))
+    csv_io.write_csv(rows, str(tmp_path / "one"), single_file=True)
+    assert [len(list((tmp_path / name).glob("*.csv"))) for name in ("many", "one")] == [3, 1]
+    assert sorted(csv_io.read_csv(spark, str(tmp_path / "many"), rows.schema).collect()) == rows.collect()
+
+
 @pytest.mark.parametrize("fmt", ["csv", "tsv", "json"])
 def test_tables_read_the_same_from_text_formats(spark, tmp_path, fmt):
     from quarry.sources.tables import TOPICS, read_table

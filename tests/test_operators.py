@@ -14,7 +14,7 @@ from quarry.functions.porter import porter_stem
 from quarry.functions.text import clean_query, kept_tokens
 from quarry.operators import significance
 from quarry.operators.analysis import query_terms, stem_vocabulary
-from quarry.operators.index import TABLES, build_or_load
+from quarry.operators.index import TABLES, bucket_count, build_or_load
 from quarry.sources import csv as csv_io
 from quarry.sources.tables import RUN_WITH_TEXT
 
@@ -194,6 +194,10 @@ def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
     assert sorted(csv_io.read_csv(spark, str(tmp_path / "many"), rows.schema).collect()) == rows.collect()
 
 
+def test_a_bucket_of_the_index_is_small_enough_to_count_in_memory(spark):
+    assert bucket_count(spark, spark.range(9_000_000)) >= 180
+
+
 @pytest.mark.parametrize("fmt", ["csv", "tsv", "json"])
 def test_tables_read_the_same_from_text_formats(spark, tmp_path, fmt):
     from quarry.sources.tables import TOPICS, read_table

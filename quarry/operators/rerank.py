@@ -18,6 +18,7 @@ exists to test the distributed path and says nothing about ranking quality.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -114,8 +115,8 @@ def cross_encoder_scorer(model: str | bytes, tokenizer: str, max_length: int = 5
     executor can open; ``tokenizer`` is the content or the path of its
     ``tokenizer.json``.  Small models are best passed as they are: they then
     travel with the tasks.  Needs ``onnxruntime`` and ``tokenizers`` on the
-    executors.  A Python worker loads a model once and runs it on one
-    thread, since Spark already keeps every core busy.  The score is the
+    executors.  A Python worker loads a model once and runs it and the
+    tokenizer on one thread, since Spark already keeps every core busy.  The score is the
     first output logit per pair.
     """
     version = hashlib.sha256(model if isinstance(model, bytes) else model.encode()).hexdigest()
@@ -127,6 +128,7 @@ def cross_encoder_scorer(model: str | bytes, tokenizer: str, max_length: int = 5
         import onnxruntime as ort
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tok = Tokenizer.from_str(tokenizer) if tokenizer.lstrip().startswith("{") else Tokenizer.from_file(tokenizer)
         tok.enable_truncation(max_length=max_length)
         tok.enable_padding()
@@ -198,9 +200,13 @@ def pair_score(pairs: DataFrame, scorer, query_col: str = "query", text_col: str
     def _score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         fn = factory()
         for q, t in batches:
-            parts = [np.asarray(fn(q.iloc[s:s + batch_size], t.iloc[s:s + batch_size]), dtype="float64")
-                     for s in range(0, len(q), batch_size)]
-            yield pd.Series(np.concatenate(parts) if parts else np.empty(0, dtype="float64"))
+            # texts of like length share a model batch, so that little of it is padding
+            order = np.argsort(t.str.len().fillna(0).to_numpy(), kind="stable")
+            scores = np.empty(len(q), dtype="float64")
+            for s in range(0, len(q), batch_size):
+                rows = order[s:s + batch_size]
+                scores[rows] = fn(q.iloc[rows], t.iloc[rows])
+            yield pd.Series(scores)
 
     return pairs.withColumn(out_col, _score(F.col(query_col), F.col(text_col)))
 

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from quarry import jobs
 from quarry.functions.porter import porter_stem
+from quarry.operators.rerank import BatchScorer, pair_score
 
 
 def test_scores_are_the_models(spark, tiny_dir):
@@ -26,5 +27,12 @@ def test_scores_are_the_models(spark, tiny_dir):
         assert own.score.is_monotonic_decreasing and own["rank"].tolist() == list(range(len(own)))
 
 
+def test_a_model_batch_holds_texts_of_like_length(spark):
+    # the score is the longest text of its batch, which all others are padded to
+    scorer = BatchScorer(lambda: lambda q, t: np.full(len(t), t.str.len().max()))
+    pairs = spark.createDataFrame([("q", "a" * (1 + i % 2 * 99)) for i in range(32)], "query string, text string").coalesce(1)
+    assert all(len(r["text"]) == r["model_score"] for r in pair_score(pairs, scorer).collect())
+
+
 def test_a_long_run_of_y_is_stemmed():
     assert porter_stem("y" * 5000)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import onnxruntime as ort
+import pandas as pd
 import pyarrow.parquet as pq
+import tokenizers
 from tokenizers import Tokenizer
 
 from quarry import jobs
 from quarry.functions.porter import porter_stem
-from quarry.operators.rerank import BatchScorer, pair_score
+from quarry.operators.rerank import BatchScorer, load_cross_encoder, pair_score
+from quarry.plans import pipelines
+from quarry.sources.tables import load
 
 
 def test_scores_are_the_models(spark, tiny_dir):
@@ -34,5 +38,36 @@ def test_a_model_batch_holds_texts_of_like_length(spark):
     assert all(len(r["text"]) == r["model_score"] for r in pair_score(pairs, scorer).collect())
 
 
+def test_a_text_in_many_pairs_is_tokenized_once(tiny_dir, monkeypatch):
+    stored = pq.read_table(f"{tiny_dir}/reranker_model.parquet").to_pylist()[0]
+    encoded = []
+
+    class Counting:
+        def __init__(self, text):
+            self.own = Tokenizer.from_str(text)
+
+        from_str = from_file = classmethod(lambda cls, text: cls(text))
+
+        def encode(self, *texts, **options):
+            encoded.append(texts)
+            return self.own.encode(*texts, **options)
+
+        def __getattr__(self, name):
+            return getattr(self.own, name)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counting)
+    score = load_cross_encoder.__wrapped__(stored["onnx"], stored["tokenizer"], 512, 16)
+    scores = score(pd.Series([f"query {i % 20}" for i in range(100)]), pd.Series([f"passage {i // 20}" for i in range(100)]))
+    assert len(scores) == 100 and len(encoded) == 20 + 5
+
+
+def test_a_pair_in_two_rankings_is_scored_once(spark, tiny_dir):
+    # every call gives other scores, so only a pair that is scored once has the same score in both rankings
+    scorer = BatchScorer(lambda: lambda q, t: np.random.default_rng().random(len(t)))
+    runs = pipelines.method_runs(jobs.corpus_index(spark, tiny_dir), load(spark, tiny_dir, "topics"), scorer)
+    both = runs["bm25_rerank"].toPandas().merge(runs["bm25_rm3_rerank"].toPandas(), on=["qid", "docno"])
+    assert len(both) > 10 and (both.score_x == both.score_y).all()
+
+
 def test_a_long_run_of_y_is_stemmed():
     assert porter_stem("y" * 5000)

@@ -61,6 +61,15 @@ def test_a_text_in_many_pairs_is_tokenized_once(tiny_dir, monkeypatch):
     assert len(scores) == 100 and len(encoded) == 20 + 5
 
 
+def test_a_score_does_not_depend_on_the_batch(tiny_dir):
+    stored = pq.read_table(f"{tiny_dir}/reranker_model.parquet").to_pylist()[0]
+    texts = pq.read_table(f"{tiny_dir}/passages.parquet")["text"].to_pandas().dropna()
+    pairs = pd.DataFrame({"text": texts.to_list() * 8, "query": [f"how long does {i % 8}" for i in range(len(texts) * 8)]})
+    score = load_cross_encoder(stored["onnx"], stored["tokenizer"], 512, 16)
+    by_length = pairs.loc[pairs.text.str.len().sort_values().index]
+    assert (pd.Series(score(by_length["query"], by_length.text), by_length.index).sort_index() == score(pairs["query"], pairs.text)).all()
+
+
 def test_a_pair_in_two_rankings_is_scored_once(spark, tiny_dir):
     # every call gives other scores, so only a pair that is scored once has the same score in both rankings
     scorer = BatchScorer(lambda: lambda q, t: np.random.default_rng().random(len(t)))

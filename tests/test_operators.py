@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry.config import Analyzer
+from quarry.functions import ordering
 from quarry.functions.porter import porter_stem
 from quarry.functions.text import clean_query, kept_tokens
 from quarry.operators import significance
@@ -222,3 +223,11 @@ def test_run_topics_takes_the_best_ranked_rows_query(spark):
     run = spark.createDataFrame([("q1", "solar", 0), ("q1", "other", 3), ("q2", "wind", 1)],
                                 "qid string, query string, rank int")
     assert sorted(map(tuple, run_topics(run).collect())) == [("q1", "solar"), ("q2", "wind")]
+
+
+def test_many_ranking_rows_are_numbered_in_pieces(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("id % 100 AS ranking", "id")
+    monkeypatch.setattr(ordering, "TASK_ROWS", 20)
+    numbered = ordering.number_within_groups(rows, ["ranking"], [F.col("id")])
+    assert numbered.rdd.getNumPartitions() >= 50
+    assert all(r["rank"] == r["id"] // 100 for r in numbered.collect())

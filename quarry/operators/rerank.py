@@ -129,6 +129,38 @@ def cross_encoder_scorer(model: str | bytes, tokenizer: str, max_length: int = 5
     return BatchScorer(partial(load_cross_encoder, model, tokenizer, max_length, batch_size), f"cross_encoder:{version[:12]}")
 
 
+@dataclass(frozen=True)
+class _PairFrame:
+    """The special tokens before, between and after the two texts of a pair, and the type ids of all five parts."""
+
+    ids: tuple[np.ndarray, np.ndarray, np.ndarray]
+    special_types: tuple[np.ndarray, np.ndarray, np.ndarray]
+    text_types: tuple[np.ndarray, np.ndarray]
+
+    def types(self, n_first: int, n_second: int) -> list[np.ndarray]:
+        before, between, after = self.special_types
+        return [before, self.text_types[0][:n_first], between, self.text_types[1][:n_second], after]
+
+
+def _pair_frame(tokenizer, first, second, max_length: int) -> _PairFrame | None:
+    """What ``tokenizer`` puts around any two texts, seen from one pair; None if it does more than that.
+
+    Token ids are joined faster by it than by the tokenizer.
+    """
+    pair = tokenizer.post_process(first, second)
+    n, m, special = len(first.ids), len(second.ids), pair.special_tokens_mask
+    if not n or not m or special.count(0) != n + m:
+        return None
+    a = special.index(0)
+    b = special.index(0, a + n) if 0 in special[a + n:] else len(special)
+    if pair.ids[a:a + n] != first.ids or pair.ids[b:b + m] != second.ids:
+        return None
+    ids, types = np.array(pair.ids, np.int64), np.array(pair.type_ids, np.int64)
+    around = slice(0, a), slice(a + n, b), slice(b + m, None)
+    return _PairFrame(tuple(ids[s] for s in around), tuple(types[s] for s in around),
+                      (np.full(max_length, types[a]), np.full(max_length, types[b])))
+
+
 @lru_cache(2)
 def load_cross_encoder(model: str | bytes, tokenizer: str, max_length: int, batch_size: int) -> BatchFn:
     """The model as a function of queries and passages, kept from task to task of a Python worker."""
@@ -144,32 +176,48 @@ def load_cross_encoder(model: str | bytes, tokenizer: str, max_length: int, batc
     options = ort.SessionOptions()
     options.intra_op_num_threads = options.inter_op_num_threads = 1
     sess = ort.InferenceSession(model, options, providers=["CPUExecutionProvider"])
-    # what the model reads, by the name of its input
-    inputs = {"input_ids": "ids", "attention_mask": "attention_mask"}
-    if "token_type_ids" in {i.name for i in sess.get_inputs()}:
-        inputs["token_type_ids"] = "type_ids"
+    # what the model reads besides the attention mask
+    inputs = [name for name in ("input_ids", "token_type_ids") if name in {i.name for i in sess.get_inputs()}]
 
     @lru_cache(TOKENIZED_TEXTS)
     def query_tokens(text: str):
-        return single.encode(text, add_special_tokens=False)
+        tokens = single.encode(text, add_special_tokens=False)
+        return tokens, np.array(tokens.ids, np.int64)
 
     @lru_cache(TOKENIZED_TEXTS)
     def passage_tokens(text: str):
         # the second text of a pair, which some tokenizers mark as such
-        return single.encode("", text, add_special_tokens=False)
+        tokens = single.encode("", text, add_special_tokens=False)
+        return tokens, np.array(tokens.ids, np.int64)
+
+    frames = []  # one, seen from the first pair of two short texts
+
+    def joined(query: str, passage: str) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Token ids and type ids of a pair, each in consecutive pieces."""
+        (q, q_ids), (p, p_ids) = query_tokens(query), passage_tokens(passage)
+        if not frames and 0 < min(len(q_ids), len(p_ids)) and len(q_ids) + len(p_ids) <= max_length // 2:
+            frames.append(_pair_frame(pair, q, p, max_length))
+        frame = frames[0] if frames else None
+        if frame is None or len(q_ids) + len(p_ids) + sum(map(len, frame.ids)) > max_length:
+            tokens = pair.post_process(q, p)
+            return [np.array(tokens.ids, np.int64)], [np.array(tokens.type_ids, np.int64)]
+        before, between, after = frame.ids
+        return [before, q_ids, between, p_ids, after], frame.types(len(q_ids), len(p_ids))
 
     def score(queries: pd.Series, passages: pd.Series) -> np.ndarray:
         out = []
         qs = [q or "" for q in queries]
         ps = [p or "" for p in passages]
         for s in range(0, len(qs), batch_size):
-            enc = [pair.post_process(query_tokens(q), passage_tokens(p))
-                   for q, p in zip(qs[s:s + batch_size], ps[s:s + batch_size])]
-            longest = max(map(len, enc))
-            feed = {name: np.array([getattr(e, part) + [0] * (longest - len(e)) for e in enc], np.int64)
-                    for name, part in inputs.items()}
+            pairs = [joined(q, p) for q, p in zip(qs[s:s + batch_size], ps[s:s + batch_size])]
+            lengths = np.array([sum(map(len, ids)) for ids, _ in pairs])
+            held = np.arange(lengths.max()) < lengths[:, None]
+            feed = {"attention_mask": held.astype(np.int64)}
+            for part, name in enumerate(("input_ids", "token_type_ids")[:len(inputs)]):
+                feed[name] = np.zeros(held.shape, np.int64)
+                feed[name][held] = np.concatenate([piece for tokens in pairs for piece in tokens[part]])
             logits = sess.run(None, feed)[0]
-            out.append(np.asarray(logits, dtype="float64").reshape(len(enc), -1)[:, 0])
+            out.append(np.asarray(logits, dtype="float64").reshape(len(pairs), -1)[:, 0])
         # padding changes the last digits, which would rank equal texts at random
         return np.round(np.concatenate(out), SCORE_DECIMALS) if out else np.empty(0, dtype="float64")
 

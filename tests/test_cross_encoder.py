@@ -61,6 +61,38 @@ def test_a_text_in_many_pairs_is_tokenized_once(tiny_dir, monkeypatch):
     assert len(scores) == 100 and len(encoded) == 20 + 5
 
 
+def test_special_tokens_are_looked_up_once(tiny_dir, monkeypatch):
+    stored = pq.read_table(f"{tiny_dir}/reranker_model.parquet").to_pylist()[0]
+    tokenizer, network = Tokenizer.from_str(stored["tokenizer"]), ort.InferenceSession(stored["onnx"])
+    tokenizer.enable_truncation(max_length=64)
+    joined = []
+
+    class Counting:
+        def __init__(self, text):
+            self.own = Tokenizer.from_str(text)
+
+        from_str = from_file = classmethod(lambda cls, text: cls(text))
+
+        def post_process(self, *texts):
+            joined.append(texts)
+            return self.own.post_process(*texts)
+
+        def __getattr__(self, name):
+            return getattr(self.own, name)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counting)
+    score = load_cross_encoder.__wrapped__(stored["onnx"], stored["tokenizer"], 64, 16)
+    # an empty text and one that must be cut go through the tokenizer
+    queries, passages = ["how long", "", *["what is it"] * 50, "why"], ["it is", "a word", *[f"word {i}" for i in range(50)], "word " * 200]
+    scores = score(pd.Series(queries), pd.Series(passages))
+    assert len(joined) <= 3
+    for query, passage, found in zip(queries, passages, scores):
+        pair = tokenizer.encode(query, passage)
+        n = sum(pair.attention_mask)
+        feed = {"input_ids": [pair.ids[:n]], "attention_mask": [pair.attention_mask[:n]], "token_type_ids": [pair.type_ids[:n]]}
+        assert abs(found - network.run(None, {k: np.array(v, np.int64) for k, v in feed.items()})[0].ravel()[0]) < 1e-6
+
+
 def test_a_score_does_not_depend_on_the_batch(tiny_dir):
     stored = pq.read_table(f"{tiny_dir}/reranker_model.parquet").to_pylist()[0]
     texts = pq.read_table(f"{tiny_dir}/passages.parquet")["text"].to_pandas().dropna()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,16 @@ def test_demo_queries_follow_the_saved_runs(spark, data_root):
         assert row["demo_candidate"] == (row["bm25_rank"] >= 5 and row["reranked_rank"] <= 3)
 
 
+def test_demo_queries_store_passage_text_only_in_compressed_files(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "output_dir", lambda spark, job: str(tmp_path / "out"))
+    jobs.demo_query_analysis(spark, f"{data_root}/odd", term_overlap_scorer())
+    assert "text" not in spark.read.parquet(str(tmp_path / "out/run_bm25")).columns
+    for run in ("bm25", "bm25_rerank"):
+        files = list((tmp_path / f"out/run_{run}_csv").glob("part-*"))
+        assert files and all(f.name.endswith(".csv.gz") for f in files)
+        assert gzip.open(files[0], "rt").readline().strip() == "qid,query,docno,score,rank,text"
+
+
 def test_other_depths_compare(spark):
     """One relevant passage at position 6: outside the top 5, inside the top 20."""
     runs = spark.createDataFrame([(s, "q", f"d{i}", r) for s, order in (("a", range(8)), ("b", reversed(range(8))))

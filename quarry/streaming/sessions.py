@@ -26,7 +26,7 @@ GAP_MINUTES = 30
 # Sessions are compared in pieces of this length, so that a very busy one isn't gathered in one task.
 PIECE_MINUTES = 240
 
-ANSWERS = ("request_id long, session_id string, event_time timestamp, query string, terms array<string>, "
+ANSWERS = ("request_id long, session_id string, event_time timestamp, query string, "
            "previous_request_id long, previous_query string, n_shared long, day date, batch_id long")
 
 
@@ -37,7 +37,7 @@ def _previous(requests: DataFrame, gap: int, piece: int) -> DataFrame:
     # The end of a piece is also the start of the next one, for its first requests.
     pieces = F.when(minutes % piece >= piece - gap, F.array(here, here + 1)).otherwise(F.array(here))
     order = Window.partitionBy("session_id", "piece").orderBy("event_time", "request_id")
-    before = F.lag(F.struct("request_id", "event_time", "query", "terms", "is_new")).over(order)
+    before = F.lag(F.struct("request_id", "event_time", "query", "is_new")).over(order)
     soon = F.unix_micros("event_time") - F.unix_micros("before.event_time") <= gap * 60_000_000
     return (requests.select("*", F.explode(pieces).alias("piece")).withColumn("before", before)
             .where(F.col("piece") == here).drop("piece").withColumn("before", F.when(soon, F.col("before"))))
@@ -52,9 +52,8 @@ def reworded(new: DataFrame, stored: DataFrame | None, analyzer: Analyzer = Anal
     """
     if analyzer.stemmer is not None:
         raise ValueError("searches are compared by their unstemmed terms")
-    terms = F.array_distinct(kept_tokens("query", analyzer))
     fresh = materialize(new.where("status = 'ok'").select(
-        "request_id", "session_id", "event_time", "query", terms.alias("terms"), F.lit(True).alias("is_new")))
+        "request_id", "session_id", "event_time", "query", F.lit(True).alias("is_new")))
     together = fresh
     if stored is not None:
         days = [r["day"] for r in fresh.select(F.explode(F.array(*[F.date_add(F.to_date("event_time"), d) for d in (-1, 0, 1)]))
@@ -63,16 +62,18 @@ def reworded(new: DataFrame, stored: DataFrame | None, analyzer: Analyzer = Anal
         earlier = (stored.where(F.col("day").isin(days)).join(sessions, "session_id", "left_semi")
                    .join(fresh.select("request_id"), "request_id", "left_anti")
                    .dropDuplicates(["request_id"]))  # a request with several answers; its own columns are the same in all
-        together = fresh.unionByName(earlier.select("request_id", "session_id", "event_time", "query", "terms", F.lit(False).alias("is_new")))
-    compared = _previous(together, gap, piece).where("is_new OR before.is_new")
-    shared = F.size(F.array_intersect("terms", "before.terms"))
-    rewords = (shared > 0) & ((shared < F.size("terms")) | (shared < F.size("before.terms")))
+        together = fresh.unionByName(earlier.select("request_id", "session_id", "event_time", "query", F.lit(False).alias("is_new")))
+    # Terms are taken from the texts after the shuffle by session, which would carry them a second time.
+    compared = _previous(together, gap, piece).where("is_new OR before.is_new").select(
+        "*", *[F.array_distinct(kept_tokens(text, analyzer)).alias(name) for name, text in (("terms", "query"), ("before_terms", "before.query"))])
+    shared = F.size(F.array_intersect("terms", "before_terms"))
+    rewords = (shared > 0) & ((shared < F.size("terms")) | (shared < F.size("before_terms")))
 
     def if_reworded(value: Column) -> Column:
         return F.when(rewords, value)
 
     return compared.select(
-        "request_id", "session_id", "event_time", "query", "terms", if_reworded(F.col("before.request_id")).alias("previous_request_id"),
+        "request_id", "session_id", "event_time", "query", if_reworded(F.col("before.request_id")).alias("previous_request_id"),
         if_reworded(F.col("before.query")).alias("previous_query"), if_reworded(shared.cast("long")).alias("n_shared"),
         F.to_date("event_time").alias("day"))
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from quarry import jobs
+from quarry.streaming import sessions
 
 START = dt.datetime(2026, 5, 1, 22, 0, tzinfo=dt.timezone.utc)
 # Made-up searches; "The" is a stop word.
@@ -76,3 +77,10 @@ def test_replaced_log_is_read_again(spark, tmp_path):
         rows = requests(random.Random(seed), 60 + seed, first_id=seed * 1000)
         write(rows, tmp_path / "search_requests.parquet")
         assert found(spark, tmp_path) == expected(rows) != {}
+
+
+def test_terms_of_searches_are_not_stored(spark, tmp_path):
+    write(requests(random.Random(4), 50), str(tmp_path / "search_requests.parquet"))
+    log = spark.read.parquet(str(tmp_path / "search_requests.parquet")).selectExpr("*", "query_text AS query", "'ok' AS status")
+    answers = sessions.reworded(log.where("query IS NOT NULL"), None)
+    assert answers.columns == [c.split()[0] for c in sessions.ANSWERS.split(", ")][:-1] and "terms" not in answers.columns
